@@ -106,7 +106,7 @@ def add_due_status(df: DataFrame, as_of: str, text: str = "due_text", out: str =
         c["open"], F.col(text).isNull() | (trimmed == "") | (trimmed == "n/a")
     )
     s = F.col(c["clean"])
-    spaced = F.regexp_replace(s, r"(\d+)([a-z]+)", "$1 $2")
+    spaced = F.regexp_replace(F.regexp_replace(s, r"(\d)([a-z])", "$1 $2"), r"([a-z])(\d)", "$1 $2")
     staged = (
         staged.withColumn(c["num"], s.rlike(numeric))
         .withColumn(c["dfirst"], F.try_to_date(F.regexp_replace(s, "-", "/"), "d/M/yyyy"))

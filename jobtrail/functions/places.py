@@ -37,11 +37,9 @@ def clean_place(location: Column, compat: bool = False) -> Column:
     if compat:
         s = strip(F.regexp_replace(s, r"\s*and\s+.*$|\s*\+.*$", ""))
         s_acr = F.regexp_replace(s, r"(?i)^[a-z]{1,5}\s+", "")
-        facility = r"(?i)\s*(?:" + "|".join(FACILITY_WORDS) + r").*$"
-        cut = F.regexp_replace(s_acr, facility, "")
-        # the older rule keeps at least one character of what precedes
-        cut = F.when(strip(cut) == "", F.substring(s_acr, 1, 1)).otherwise(cut)
-        s = strip(cut)
+        # the older rule needs at least one character before a facility word
+        facility = r"(?i)(?<=.)\s*(?:" + "|".join(FACILITY_WORDS) + r").*$"
+        s = strip(F.regexp_replace(s_acr, facility, ""))
         stop = r"(?i)^(?:" + "|".join(NON_PLACE_WORDS) + r")$"
     else:
         s = strip(F.regexp_replace(s, r"(?:\band\b|\+).*$", ""))
