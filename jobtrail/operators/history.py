@@ -75,6 +75,7 @@ def upsert_postings(typed: DataFrame, sightings: DataFrame, as_of: str, prune: b
     ``last_seen = as_of``; new URLs are appended; with ``prune`` only listed URLs remain.
     """
     latest = keep_last(typed, "url", "seq")
+    sightings = sightings.where(F.col("url").isNotNull())
     listed = sightings.select("url").distinct()
     flagged = latest.join(listed.withColumn("_listed", F.lit(True)), "url", "left")
     is_listed = F.coalesce(F.col("_listed"), F.lit(False))

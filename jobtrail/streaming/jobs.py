@@ -23,7 +23,7 @@ from jobtrail.operators import history as H
 from jobtrail.operators.sightings import clean_sightings, first_sighting
 from jobtrail.sources import snapshots
 from jobtrail.sources.history import load_posting_history
-from jobtrail.sources.tables import read_table
+from jobtrail.sources.tables import read_table, table_path
 
 NEW_POSTING_COLUMNS = ["url", "sighting_id", "run_id", "seen_at", "title", "location"]
 
@@ -31,10 +31,14 @@ NEW_POSTING_COLUMNS = ["url", "sighting_id", "run_id", "seen_at", "title", "loca
 def sighting_stream(spark: SparkSession, tables: str, max_files: int | None = None) -> DataFrame:
     """``listing_sightings`` of a tables folder as a file stream (schema from the stored table)."""
     schema = read_table(spark, tables, "listing_sightings").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "listing_sightings.parquet")
+    path = table_path(tables, "listing_sightings")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables)
+    if snapshots.is_dir(spark, path):
+        return reader.parquet(path)
+    # a single-file table: watch its folder for that file name
+    return reader.option("pathGlobFilter", "listing_sightings.parquet").parquet(tables)
 
 
 def stream_root(spark: SparkSession, state: str | None, name: str, tables: str) -> str:
