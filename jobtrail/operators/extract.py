@@ -210,18 +210,22 @@ def page_counts(result: DataFrame) -> DataFrame:
     )
 
 
-def crawl_coverage(result: DataFrame, runs: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
-    """Per run with stored result pages: every expected page, stored-ok, empty or missing."""
-    counts = page_counts(result)
-    listed = extract_listings(result, origin).groupBy("page_id").agg(F.count(F.lit(1)).alias("_n"))
-    pages = result.select("page_id", "run_id", "page_no", "parse_failed").join(listed, "page_id", "left")
-    ok_page = ~F.col("parse_failed") & (F.coalesce(F.col("_n"), F.lit(0)) > 0)
-    per_page = pages.groupBy("run_id", "page_no").agg(F.bool_or(ok_page).alias("_ok"))
-    declared = runs.select("run_id", "declared_pages")
+def crawl_coverage(result: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run with stored result pages: every expected page, stored-ok, empty or missing.
+
+    Each stored page is judged within its row (declared total, listings kept after the
+    junk-title rule), so the page pass is read once; the rest is grouping by run.
+    """
+    kept = F.filter("listings", lambda l: ~F.coalesce(F.lower(l["title"]).isin(*JUNK_TITLES), F.lit(True)))
+    judged = result.select(
+        "run_id", "page_no",
+        F.when(~F.col("parse_failed"), declared_total(F.col("pager_text"), F.col("data_pages"))).alias("_total"),
+        (~F.col("parse_failed") & (F.coalesce(F.size(kept), F.lit(0)) > 0)).alias("_ok"),
+    )
+    per_page = judged.groupBy("run_id", "page_no").agg(F.bool_or("_ok").alias("_ok"))
     expected = (
-        result.select("run_id").distinct()
-        .join(counts.groupBy("run_id").agg(F.max("total_pages").alias("_t")), "run_id", "left")
-        .join(declared, "run_id", "left")
+        judged.groupBy("run_id").agg(F.max("_total").alias("_t"))
+        .join(runs.select("run_id", "declared_pages"), "run_id", "left")
         .select("run_id", F.coalesce("_t", "declared_pages", F.lit(1)).cast("int").alias("expected"))
     )
     grid = expected.select("run_id", "expected", F.explode(F.sequence(F.lit(1), F.greatest("expected", F.lit(1))))
@@ -272,39 +276,57 @@ def _matches_with_offsets(text: Column, pattern: str, pattern_no: int) -> Column
 def date_candidates(details: DataFrame, compat: bool = False, radius: int = CONTEXT_RADIUS) -> DataFrame:
     """Every match of every date shape in each normalised page, with offset and context."""
     t = F.col("page_text")
-    arrays = [_matches_with_offsets(t, p, i + 1) for i, p in enumerate(date_patterns(compat))]
-    rows = details.where(t.isNotNull()).select("page_id", "url", "page_text", F.inline(F.concat(*arrays)))
+    rows = details.where(t.isNotNull()).select("page_id", "url", "page_text", F.inline(_candidate_array(t, compat)))
     lo = F.greatest(F.col("start") - radius, F.lit(0))
     hi = F.least(F.length("page_text"), F.col("start") + F.length("text") + radius)
     return rows.select(
         "page_id", "url", "pattern_no", "k", "start", "text",
         F.substring("page_text", lo + 1, hi - lo).alias("context"),
-        (F.instr("page_text", F.lit(ANCHOR)) - 1).alias("_anchor"),
-        (F.instr("page_text", F.col("text")) - 1).alias("_first_at"),
     )
 
 
-def select_due_date(candidates: DataFrame, compat: bool = False,
-                    keywords: Sequence[str] = DUE_KEYWORDS) -> DataFrame:
-    """Per page, the candidate after the anchor that is nearest a deadline keyword.
+def _candidate_array(text: Column, compat: bool) -> Column:
+    return F.concat(*[_matches_with_offsets(text, p, i + 1) for i, p in enumerate(date_patterns(compat))])
 
-    Ties go to the lower pattern number, then the earlier match; without any keyword,
-    the first eligible candidate in pattern order.  The default tests a candidate's own
-    offset against the anchor; ``compat`` tests the first occurrence of its text.
+
+def due_choice(text: Column, compat: bool = False, keywords: Sequence[str] = DUE_KEYWORDS,
+               radius: int = CONTEXT_RADIUS) -> Column:
+    """Struct (text, context, pattern_no) of the chosen closing date of one page, or NULL.
+
+    Candidates after the anchor compete on their distance to the nearest deadline
+    keyword in their context; ties go to the lower pattern number, then the earlier
+    match; without any keyword the first eligible candidate in pattern order wins.  The
+    default tests a candidate's own offset against the anchor; ``compat`` tests the first
+    occurrence of its text.  Everything stays inside the row: no explode, no shuffle.
     """
-    pos = F.col("_first_at") if compat else F.col("start")
-    eligible = candidates.where((F.col("_anchor") < 0) | (pos >= F.col("_anchor")))
-    at = F.instr("context", F.col("text")) - 1
-    dists = [F.when(F.instr("context", F.lit(kw)) > 0, F.abs(F.instr("context", F.lit(kw)) - 1 - at))
-             for kw in keywords]
-    dist = F.least(*dists)
-    ranked = eligible.withColumn("_d", dist).select(
-        "page_id", F.struct(F.col("_d").isNull().alias("_no_kw"), F.coalesce("_d", F.lit(0)).alias("_d"),
-                            "pattern_no", "k", "text", "context").alias("_c")
-    )
-    best = ranked.groupBy("page_id").agg(F.min("_c").alias("_b"))
-    return best.select("page_id", F.col("_b.text").alias("due_text"), F.col("_b.context").alias("due_context"),
-                       F.col("_b.pattern_no").alias("pattern_no"))
+    anchor = F.instr(text, F.lit(ANCHOR)) - 1
+    n = F.length(text)
+
+    def ranked(c):
+        lo = F.greatest(c["start"] - radius, F.lit(0))
+        hi = F.least(n, c["start"] + F.length(c["text"]) + radius)
+        ctx = F.substring(text, lo + 1, hi - lo)
+        at = F.instr(ctx, c["text"]) - 1
+        dist = F.least(*[F.when(F.instr(ctx, F.lit(kw)) > 0, F.abs(F.instr(ctx, F.lit(kw)) - 1 - at))
+                         for kw in keywords])
+        pos = (F.instr(text, c["text"]) - 1) if compat else c["start"]
+        ok = (anchor < 0) | (pos >= anchor)
+        return F.struct(
+            (~ok).alias("_ineligible"), dist.isNull().alias("_no_kw"), F.coalesce(dist, F.lit(0)).alias("_d"),
+            c["pattern_no"].alias("pattern_no"), c["k"].alias("k"), c["text"].alias("text"), ctx.alias("context"),
+        )
+
+    best = F.array_min(F.transform(_candidate_array(text, compat), ranked))
+    return F.when(best.isNotNull() & ~best["_ineligible"],
+                  F.struct(best["text"].alias("text"), best["context"].alias("context"),
+                           best["pattern_no"].alias("pattern_no")))
+
+
+def select_due_date(details: DataFrame, compat: bool = False, keywords: Sequence[str] = DUE_KEYWORDS) -> DataFrame:
+    """Per page: chosen closing-date text, its context and pattern number (see :func:`due_choice`)."""
+    c = due_choice(F.col("page_text"), compat, keywords)
+    return details.select("page_id", "url", c["text"].alias("due_text"), c["context"].alias("due_context"),
+                          c["pattern_no"].alias("pattern_no"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -336,9 +358,7 @@ def incentive_mentions(details: DataFrame, scheme: str = DEFAULT_SCHEME, compat:
     """
     desc = F.coalesce(F.lower(F.col("description")), F.col("page_text"))
     italic = F.coalesce(F.lower(F.col("italic_text")), F.lit(""))
-    base = details.where(~F.col("parse_failed")).select(
-        "page_id", "url", "fetched_at", desc.alias("_desc"), italic.alias("_ital")
-    )
+    base = details.withColumn("_desc", desc).withColumn("_ital", italic)
     gate = F.col("_desc").contains("incentive") | F.col("_ital").contains("incentive")
     sp = _scheme_pattern(scheme, compat)
     empty = F.array().cast("array<string>")
@@ -357,6 +377,7 @@ def incentive_mentions(details: DataFrame, scheme: str = DEFAULT_SCHEME, compat:
             .otherwise(empty),
         )
         .withColumnRenamed("_gate", "has_keyword")
+        .drop("_desc", "_ital")
     )
 
 
@@ -377,37 +398,47 @@ def _quote(s: str) -> str:
 
 
 def unmatched_mentions(summary: DataFrame, scheme: str = DEFAULT_SCHEME) -> DataFrame:
-    """Keyword sentences of pages that passed the gate but kept no snippet (for rule review)."""
+    """Keyword sentences of pages that passed the gate but kept no snippet (for rule review).
+
+    ``summary`` is the output of :func:`summarize_incentives` (it keeps the page text).
+    """
     words = r"\s*".join(scheme.lower().split())
     p = "(?is)(?:" + "|".join(BENEFIT_KEYWORDS + [words]) + r")\s*.*?(?=\.\s|$)"
     desc = F.coalesce(F.lower(F.col("description")), F.col("page_text"))
-    gated = summary.where(F.col("has_keyword") & (F.size("snippets") == 0)).select("page_id")
-    return (
-        gated.join(summary.select("page_id", "url", "description", "page_text"), "page_id")
-        .select("page_id", "url", F.explode(_tidy(F.regexp_extract_all(desc, F.lit(p), 0))).alias("sentence"))
-    )
+    gated = summary.where(F.col("has_keyword") & (F.size("snippets") == 0))
+    return gated.select("page_id", "url", F.explode(_tidy(F.regexp_extract_all(desc, F.lit(p), 0))).alias("sentence"))
 
 
 def page_extraction(details: DataFrame, scheme: str = DEFAULT_SCHEME, compat: bool = False) -> DataFrame:
-    """Per detail page: chosen closing text and joined incentives, with the inputs kept."""
-    due = select_due_date(date_candidates(details, compat), compat)
-    inc = summarize_incentives(incentive_mentions(details, scheme, compat)).select(
-        "page_id", "has_keyword", "scheme_matches", "italic_matches", "benefit_matches", "snippets", "incentives"
-    )
-    return details.join(due, "page_id", "left").join(inc, "page_id", "left")
+    """Per detail page: chosen closing text and joined incentives, with the inputs kept.
+
+    All columns are added within each row, so the page pass is read once and no shuffle
+    is needed.
+    """
+    c = due_choice(F.col("page_text"), compat)
+    chosen = details.withColumn("_due", c).withColumn("due_text", F.col("_due.text")).withColumn(
+        "due_context", F.col("_due.context")).withColumn("pattern_no", F.col("_due.pattern_no")).drop("_due")
+    return summarize_incentives(incentive_mentions(chosen, scheme, compat))
 
 
 def extraction_audit(details: DataFrame, scheme: str = DEFAULT_SCHEME, compat: bool = False,
                      excerpt: int = 200) -> DataFrame:
     """A nested audit record per detail page: candidates, choice, snippets, lengths, excerpts."""
-    cands = date_candidates(details, compat).groupBy("page_id").agg(
-        F.array_sort(F.collect_list(F.struct("pattern_no", "k", "start", "text", "context"))).alias("candidates")
+    t = F.col("page_text")
+    n = F.length(t)
+
+    def with_context(c):
+        lo = F.greatest(c["start"] - CONTEXT_RADIUS, F.lit(0))
+        hi = F.least(n, c["start"] + F.length(c["text"]) + CONTEXT_RADIUS)
+        return F.struct(c["pattern_no"].alias("pattern_no"), c["k"].alias("k"), c["start"].alias("start"),
+                        c["text"].alias("text"), F.substring(t, lo + 1, hi - lo).alias("context"))
+
+    ext = page_extraction(details, scheme, compat).withColumn(
+        "candidates", F.coalesce(F.transform(_candidate_array(t, compat), with_context), F.array().cast(
+            "array<struct<pattern_no:int,k:int,start:int,text:string,context:string>>"))
     )
-    ext = page_extraction(details, scheme, compat).join(cands, "page_id", "left")
     return ext.select(
-        "page_id", "url",
-        F.coalesce("candidates", F.array().cast(
-            "array<struct<pattern_no:int,k:int,start:int,text:string,context:string>>")).alias("candidates"),
+        "page_id", "url", "candidates",
         F.struct(F.col("due_text").alias("text"), F.col("due_context").alias("context"),
                  F.col("pattern_no").alias("pattern_no")).alias("chosen"),
         F.struct("has_keyword", "scheme_matches", "italic_matches", "benefit_matches", "snippets",

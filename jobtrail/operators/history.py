@@ -44,16 +44,12 @@ def prune_unlisted(latest: DataFrame, listed_urls: DataFrame) -> DataFrame:
     return latest.join(listed_urls.select("url"), "url", "left_semi").select(*POSTING_COLUMNS)
 
 
-def new_rows_from_sightings(sightings: DataFrame, history_urls: DataFrame, seq_base: DataFrame,
-                            as_of: str) -> DataFrame:
-    """One posting row per sighted URL absent from history, numbered after ``seq_base``.
+def number_new_rows(firsts: DataFrame, seq_base: DataFrame, as_of: str) -> DataFrame:
+    """Posting rows for first sightings (``url, seen_at, sighting_id, title, location``),
+    numbered after ``seq_base.max_seq`` in the order of those sightings.
 
-    Title and location come from the URL's earliest sighting; rows are numbered in the
-    order of those sightings.  Numbering is done per day bucket with offsets, so no
-    single task sees all new URLs.  ``seq_base`` is a one-row table holding ``max_seq``.
+    Numbering is done per day bucket with offsets, so no single task sees all new URLs.
     """
-    fresh = sightings.join(history_urls, "url", "left_anti")
-    firsts = first_sighting(fresh.select("url", "seen_at", "sighting_id", "title", "location"))
     numbered = number_in_order(firsts, ["seen_at", "sighting_id"], day_bucket("seen_at"), name="_n")
     day = F.lit(as_of).cast("date")
     base = F.broadcast(seq_base.withColumn("_one", F.lit(1)))
@@ -71,18 +67,23 @@ def new_rows_from_sightings(sightings: DataFrame, history_urls: DataFrame, seq_b
 def upsert_postings(typed: DataFrame, sightings: DataFrame, as_of: str, prune: bool = False) -> DataFrame:
     """Merge sightings into the typed history: one row per URL, newest stored row kept.
 
-    ``sightings`` are clean sightings of completed runs.  Listed and never-seen URLs get
-    ``last_seen = as_of``; new URLs are appended; with ``prune`` only listed URLs remain.
+    ``sightings`` are clean sightings of completed runs (exact copies do no harm).  Listed
+    and never-seen URLs get ``last_seen = as_of``; new URLs are appended; with ``prune``
+    only listed URLs remain.  The sightings are aggregated once per URL (partially in
+    each task, so the pinned posting costs one row per task); that one table gives both
+    the listed flag and the first sighting of new URLs.
     """
     latest = keep_last(typed, "url", "seq")
-    sightings = sightings.where(F.col("url").isNotNull())
-    listed = sightings.select("url").distinct()
-    flagged = latest.join(listed.withColumn("_listed", F.lit(True)), "url", "left")
+    per_url = first_sighting(
+        sightings.where(F.col("url").isNotNull()).select("url", "seen_at", "sighting_id", "title", "location")
+    )
+    flagged = latest.join(per_url.select("url", F.lit(True).alias("_listed")), "url", "left")
     is_listed = F.coalesce(F.col("_listed"), F.lit(False))
     kept = flagged.where(is_listed) if prune else flagged
     kept = kept.withColumn("last_seen", refreshed_last_seen(F.col("last_seen"), is_listed, as_of))
     seq_base = typed.agg(F.coalesce(F.max("seq"), F.lit(0)).cast("bigint").alias("max_seq"))
-    added = new_rows_from_sightings(sightings, latest.select("url"), seq_base, as_of)
+    fresh = per_url.join(latest.select("url"), "url", "left_anti")
+    added = number_new_rows(fresh, seq_base, as_of)
     return kept.select(*POSTING_COLUMNS).unionByName(added.select(*POSTING_COLUMNS))
 
 

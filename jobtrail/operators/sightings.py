@@ -31,14 +31,18 @@ def absolute_url(link, origin: str = DEFAULT_ORIGIN) -> F.Column:
     ).otherwise(link)
 
 
-def clean_sightings(raw: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+def clean_sightings(raw: DataFrame, origin: str = DEFAULT_ORIGIN, dedup: bool = True) -> DataFrame:
     """Drop junk titles, missing links and exact repeats; make links absolute.
 
-    Repeats share a ``sighting_id``, so deduplication is one shuffle on that id.
-    A late re-delivery has its own id and stays a sighting.
+    Repeats share a ``sighting_id``, so deduplication is one shuffle on that id; jobs
+    whose aggregates ignore exact copies (minimum, maximum, distinct counts, semi and
+    anti joins) pass ``dedup=False`` and save that shuffle.  A late re-delivery has its
+    own id and stays a sighting.
     """
     kept = raw.where(~is_blank(F.col("url")) & ~is_junk_title(F.col("title")))
-    return kept.dropDuplicates(["sighting_id"]).select(
+    if dedup:
+        kept = kept.dropDuplicates(["sighting_id"])
+    return kept.select(
         "sighting_id", "run_id", "seen_at", "page_no", "pos", "listing_id",
         absolute_url(F.col("url"), origin).alias("url"), "title", "location",
     )
@@ -70,12 +74,22 @@ def unseen_listings(sightings: DataFrame, history_urls: DataFrame) -> DataFrame:
 
 
 def posting_lifecycle(sightings: DataFrame, as_of: str, days: int = 60, active_days: int = 7) -> DataFrame:
-    """Per URL: first and last sighting, runs and sightings, and its state as of a day."""
-    per_url = sightings.groupBy("url").agg(
-        F.min("seen_at").alias("first_seen"),
-        F.max("seen_at").alias("last_seen"),
-        F.count_distinct("run_id").alias("n_runs"),
-        F.count_distinct("sighting_id").alias("n_sightings"),
+    """Per URL: first and last sighting, runs and sightings, and its state as of a day.
+
+    Distinct counts are built by grouping in steps (sighting, then run, then URL), each
+    partially aggregated, instead of two distinct aggregates that would copy every row.
+    """
+    per_sighting = sightings.groupBy("url", "sighting_id").agg(
+        F.min("seen_at").alias("_t0"), F.max("seen_at").alias("_t1"), F.min("run_id").alias("run_id")
+    )
+    per_run = per_sighting.groupBy("url", "run_id").agg(
+        F.min("_t0").alias("_t0"), F.max("_t1").alias("_t1"), F.count(F.lit(1)).alias("_n")
+    )
+    per_url = per_run.groupBy("url").agg(
+        F.min("_t0").alias("first_seen"),
+        F.max("_t1").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_runs"),
+        F.sum("_n").alias("n_sightings"),
     )
     gap = F.datediff(F.lit(as_of).cast("date"), F.to_date("last_seen"))
     state = F.when(gap <= active_days, "active").when(gap <= days, "quiet").otherwise("gone")
@@ -84,17 +98,16 @@ def posting_lifecycle(sightings: DataFrame, as_of: str, days: int = 60, active_d
 
 def daily_active_postings(sightings: DataFrame) -> DataFrame:
     """Per UTC day: distinct URLs listed, those listed for the first time, and sightings."""
-    dated = sightings.withColumn("day", F.to_date("seen_at"))
-    per_day_url = dated.groupBy("day", "url").agg(F.count_distinct("sighting_id").alias("_n"))
-    listed = per_day_url.groupBy("day").agg(F.count(F.lit(1)).alias("n_listed"))
-    sighted = dated.groupBy("day").agg(F.count_distinct("sighting_id").alias("n_sightings"))
+    dated = sightings.select("url", "sighting_id", F.to_date("seen_at").alias("day"))
+    per_sighting = dated.groupBy("day", "url", "sighting_id").agg(F.count(F.lit(1)).alias("_c"))
+    per_day_url = per_sighting.groupBy("day", "url").agg(F.count(F.lit(1)).alias("_n"))
+    listed = per_day_url.groupBy("day").agg(F.count(F.lit(1)).alias("n_listed"), F.sum("_n").alias("n_sightings"))
     firsts = (
-        dated.groupBy("url").agg(F.min("seen_at").alias("_first"))
-        .groupBy(F.to_date("_first").alias("day")).agg(F.count(F.lit(1)).alias("n_first"))
+        per_day_url.groupBy("url").agg(F.min("day").alias("_first"))
+        .groupBy(F.col("_first").alias("day")).agg(F.count(F.lit(1)).alias("n_first"))
     )
     return (
-        listed.join(sighted, "day")
-        .join(firsts, "day", "left")
+        listed.join(firsts, "day", "left")
         .select("day", "n_listed", F.coalesce("n_first", F.lit(0)).alias("n_first"), "n_sightings")
     )
 

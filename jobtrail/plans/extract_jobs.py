@@ -64,9 +64,7 @@ def date_candidates_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def select_due_date_job(spark: SparkSession, tables: str) -> DataFrame:
-    d = X.detail_pages(pages(spark, tables))
-    chosen = X.select_due_date(X.date_candidates(d))
-    return d.select("page_id", "url").join(chosen, "page_id", "left")
+    return X.select_due_date(X.detail_pages(pages(spark, tables)))
 
 
 def scheme_mentions_job(spark: SparkSession, tables: str, scheme: str = X.DEFAULT_SCHEME) -> DataFrame:
@@ -87,10 +85,7 @@ def summarize_incentives_job(spark: SparkSession, tables: str, scheme: str = X.D
 
 
 def unmatched_mentions_job(spark: SparkSession, tables: str, scheme: str = X.DEFAULT_SCHEME) -> DataFrame:
-    d = X.detail_pages(pages(spark, tables))
-    s = X.summarize_incentives(X.incentive_mentions(d, scheme)).join(
-        d.select("page_id", "description", "page_text"), "page_id"
-    )
+    s = X.summarize_incentives(X.incentive_mentions(X.detail_pages(pages(spark, tables)), scheme))
     return X.unmatched_mentions(s, scheme)
 
 

@@ -17,12 +17,13 @@ from jobtrail.session import state_dir
 from jobtrail.sources import snapshots
 
 
-def sightings(spark: SparkSession, tables: str) -> DataFrame:
-    return S.clean_sightings(table(spark, tables, "listing_sightings"))
+def sightings(spark: SparkSession, tables: str, dedup: bool = True) -> DataFrame:
+    """Clean sightings; ``dedup=False`` keeps exact copies for jobs whose aggregates ignore them."""
+    return S.clean_sightings(table(spark, tables, "listing_sightings"), dedup=dedup)
 
 
 def completed_sightings(spark: SparkSession, tables: str) -> DataFrame:
-    return S.completed_runs(sightings(spark, tables), table(spark, tables, "crawl_runs"))
+    return S.completed_runs(sightings(spark, tables, dedup=False), table(spark, tables, "crawl_runs"))
 
 
 def clean_sightings_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,19 +31,19 @@ def clean_sightings_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unseen_listings_job(spark: SparkSession, tables: str) -> DataFrame:
-    return S.unseen_listings(sightings(spark, tables), history(spark, tables).select("url"))
+    return S.unseen_listings(sightings(spark, tables, dedup=False), history(spark, tables).select("url"))
 
 
 def posting_lifecycle_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF, days: int = 60) -> DataFrame:
-    return S.posting_lifecycle(sightings(spark, tables), as_of, days)
+    return S.posting_lifecycle(sightings(spark, tables, dedup=False), as_of, days)
 
 
 def daily_active_postings_job(spark: SparkSession, tables: str) -> DataFrame:
-    return S.daily_active_postings(sightings(spark, tables))
+    return S.daily_active_postings(sightings(spark, tables, dedup=False))
 
 
 def listing_lifetime_quantiles_job(spark: SparkSession, tables: str) -> DataFrame:
-    return S.listing_lifetime_quantiles(sightings(spark, tables))
+    return S.listing_lifetime_quantiles(sightings(spark, tables, dedup=False))
 
 
 def approx_daily_reach_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,11 +52,11 @@ def approx_daily_reach_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def touch_last_seen_job(spark: SparkSession, tables: str, run_id: int | None = None,
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return H.touch_last_seen(history(spark, tables), S.run_urls(sightings(spark, tables), run_id), as_of)
+    return H.touch_last_seen(history(spark, tables), S.run_urls(sightings(spark, tables, dedup=False), run_id), as_of)
 
 
 def prune_unlisted_job(spark: SparkSession, tables: str, run_id: int | None = None) -> DataFrame:
-    return H.prune_unlisted(latest(spark, tables), S.run_urls(sightings(spark, tables), run_id))
+    return H.prune_unlisted(latest(spark, tables), S.run_urls(sightings(spark, tables, dedup=False), run_id))
 
 
 def upsert_postings_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF, prune: bool = False) -> DataFrame:
@@ -102,7 +103,7 @@ def snapshot_urls_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_
 def known_urls_job(spark: SparkSession, tables: str) -> DataFrame:
     return H.known_urls(
         history(spark, tables).select("url"),
-        sightings(spark, tables).select("url"),
+        sightings(spark, tables, dedup=False).select("url"),
         table(spark, tables, "notified_urls").select("url"),
     )
 

@@ -99,7 +99,7 @@ def test_due_date_choice(spark):
     df = spark.createDataFrame([(i, "u", t) for i, (t, _, _) in enumerate(DUE_CHOICE)],
                                "page_id long, url string, page_text string")
     for compat, col in ((False, 1), (True, 2)):
-        got = {r.page_id: r.due_text for r in X.select_due_date(X.date_candidates(df, compat), compat).collect()}
+        got = {r.page_id: r.due_text for r in X.select_due_date(df, compat).collect()}
         for i, case in enumerate(DUE_CHOICE):
             assert got.get(i) == case[col], (compat, case)
 
@@ -137,8 +137,7 @@ def test_incentive_snippets(spark):
         got = {r.page_id: r.incentives for r in s.collect()}
         for i, case in enumerate(INCENTIVE_CASES):
             assert got[i] == case[col], (compat, case)
-    s = X.summarize_incentives(X.incentive_mentions(df)).join(df.select("page_id", "description", "page_text"),
-                                                            "page_id")
+    s = X.summarize_incentives(X.incentive_mentions(df))
     unmatched = {r.page_id: r.sentence for r in X.unmatched_mentions(s).collect()}
     assert unmatched == {4: "incentive from the health service of $900", 5: "incentives may apply"}
 
