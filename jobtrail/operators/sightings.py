@@ -148,14 +148,16 @@ def approx_daily_reach(sightings: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def run_urls(sightings: DataFrame, run_id: int | None = None) -> DataFrame:
-    """Distinct URLs listed in one run; by default the highest run present.
+def run_urls(sightings: DataFrame, run_id: int | None = None, runs_from: DataFrame | None = None) -> DataFrame:
+    """Distinct URLs listed in one run; by default the highest run in ``runs_from``
+    (the raw sightings table), else in ``sightings``.
 
     The default run is found by an aggregate and joined back on ``run_id`` (a one-row
     table), so nothing is collected to the driver.
     """
     if run_id is None:
-        latest_run = sightings.agg(F.max("run_id").alias("run_id"))
+        source = sightings if runs_from is None else runs_from
+        latest_run = source.agg(F.max("run_id").alias("run_id"))
         chosen = sightings.join(F.broadcast(latest_run), "run_id", "left_semi")
     else:
         chosen = sightings.where(F.col("run_id") == F.lit(run_id))

@@ -52,11 +52,13 @@ def approx_daily_reach_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def touch_last_seen_job(spark: SparkSession, tables: str, run_id: int | None = None,
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return H.touch_last_seen(history(spark, tables), S.run_urls(sightings(spark, tables, dedup=False), run_id), as_of)
+    return H.touch_last_seen(history(spark, tables), S.run_urls(sightings(spark, tables, dedup=False), run_id,
+                                                                 table(spark, tables, "listing_sightings")), as_of)
 
 
 def prune_unlisted_job(spark: SparkSession, tables: str, run_id: int | None = None) -> DataFrame:
-    return H.prune_unlisted(latest(spark, tables), S.run_urls(sightings(spark, tables, dedup=False), run_id))
+    listed = S.run_urls(sightings(spark, tables, dedup=False), run_id, table(spark, tables, "listing_sightings"))
+    return H.prune_unlisted(latest(spark, tables), listed)
 
 
 def upsert_postings_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF, prune: bool = False) -> DataFrame:
