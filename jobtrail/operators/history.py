@@ -44,17 +44,21 @@ def prune_unlisted(latest: DataFrame, listed_urls: DataFrame) -> DataFrame:
     return latest.join(listed_urls.select("url"), "url", "left_semi").select(*POSTING_COLUMNS)
 
 
-def number_new_rows(firsts: DataFrame, seq_base: DataFrame, as_of: str) -> DataFrame:
+def max_seq(typed: DataFrame) -> int:
+    """The highest stored ``seq`` (0 for an empty table): one number read back to the driver."""
+    return int(typed.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0])
+
+
+def number_new_rows(firsts: DataFrame, base_seq: int, as_of: str) -> DataFrame:
     """Posting rows for first sightings (``url, seen_at, sighting_id, title, location``),
-    numbered after ``seq_base.max_seq`` in the order of those sightings.
+    numbered after ``base_seq`` in the order of those sightings.
 
     Numbering is done per day bucket with offsets, so no single task sees all new URLs.
     """
     numbered = number_in_order(firsts, ["seen_at", "sighting_id"], day_bucket("seen_at"), name="_n")
     day = F.lit(as_of).cast("date")
-    base = F.broadcast(seq_base.withColumn("_one", F.lit(1)))
-    return numbered.withColumn("_one", F.lit(1)).join(base, "_one").select(
-        (F.col("max_seq") + F.col("_n")).cast("bigint").alias("seq"),
+    return numbered.select(
+        (F.lit(base_seq).cast("bigint") + F.col("_n")).cast("bigint").alias("seq"),
         "title", "location",
         F.lit(None).cast("string").alias("incentives"),
         F.lit(None).cast("string").alias("due_text"),
@@ -81,9 +85,8 @@ def upsert_postings(typed: DataFrame, sightings: DataFrame, as_of: str, prune: b
     is_listed = F.coalesce(F.col("_listed"), F.lit(False))
     kept = flagged.where(is_listed) if prune else flagged
     kept = kept.withColumn("last_seen", refreshed_last_seen(F.col("last_seen"), is_listed, as_of))
-    seq_base = typed.agg(F.coalesce(F.max("seq"), F.lit(0)).cast("bigint").alias("max_seq"))
     fresh = per_url.join(latest.select("url"), "url", "left_anti")
-    added = number_new_rows(fresh, seq_base, as_of)
+    added = number_new_rows(fresh, max_seq(typed), as_of)
     return kept.select(*POSTING_COLUMNS).unionByName(added.select(*POSTING_COLUMNS))
 
 

@@ -148,11 +148,8 @@ def ingest_run_job(spark: SparkSession, tables: str, run_id: int | None = None,
     is_listed = F.coalesce(F.col("_l"), F.lit(False))
     kept = flagged.where(is_listed) if prune else flagged
     kept = kept.withColumn("last_seen", Hy.refreshed_last_seen(F.col("last_seen"), is_listed, as_of))
-    base = typed.agg(F.coalesce(F.max("seq"), F.lit(0)).cast("bigint").alias("_max")).withColumn("_one", F.lit(1))
     numbered = number_in_order(batch, ["run_id", "page_no", "pos"], F.col("page_no"), name="_n")
-    added = numbered.withColumn("_one", F.lit(1)).join(F.broadcast(base), "_one").withColumn(
-        "seq", (F.col("_max") + F.col("_n")).cast("bigint")
-    )
+    added = numbered.withColumn("seq", (F.lit(Hy.max_seq(typed)).cast("bigint") + F.col("_n")).cast("bigint"))
     return kept.select(*POSTING_COLUMNS).unionByName(added.select(*POSTING_COLUMNS))
 
 
