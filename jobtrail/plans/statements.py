@@ -185,3 +185,36 @@ SELECT place, lat, lon, timezone('UTC', cached_at) AS cached_at FROM geocode_cac
 UNION ALL
 SELECT place, c.lat, c.lon, TIMESTAMP '2025-06-15 00:00:00' FROM geo
 WHERE source IN ('region', 'bare') AND place NOT IN (SELECT place FROM geocode_cache)"""
+
+_ALERT_INC = ("(coalesce(regexp_matches(lower(title), 'incentive|salary packaging|annual leave'), false) OR "
+              "coalesce(regexp_matches(lower(incentives), 'incentive|salary packaging|annual leave'), false))")
+
+_SUBS = f"""subs AS (SELECT subscriber_id, email, coalesce(incentives_only, false) AS inc_only,
+  list_filter(list_transform(string_split(coalesce(locations, ''), ','), lambda t: lower(trim(t, {_WS}))), lambda t: t <> '')
+    AS terms
+  FROM alert_subscriptions)"""
+
+_NEW = f"""newp AS (SELECT *, {_ALERT_INC} AS has_incentives FROM latest
+  WHERE trim(url, {_WS}) <> '' AND url NOT IN (SELECT url FROM notified_urls))"""
+
+_MATCHES = """matches AS (
+  SELECT s.subscriber_id, s.email, n.* FROM subs s JOIN newp n ON
+    (len(s.terms) = 0 OR (n.location IS NOT NULL AND list_bool_or(list_transform(s.terms,
+      lambda t: contains(lower(n.location), t)))))
+    AND (NOT s.inc_only OR n.has_incentives))"""
+
+MATCH_SUBSCRIPTIONS_SQL = f"""WITH {TYPED}, {LATEST}, {_SUBS}, {_NEW}, {_MATCHES}
+SELECT subscriber_id, url, seq, has_incentives FROM matches"""
+
+FILTER_CRITERIA_SQL = f"""WITH {TYPED}, {LATEST}, {_NEW}
+SELECT url, seq, title, location FROM newp"""
+
+SEND_ALERTS_RUN_SQL = f"""WITH {TYPED}, {LATEST}, {_SUBS}, {_NEW}, {_MATCHES}
+SELECT subscriber_id, email, count(*) AS n_items,
+  CASE WHEN count(*) = 1 THEN '1 new job' ELSE count(*) || ' new jobs' END AS subject,
+  list({{'title': CASE WHEN title IS NULL OR trim(title, {_WS}) = '' THEN 'N/A' ELSE title END,
+         'location': CASE WHEN location IS NULL OR trim(location, {_WS}) = '' THEN 'N/A' ELSE location END,
+         'due': CASE WHEN due_text IS NULL OR trim(due_text, {_WS}) = '' THEN 'Open Until Filled' ELSE due_text END,
+         'incentives': CASE WHEN has_incentives THEN 'Yes' ELSE 'No' END,
+         'url': url}} ORDER BY seq) AS items
+FROM matches GROUP BY subscriber_id, email"""
