@@ -218,3 +218,93 @@ SELECT subscriber_id, email, count(*) AS n_items,
          'incentives': CASE WHEN has_incentives THEN 'Yes' ELSE 'No' END,
          'url': url}} ORDER BY seq) AS items
 FROM matches GROUP BY subscriber_id, email"""
+
+
+# ---------------------------------------------------------------------------------------
+# Closing dates: the day-first parse and the dashboard status, as chained steps.
+
+_MONTHS = ("['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', "
+           "'october', 'november', 'december', 'jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', "
+           "'oct', 'nov', 'dec']")
+
+# (full-match shape, DuckDB format), in the order the parse tries them
+_DATE_FORMS = [
+    (r"\d{4}-\d{1,2}-\d{1,2}", "%Y-%m-%d"),
+    (r"\d{1,2} [a-z]+ \d{4}", "%d %B %Y"),
+    (r"\d{1,2} [a-z]{3} \d{4}", "%d %b %Y"),
+    (r"\d{1,2}-[a-z]{3}-\d{4}", "%d-%b-%Y"),
+    (r"[a-z]+ \d{1,2}, \d{4}", "%B %d, %Y"),
+    (r"[a-z]{3} \d{1,2}, \d{4}", "%b %d, %Y"),
+    (r"\d{1,2}/\d{1,2}/\d{4}", "%d/%m/%Y"),
+    (r"\d{1,2}-\d{1,2}-\d{4}", "%d-%m-%Y"),
+    (r"\d{1,2},\d{1,2},\d{4}", "%d,%m,%Y"),
+    (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"),
+    (r"\d{1,2}-\d{1,2}-\d{4}", "%m-%d-%Y"),
+    (r"\d{1,2},\d{1,2},\d{4}", "%m,%d,%Y"),
+]
+
+
+def _parse_steps(src: str, col: str, out: str, prefix: str) -> str:
+    """CTEs reading ``col`` of ``src`` and adding the parsed DATE as ``out`` (view ``{prefix}9``)."""
+    forms = ", ".join(
+        f"CASE WHEN regexp_full_match(n8, '{shape}') THEN CAST(try_strptime(n8, '{fmt}') AS DATE) END"
+        for shape, fmt in _DATE_FORMS
+    )
+    p = prefix
+    return f"""{p}1 AS (SELECT *, regexp_replace(regexp_replace(regexp_replace(
+    lower(trim({col}, {_WS})), '(\\d)(st|nd|rd|th)\\b', '\\1', 'g'),
+    '\\bat\\s+\\d{{1,2}}:\\d{{2}}\\s*(am|pm)\\b', ' ', 'g'), '(\\d)\\s+of\\s+([a-z])', '\\1 \\2', 'g') AS n4 FROM {src}),
+{p}2 AS (SELECT *, trim(regexp_replace(n4, '\\s+', ' ', 'g'), {_WS}) AS n5 FROM {p}1),
+{p}3 AS (SELECT *, regexp_extract(n5, '^((?:[a-z]+\\b,?\\s*)*)', 1) AS w FROM {p}2),
+{p}4 AS (SELECT *, list_position(list_transform(regexp_extract_all(w, '[a-z]+'),
+    lambda t: list_contains({_MONTHS}, t)), true) AS mi FROM {p}3),
+{p}5 AS (SELECT *, CASE WHEN mi IS NULL THEN substr(n5, length(w) + 1)
+    ELSE substr(n5, length(regexp_extract(w, '^((?:[a-z]+\\b,?\\s*){{' || (mi - 1) || '}})', 1)) + 1) END AS n6
+  FROM {p}4),
+{p}6 AS (SELECT *, trim(regexp_replace(n6, '^([a-z]+ \\d{{1,2}}) ?, ?(\\d{{4}})$', '\\1, \\2'), {_WS}) AS n8
+  FROM {p}5),
+{p}9 AS (SELECT * EXCLUDE (n4, n5, w, mi, n6, n8), coalesce({forms}) AS {out} FROM {p}6)"""
+
+
+PARSE_DUE_DATES_SQL = f"""WITH {TYPED}, {_parse_steps('typed', 'due_text', 'due_date', 'pd')}
+SELECT seq, due_text, due_date, coalesce(due_date < DATE '2025-06-15', false) AS is_expired FROM pd9"""
+
+
+def _status_steps(src: str, out: str = "status") -> str:
+    """CTEs adding the dashboard status of ``due_text`` as ``out`` (view ``st9``)."""
+    return f"""st0 AS (SELECT *, lower(trim(due_text, {_WS})) AS t0 FROM {src}),
+st1 AS (SELECT *, replace(regexp_replace(regexp_replace(t0, '^is\\s+', ''), '(\\d+)(st|nd|rd|th)\\b', '\\1', 'g'),
+    '\\', '/') AS c3 FROM st0),
+st2 AS (SELECT *, regexp_replace(regexp_replace(c3, '(\\d)([a-z])', '\\1 \\2', 'g'), '([a-z])(\\d)', '\\1 \\2', 'g')
+    AS spaced FROM st1),
+{_parse_steps('st2', 'c3', 'd1', 'sa')},
+{_parse_steps('sa9', "CASE WHEN spaced <> c3 THEN spaced END", 'd2', 'sb')},
+st8 AS (SELECT *, CASE WHEN regexp_full_match(c3, '(\\d{{1,2}})[/-](\\d{{1,2}})[/-](\\d{{4}})')
+      THEN CASE WHEN year(CAST(try_strptime(replace(c3, '-', '/'), '%d/%m/%Y') AS DATE)) BETWEEN 2025 AND 2030
+                THEN CAST(try_strptime(replace(c3, '-', '/'), '%d/%m/%Y') AS DATE) END
+      ELSE coalesce(CASE WHEN year(d1) BETWEEN 2025 AND 2030 THEN d1 END,
+                    CASE WHEN year(d2) BETWEEN 2025 AND 2030 THEN d2 END) END AS dd FROM sb9),
+st9 AS (SELECT * EXCLUDE (t0, c3, spaced, d1, d2, dd),
+  CASE WHEN due_text IS NULL OR t0 IN ('', 'n/a') THEN 'Open Until Filled'
+       WHEN NOT regexp_matches(c3, '\\d{{4}}') THEN 'Invalid'
+       WHEN dd IS NULL THEN 'Invalid'
+       WHEN dd < DATE '2025-06-15' THEN 'Expired' ELSE 'Active' END AS {out} FROM st8)"""
+
+
+DUE_STATUS_SQL = f"""WITH {_status_steps('posting_history')}
+SELECT CAST(seq AS BIGINT) AS seq, due_text, status FROM st9"""
+
+_DISPLAY = f"""CASE WHEN location IS NULL OR trim(location, {_WS}) = ''
+         OR lower(location) IN ('n/a', 'statewide', 'location negotiable')
+         OR lower(location) LIKE '%multiple locations%' OR cut = '' THEN 'Sydney'
+       ELSE upper(substr(cut, 1, 1)) || substr(cut, 2) END"""
+
+ACTIVE_BY_LOCATION_SQL = f"""WITH {_status_steps('posting_history')},
+lab AS (SELECT status, location, trim(split_part(trim(split_part(trim(location, {_WS}), '|', 1), {_WS}), ',', 1),
+    {_WS}) AS cut FROM st9)
+SELECT {_DISPLAY} AS display_place, count(*) AS n_postings
+FROM lab WHERE status IN ('Active', 'Open Until Filled') GROUP BY 1"""
+
+COUNTS_BY_DUE_DATE_SQL = f"""WITH {TYPED}, {LATEST}, {_status_steps('latest')},
+{_parse_steps('st9', 'due_text', 'due_date', 'pd')}
+SELECT status, due_date, count(*) AS n_postings FROM pd9 GROUP BY status, due_date"""
