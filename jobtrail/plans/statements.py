@@ -308,3 +308,98 @@ FROM lab WHERE status IN ('Active', 'Open Until Filled') GROUP BY 1"""
 COUNTS_BY_DUE_DATE_SQL = f"""WITH {TYPED}, {LATEST}, {_status_steps('latest')},
 {_parse_steps('st9', 'due_text', 'due_date', 'pd')}
 SELECT status, due_date, count(*) AS n_postings FROM pd9 GROUP BY status, due_date"""
+
+
+# ---------------------------------------------------------------------------------------
+# Places, map routing and the map tables.
+
+CLEAN_PLACES_SQL = f"""WITH {TYPED}, {PLACES.replace('FROM firstp', 'FROM typed')}
+SELECT seq, location, place FROM placed"""
+
+_ROUTED = f"""{TYPED}, {FIRST}, {PLACES}, {_GEOCODE}, {_parse_steps('placed', 'due_text', 'due_date', 'pd')},
+routed AS (
+  SELECT p.url, p.seq, p.place, g.c.lat AS lat, g.c.lon AS lon,
+    p.url NOT IN (SELECT url FROM notified_urls) AS is_new,
+    (coalesce(lower(p.title) LIKE '%incentive%', false) OR coalesce(lower(p.incentives) LIKE '%incentive%', false))
+      AS has_incentives,
+    p.title, p.location, p.due_text, p.last_seen, p.due_date
+  FROM pd9 p LEFT JOIN geo g ON g.place = p.place),
+routed2 AS (SELECT *, is_new OR has_incentives AS is_alert,
+  CASE WHEN place IS NULL THEN 'invalid_place' WHEN lat IS NULL THEN 'no_coordinates'
+       WHEN coalesce(date_diff('day', last_seen, DATE '2025-06-15') > 60, false) THEN 'stale'
+       WHEN coalesce(due_date < DATE '2025-06-15', false) THEN 'expired' ELSE 'mapped' END AS outcome
+  FROM routed),
+sites AS (SELECT lat, lon, arg_min(place, seq) AS place, count(*) AS n_postings, bool_or(is_new) AS any_new,
+    bool_or(has_incentives) AS any_incentives, bool_or(is_alert) AS any_alert
+  FROM routed2 WHERE outcome = 'mapped' GROUP BY lat, lon)"""
+
+PUBLISH_MAP_SQL = f"""WITH {_ROUTED}
+SELECT url, seq, place, lat, lon, is_new, has_incentives, is_alert, outcome FROM routed2"""
+
+SITE_SUMMARY_SQL = f"""WITH {_ROUTED}
+SELECT lat, lon, place, n_postings, any_new, any_incentives, any_alert,
+  CASE WHEN any_new THEN 'red' WHEN any_incentives THEN 'blue' ELSE 'green' END AS colour FROM sites"""
+
+RUN_METRICS_SQL = f"""WITH {_ROUTED}
+SELECT count(*) AS n_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT lat, lon FROM routed2 WHERE outcome = 'mapped')) AS n_sites,
+  count(CASE WHEN outcome IN ('invalid_place', 'no_coordinates') THEN 1 END) AS n_unplaced,
+  count(CASE WHEN outcome IN ('stale', 'expired') THEN 1 END) AS n_expired,
+  count(CASE WHEN outcome IN ('expired', 'mapped') AND is_alert THEN 1 END) AS n_alerts,
+  count(CASE WHEN outcome IN ('expired', 'mapped') AND is_new THEN 1 END) AS n_new,
+  count(CASE WHEN outcome IN ('expired', 'mapped') AND has_incentives THEN 1 END) AS n_incentives,
+  count(CASE WHEN outcome = 'mapped' THEN 1 END) AS n_markers
+FROM routed2"""
+
+MARKER_LAYERS_SQL = f"""WITH {_ROUTED},
+m AS (SELECT r.url, r.lat, r.lon, r.place AS own_place, r.has_incentives, s.n_postings AS site_count,
+        CASE WHEN s.any_new THEN 'red' WHEN s.any_incentives THEN 'blue' ELSE 'green' END AS site_colour
+      FROM routed2 r JOIN sites s ON r.lat = s.lat AND r.lon = s.lon WHERE r.outcome = 'mapped')
+SELECT url, 'all' AS layer, lat, lon, site_count, site_colour AS colour,
+  own_place || ' (' || site_count || ' jobs)' AS tooltip FROM m
+UNION ALL
+SELECT url, 'incentives', lat, lon, site_count, 'orange', own_place || ' (' || site_count || ' jobs)'
+FROM m WHERE has_incentives"""
+
+
+def _escaped(col: str) -> str:
+    e = f"replace(replace(replace(replace(replace({col}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), " \
+        f"'\"', '&quot;'), '''', '&#x27;')"
+    return f"coalesce({e}, 'Unknown')"
+
+
+SITE_CARDS_SQL = f"""WITH {_ROUTED}
+SELECT url, lat, lon, CAST(row_number() OVER (PARTITION BY lat, lon ORDER BY seq) AS INTEGER) AS card_no,
+  {_escaped('title')} AS title_html, {_escaped('location')} AS location_html, {_escaped('due_text')} AS due_html,
+  concat_ws(', ', CASE WHEN is_new THEN 'New Job' END, CASE WHEN has_incentives THEN 'Incentives Offered' END)
+    AS reasons
+FROM routed2 WHERE outcome = 'mapped'"""
+
+QUARANTINE_REJECTS_SQL = f"""WITH {_ROUTED},
+located AS (SELECT seq, url FROM typed WHERE location IS NOT NULL AND url IS NOT NULL),
+firstseq AS (SELECT url, min(seq) AS s FROM located GROUP BY url)
+SELECT 'failed_page' AS reason, url AS key, run_id, CAST(page_id AS VARCHAR) AS detail FROM crawl_pages
+WHERE html IS NULL
+UNION ALL
+SELECT 'duplicate', l.url, CAST(NULL AS BIGINT), CAST(l.seq AS VARCHAR) FROM located l JOIN firstseq f
+  ON l.url = f.url WHERE l.seq > f.s
+UNION ALL
+SELECT outcome, url, CAST(NULL AS BIGINT), location FROM routed2 WHERE outcome IN ('invalid_place', 'no_coordinates')"""
+
+EXPIRING_SOON_SQL = f"""WITH {TYPED}, {LATEST}, {_parse_steps('latest', 'due_text', 'due_date', 'pd')},
+lab AS (SELECT url, due_date, last_seen, location,
+  trim(split_part(trim(split_part(trim(location, {_WS}), '|', 1), {_WS}), ',', 1), {_WS}) AS cut FROM pd9)
+SELECT url, {_DISPLAY} AS display_place, due_date, CAST(date_diff('day', DATE '2025-06-15', due_date) AS INTEGER)
+  AS days_left
+FROM lab WHERE due_date BETWEEN DATE '2025-06-15' AND DATE '2025-06-22'
+  AND NOT coalesce(date_diff('day', last_seen, DATE '2025-06-15') > 60, false)"""
+
+SUBSCRIBER_COVERAGE_SQL = f"""WITH {TYPED}, {LATEST}, {_SUBS}, {_status_steps('latest')},
+openp AS (SELECT *, {_ALERT_INC} AS has_incentives FROM st9 WHERE status IN ('Active', 'Open Until Filled'))
+SELECT s.subscriber_id, CAST(len(s.terms) AS INTEGER) AS n_terms,
+  count(o.url) AS n_open
+FROM subs s LEFT JOIN openp o ON
+    (len(s.terms) = 0 OR (o.location IS NOT NULL AND list_bool_or(list_transform(s.terms,
+      lambda t: contains(lower(o.location), t)))))
+    AND (NOT s.inc_only OR o.has_incentives)
+GROUP BY s.subscriber_id, s.terms"""
