@@ -403,3 +403,24 @@ FROM subs s LEFT JOIN openp o ON
       lambda t: contains(lower(o.location), t)))))
     AND (NOT s.inc_only OR o.has_incentives)
 GROUP BY s.subscriber_id, s.terms"""
+
+
+# ---------------------------------------------------------------------------------------
+# Final results of the streams over the whole sightings table.
+
+STREAM_NEW_POSTINGS_SQL = UNSEEN_LISTINGS_SQL
+
+STREAM_DAILY_LISTED_SQL = f"""WITH {CLEAN}
+SELECT CAST(seen_at AS DATE) AS day, count(DISTINCT url) AS n_listed FROM clean GROUP BY 1"""
+
+STREAM_STALENESS_SQL = f"""WITH {CLEAN},
+d AS (SELECT url, CAST(seen_at AS DATE) AS day, count(*) AS n FROM clean GROUP BY url, day),
+g AS (SELECT *, CASE WHEN lag(day) OVER (PARTITION BY url ORDER BY day) IS NULL
+        OR date_diff('day', lag(day) OVER (PARTITION BY url ORDER BY day), day) > 61 THEN 1 ELSE 0 END AS new
+      FROM d),
+s AS (SELECT *, sum(new) OVER (PARTITION BY url ORDER BY day ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT url, min(day) AS session_start, max(day) + 61 AS session_end, sum(n) AS n_sightings FROM s GROUP BY url, sid"""
+
+# one micro-batch holds the whole table, so its as_of is the day of its latest completed sighting
+STREAM_UPSERT_SQL = f"WITH {TYPED}, {LATEST}, {CLEAN}, " + _UPSERT_BODY.replace(
+    "DATE '2025-06-15'", "(SELECT max(CAST(seen_at AS DATE)) FROM cs)") + " SELECT * FROM merged"
