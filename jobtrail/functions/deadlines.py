@@ -63,7 +63,14 @@ def normalize_due_text(text: Column) -> Column:
 
 
 def _parse_normalized(s: Column) -> Column:
-    return F.coalesce(*[F.try_to_date(s, f) for f in DATE_FORMATS])
+    """First format that reads the whole text.
+
+    The text enters once, bound to a lambda variable, so that when Catalyst pushes a
+    filter on the date below the projection that built the text, the regular-expression
+    chain behind it is inlined once instead of once per format.
+    """
+    attempts = F.transform(F.array(s), lambda t: F.coalesce(*[F.try_to_date(t, f) for f in DATE_FORMATS]))
+    return attempts[0]
 
 
 def add_due_date(df: DataFrame, text: str = "due_text", out: str = "due_date") -> DataFrame:
