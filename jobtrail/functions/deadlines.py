@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions.text import strip
+from jobtrail.functions.text import bind, strip
 
 #: Month names in full, in calendar order.
 MONTHS = [
@@ -65,12 +65,11 @@ def normalize_due_text(text: Column) -> Column:
 def _parse_normalized(s: Column) -> Column:
     """First format that reads the whole text.
 
-    The text enters once, bound to a lambda variable, so that when Catalyst pushes a
+    The text is bound once (see :func:`bind`), so that when Catalyst pushes a
     filter on the date below the projection that built the text, the regular-expression
     chain behind it is inlined once instead of once per format.
     """
-    attempts = F.transform(F.array(s), lambda t: F.coalesce(*[F.try_to_date(t, f) for f in DATE_FORMATS]))
-    return attempts[0]
+    return bind(s, lambda t: F.coalesce(*[F.try_to_date(t, f) for f in DATE_FORMATS]))
 
 
 def add_due_date(df: DataFrame, text: str = "due_text", out: str = "due_date") -> DataFrame:

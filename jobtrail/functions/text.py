@@ -41,3 +41,13 @@ def html_escape(c: Column) -> Column:
     for raw, esc in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
         out = F.replace(out, F.lit(raw), F.lit(esc))
     return out
+
+
+def bind(value: Column, body) -> Column:
+    """``body`` applied to ``value`` evaluated once.
+
+    Spark evaluates lambda bodies without common-subexpression elimination, so an outer
+    expression used inside ``transform`` or ``aggregate`` runs again for every element.
+    Passing it in as a lambda variable computes it once per row.
+    """
+    return F.transform(F.array(value), body)[0]

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from jobtrail import DEFAULT_ORIGIN
 from jobtrail.functions import html_pages as H
-from jobtrail.functions.text import strip
+from jobtrail.functions.text import bind, strip
 from jobtrail.operators.sightings import JUNK_TITLES, absolute_url
 
 LISTING_TYPE = T.StructType(
@@ -255,22 +255,31 @@ def _matches_with_offsets(text: Column, pattern: str, pattern_no: int) -> Column
     """Array of (pattern_no, k, start, text) for every match, ``start`` 0-based.
 
     ``split`` returns the text between matches, so running lengths of gaps and matches
-    give every offset without a second regular-expression engine.
+    give every offset without a second regular-expression engine.  Matches, gaps and
+    their lengths are each bound once, so the page is scanned twice per pattern however
+    many matches it has.
     """
     p = "(?i)" + pattern
     found = F.regexp_extract_all(text, F.lit(p), 0)
     gaps = F.split(text, p, -1)
-    lens = F.transform(found, lambda m, k: F.length(gaps[k]) + F.length(m))
 
-    def start(k):
-        before = F.aggregate(F.slice(lens, 1, k), F.lit(0), lambda a, x: a + x)
-        return F.when(k == 0, F.lit(0)).otherwise(before) + F.length(gaps[k])
+    def offsets(fg: Column) -> Column:
+        f, g = fg["found"], fg["gaps"]
 
-    return F.transform(
-        found,
-        lambda m, k: F.struct(F.lit(pattern_no).alias("pattern_no"), k.alias("k"), start(k).alias("start"),
-                              m.alias("text")),
-    )
+        def located(lens: Column) -> Column:
+            def start(k):
+                before = F.aggregate(F.slice(lens, 1, k), F.lit(0), lambda a, x: a + x)
+                return F.when(k == 0, F.lit(0)).otherwise(before) + F.length(g[k])
+
+            return F.transform(
+                f,
+                lambda m, k: F.struct(F.lit(pattern_no).alias("pattern_no"), k.alias("k"),
+                                      start(k).alias("start"), m.alias("text")),
+            )
+
+        return bind(F.transform(f, lambda m, k: F.length(g[k]) + F.length(m)), located)
+
+    return bind(F.struct(found.alias("found"), gaps.alias("gaps")), offsets)
 
 
 def date_candidates(details: DataFrame, compat: bool = False, radius: int = CONTEXT_RADIUS) -> DataFrame:
@@ -290,7 +299,7 @@ def _candidate_array(text: Column, compat: bool) -> Column:
 
 
 def due_choice(text: Column, compat: bool = False, keywords: Sequence[str] = DUE_KEYWORDS,
-               radius: int = CONTEXT_RADIUS) -> Column:
+               radius: int = CONTEXT_RADIUS, candidates: Column | None = None) -> Column:
     """Struct (text, context, pattern_no) of the chosen closing date of one page, or NULL.
 
     Candidates after the anchor compete on their distance to the nearest deadline
@@ -298,6 +307,7 @@ def due_choice(text: Column, compat: bool = False, keywords: Sequence[str] = DUE
     match; without any keyword the first eligible candidate in pattern order wins.  The
     default tests a candidate's own offset against the anchor; ``compat`` tests the first
     occurrence of its text.  Everything stays inside the row: no explode, no shuffle.
+    ``candidates`` is the page's candidate array when the caller has already built it.
     """
     anchor = F.instr(text, F.lit(ANCHOR)) - 1
     n = F.length(text)
@@ -305,21 +315,30 @@ def due_choice(text: Column, compat: bool = False, keywords: Sequence[str] = DUE
     def ranked(c):
         lo = F.greatest(c["start"] - radius, F.lit(0))
         hi = F.least(n, c["start"] + F.length(c["text"]) + radius)
-        ctx = F.substring(text, lo + 1, hi - lo)
-        at = F.instr(ctx, c["text"]) - 1
-        dist = F.least(*[F.when(F.instr(ctx, F.lit(kw)) > 0, F.abs(F.instr(ctx, F.lit(kw)) - 1 - at))
-                         for kw in keywords])
-        pos = (F.instr(text, c["text"]) - 1) if compat else c["start"]
-        ok = (anchor < 0) | (pos >= anchor)
-        return F.struct(
-            (~ok).alias("_ineligible"), dist.isNull().alias("_no_kw"), F.coalesce(dist, F.lit(0)).alias("_d"),
-            c["pattern_no"].alias("pattern_no"), c["k"].alias("k"), c["text"].alias("text"), ctx.alias("context"),
-        )
 
-    best = F.array_min(F.transform(_candidate_array(text, compat), ranked))
-    return F.when(best.isNotNull() & ~best["_ineligible"],
-                  F.struct(best["text"].alias("text"), best["context"].alias("context"),
-                           best["pattern_no"].alias("pattern_no")))
+        def scored(ctx: Column) -> Column:
+            at = F.instr(ctx, c["text"]) - 1
+            dist = F.least(*[F.when(F.instr(ctx, F.lit(kw)) > 0, F.abs(F.instr(ctx, F.lit(kw)) - 1 - at))
+                             for kw in keywords])
+            pos = (F.instr(text, c["text"]) - 1) if compat else c["start"]
+            ok = (anchor < 0) | (pos >= anchor)
+            return F.struct(
+                (~ok).alias("_ineligible"), dist.isNull().alias("_no_kw"), F.coalesce(dist, F.lit(0)).alias("_d"),
+                c["pattern_no"].alias("pattern_no"), c["k"].alias("k"), c["text"].alias("text"),
+                ctx.alias("context"),
+            )
+
+        return bind(F.substring(text, lo + 1, hi - lo), scored)
+
+    if candidates is None:
+        candidates = _candidate_array(text, compat)
+
+    def chosen(best: Column) -> Column:
+        return F.when(best.isNotNull() & ~best["_ineligible"],
+                      F.struct(best["text"].alias("text"), best["context"].alias("context"),
+                               best["pattern_no"].alias("pattern_no")))
+
+    return bind(F.array_min(F.transform(candidates, ranked)), chosen)
 
 
 def select_due_date(details: DataFrame, compat: bool = False, keywords: Sequence[str] = DUE_KEYWORDS) -> DataFrame:
@@ -409,13 +428,14 @@ def unmatched_mentions(summary: DataFrame, scheme: str = DEFAULT_SCHEME) -> Data
     return gated.select("page_id", "url", F.explode(_tidy(F.regexp_extract_all(desc, F.lit(p), 0))).alias("sentence"))
 
 
-def page_extraction(details: DataFrame, scheme: str = DEFAULT_SCHEME, compat: bool = False) -> DataFrame:
+def page_extraction(details: DataFrame, scheme: str = DEFAULT_SCHEME, compat: bool = False,
+                    candidates: str | None = None) -> DataFrame:
     """Per detail page: chosen closing text and joined incentives, with the inputs kept.
 
     All columns are added within each row, so the page pass is read once and no shuffle
-    is needed.
+    is needed.  ``candidates`` names a column already holding the candidate array.
     """
-    c = due_choice(F.col("page_text"), compat)
+    c = due_choice(F.col("page_text"), compat, candidates=None if candidates is None else F.col(candidates))
     chosen = details.withColumn("_due", c).withColumn("due_text", F.col("_due.text")).withColumn(
         "due_context", F.col("_due.context")).withColumn("pattern_no", F.col("_due.pattern_no")).drop("_due")
     return summarize_incentives(incentive_mentions(chosen, scheme, compat))
@@ -433,8 +453,9 @@ def extraction_audit(details: DataFrame, scheme: str = DEFAULT_SCHEME, compat: b
         return F.struct(c["pattern_no"].alias("pattern_no"), c["k"].alias("k"), c["start"].alias("start"),
                         c["text"].alias("text"), F.substring(t, lo + 1, hi - lo).alias("context"))
 
-    ext = page_extraction(details, scheme, compat).withColumn(
-        "candidates", F.coalesce(F.transform(_candidate_array(t, compat), with_context), F.array().cast(
+    found = details.withColumn("_candidates", _candidate_array(t, compat))
+    ext = page_extraction(found, scheme, compat, candidates="_candidates").withColumn(
+        "candidates", F.coalesce(F.transform("_candidates", with_context), F.array().cast(
             "array<struct<pattern_no:int,k:int,start:int,text:string,context:string>>"))
     )
     return ext.select(

@@ -116,3 +116,29 @@ def test_loader_rejects_missing_columns(spark):
     raw = spark.createDataFrame([(1, "t")], "seq long, title string")
     with pytest.raises(MissingColumnsError):
         load_posting_history(raw)
+
+
+def test_bind_matches_direct_evaluation(spark):
+    from jobtrail.functions.text import bind
+
+    df = spark.createDataFrame([("a,b,c",), ("",), (None,)], "s string")
+    parts = F.split("s", ",")
+    direct = F.transform(parts, lambda p, k: F.concat(p, F.size(parts).cast("string")))
+    bound = bind(parts, lambda ps: F.transform(ps, lambda p, k: F.concat(p, F.size(ps).cast("string"))))
+    got = df.select(direct.alias("d"), bound.alias("b")).collect()
+    assert [r.d for r in got] == [r.b for r in got] == [["a3", "b3", "c3"], ["1"], None]
+
+
+def test_expiring_filter_compiles_in_one_stage(spark):
+    """A filter on the parsed date is pushed below the parse; it must not overflow generated code."""
+    from jobtrail.operators.reports import expiring_soon
+
+    latest = spark.createDataFrame(
+        [("u1", "Orange", "Closing 18th June 2025", dt.date(2025, 6, 14)),
+         ("u2", "Dubbo", "20/07/2025", dt.date(2025, 6, 14)),
+         ("u3", None, "june 22, 2025", dt.date(2025, 6, 14)),
+         ("u4", "Parkes", None, dt.date(2025, 6, 14))],
+        "url string, location string, due_text string, last_seen date",
+    )
+    got = sorted(tuple(r) for r in expiring_soon(latest, AS_OF).collect())
+    assert got == [("u1", "Orange", dt.date(2025, 6, 18), 3), ("u3", "Sydney", dt.date(2025, 6, 22), 7)]
