@@ -1,11 +1,12 @@
 """Structured Streaming jobs over crawl sightings.
 
-Every job reads ``listing_sightings`` as a file stream and applies its logic per
-micro-batch in ``foreachBatch``.  Each batch writes its results as snapshots tagged with
-the batch id, and a tag that is already complete is never written again, so a batch
-replayed after a failure changes nothing; progress lives in a checkpoint, so a restart
-resumes where it stopped.  State that must outlive a batch (URLs already emitted, the
-current history, open sessions, per-day URL sets) is itself a tagged snapshot.
+Every job reads ``listing_sightings`` as a file stream; progress lives in a checkpoint,
+so a restart resumes where it stopped.  Which URLs were already emitted as new is keyed
+streaming state (``applyInPandasWithState`` on the URL), so each micro-batch costs its
+own size.  Jobs whose per-batch result is a table merge (history, sessions, per-day URL
+sets, the alert outbox) run in ``foreachBatch`` and write snapshots tagged with the batch
+id; a tag that is already complete is never written again, so a batch replayed after a
+failure changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from jobtrail import DEFAULT_ORIGIN
 from jobtrail.operators import alerts as A
 from jobtrail.operators import history as H
-from jobtrail.operators.sightings import clean_sightings, first_sighting
+from jobtrail.operators.sightings import clean_sightings
 from jobtrail.sources import snapshots
 from jobtrail.sources.history import load_posting_history
 from jobtrail.sources.tables import read_table, table_path
@@ -91,28 +92,63 @@ NEW_SCHEMA = T.StructType(
 )
 
 
-def _emit_new(spark: SparkSession, tables: str, root: str, origin: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """URLs of a batch first sighted now: not stored and not emitted by an earlier batch."""
-    stored = load_posting_history(read_table(spark, tables, "posting_history")).select("url")
-    emitted = _union_tagged(spark, root, "emitted", NEW_SCHEMA).select("url")
-    clean = clean_sightings(batch, origin)
-    fresh = clean.join(stored, "url", "left_anti").join(emitted, "url", "left_anti")
-    firsts = first_sighting(fresh.select(*NEW_POSTING_COLUMNS)).select(*NEW_POSTING_COLUMNS)
-    path = snapshots.write_snapshot(firsts, root, "emitted", "batch", tag=_tag(batch_id))
-    return spark.read.schema(NEW_SCHEMA).parquet(path)
+EMITTED_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
+
+
+def _earliest_once(key, chunks, state):
+    """Per URL: its earliest sighting in this batch, unless an earlier batch emitted it.
+
+    The group's rows arrive in Arrow-sized chunks and only the running minimum is kept,
+    so a URL sighted many times in one batch is never held whole.
+    """
+    best = None
+    for chunk in chunks:
+        if state.exists or chunk.empty:
+            continue
+        top = chunk.sort_values(["seen_at", "sighting_id"], kind="stable").head(1)
+        if best is None or (top["seen_at"].iloc[0], top["sighting_id"].iloc[0]) < (
+                best["seen_at"].iloc[0], best["sighting_id"].iloc[0]):
+            best = top
+    if best is not None and not state.exists:
+        state.update((True,))
+        yield best[[f.name for f in NEW_SCHEMA.fields]]
+
+
+def new_posting_stream(spark: SparkSession, tables: str, origin: str = DEFAULT_ORIGIN,
+                       max_files: int | None = None) -> DataFrame:
+    """Streaming rows of posting URLs first sighted now and not stored, each URL once.
+
+    Stored URLs are removed by a stream-static anti join before any shuffle, so the
+    pinned posting never reaches the keyed state.  Which URLs were already emitted is
+    keyed streaming state (one boolean per URL, partitioned by URL and kept in the
+    checkpoint), so a micro-batch costs its own size, not the size of all earlier output.
+    Exact copies need no removal: the earliest sighting is the same with or without them.
+    """
+    stored = load_posting_history(read_table(spark, tables, "posting_history")).select("url") \
+        .where(F.col("url").isNotNull())
+    clean = clean_sightings(sighting_stream(spark, tables, max_files), origin, dedup=False)
+    fresh = clean.select(*NEW_POSTING_COLUMNS).join(stored, "url", "left_anti")
+    return fresh.groupBy("url").applyInPandasWithState(
+        _earliest_once, NEW_SCHEMA, EMITTED_STATE, "append", "NoTimeout"
+    )
 
 
 def stream_new_postings(spark: SparkSession, tables: str, state: str | None = None,
                         origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Each posting URL once, at its earliest sighting, when it is not already stored.
 
-    Emitted rows form an append-only table (one tagged folder per batch).  A URL emitted
-    by one batch is excluded from all later ones, also after a restart.
+    Emitted rows go to an append-only Parquet table whose commit log and the query's
+    checkpoint advance together, so a restart resumes without emitting a URL again.
     """
     root = stream_root(spark, state, "new_postings", tables)
-    run_batches(sighting_stream(spark, tables), root,
-                lambda b, i: _emit_new(spark, tables, root, origin, b, i))
-    return _union_tagged(spark, root, "emitted", NEW_SCHEMA)
+    out = f"{root}/emitted"
+    q = (
+        new_posting_stream(spark, tables, origin).writeStream.format("parquet")
+        .option("path", out).option("checkpointLocation", f"{root}/checkpoint")
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return spark.read.schema(NEW_SCHEMA).parquet(out)
 
 
 # ---------------------------------------------------------------------------------------
@@ -144,8 +180,7 @@ def stream_alerts(spark: SparkSession, tables: str, state: str | None = None,
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if snapshots.is_complete(spark, f"{root}/outbox/tag={_tag(batch_id)}"):
             return
-        new = _emit_new(spark, tables, root, origin, batch, batch_id)
-        posts = new.select("url", F.lit(None).cast("bigint").alias("seq"), "title", "location",
+        posts = batch.select("url", F.lit(None).cast("bigint").alias("seq"), "title", "location",
                            F.lit(None).cast("string").alias("incentives"))
         matches = A.match_subscriptions(posts, subs)
         digests = matches.groupBy("subscriber_id").agg(
@@ -153,7 +188,7 @@ def stream_alerts(spark: SparkSession, tables: str, state: str | None = None,
         ).select("subscriber_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "n_items", "urls")
         snapshots.write_snapshot(digests, root, "outbox", "batch", tag=_tag(batch_id))
 
-    run_batches(sighting_stream(spark, tables), root, deliver)
+    run_batches(new_posting_stream(spark, tables, origin), root, deliver)
     out = _union_tagged(spark, root, "outbox", OUTBOX_SCHEMA)
     return out.select("subscriber_id", F.explode("urls").alias("url"), "batch_id")
 

@@ -93,3 +93,34 @@ def test_clean_sightings_rules(spark):
     assert (life.n_runs, life.n_sightings, life.state) == (2, 2, "quiet")
     none = df.select("url").limit(0)
     assert H.known_urls(none, S.clean_sightings(df).select("url"), none).count() == 1
+
+
+def test_new_postings_state_survives_restart_and_late_rows(spark, tiny, scratch):
+    # sightings made up for the test, delivered as two files with a restart in between
+    schema = ("sighting_id long, run_id long, seen_at string, page_no int, pos int, "
+              "listing_id string, url string, title string, location string")
+    tables = f"{scratch}/tables"
+    spark.read.parquet(f"{tiny}/posting_history.parquet").write.parquet(f"{tables}/posting_history.parquet")
+    stored = spark.read.parquet(f"{tiny}/posting_history.parquet").where(F.col("url").isNotNull()).first().url
+    first = [
+        (1, 1, "2025-06-02 07:00:00", 1, 1, "a", "/new/a", "Nurse", "Dubbo"),
+        (2, 1, "2025-06-01 07:00:00", 1, 2, "a", "/new/a", "Nurse", "Orange"),
+        (3, 1, "2025-06-01 07:00:00", 1, 3, "s", stored, "Nurse", "Parkes"),
+    ]
+    second = [
+        (4, 2, "2025-05-20 07:00:00", 1, 1, "a", "/new/a", "Nurse", "Bourke"),
+        (2, 1, "2025-06-01 07:00:00", 1, 2, "a", "/new/a", "Nurse", "Orange"),
+        (5, 2, "2025-06-03 07:00:00", 1, 2, "b", "/new/b", "Midwife", "Moree"),
+    ]
+
+    def deliver(rows, part):
+        spark.createDataFrame(rows, schema).withColumn("seen_at", F.to_timestamp("seen_at")) \
+            .coalesce(1).write.parquet(f"{tables}/listing_sightings.parquet/part={part}")
+
+    deliver(first, 1)
+    got = streams.stream_new_postings(spark, tables, state=scratch).select("url", "sighting_id", "location")
+    assert sorted_rows(got) == [("https://jobs.board.example/new/a", 2, "Orange")]
+    deliver(second, 2)
+    got = streams.stream_new_postings(spark, tables, state=scratch).select("url", "sighting_id", "location")
+    assert sorted_rows(got) == [("https://jobs.board.example/new/a", 2, "Orange"),
+                                ("https://jobs.board.example/new/b", 5, "Moree")]
