@@ -85,3 +85,27 @@ def read_locality_prices(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".json"):
         return spark.read.schema(LOCALITY_PRICES_SCHEMA).option("multiLine", True).json(path)
     return spark.read.parquet(path)
+
+
+def write_postings_csv(df: DataFrame, path: str) -> str:
+    """Write postings as the board's CSV store: its seven headed columns in fixed order.
+
+    Missing columns are written empty and extra ones dropped.  Fields are quoted where
+    needed and written untrimmed, so commas, quotes, line breaks and edge spaces survive a
+    round trip with
+    :func:`read_postings_csv`; empty text reads back as NULL, which the posting loader
+    treats alike.  The target must not exist yet; nothing is overwritten.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [
+        (F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(h)
+        for c, h in zip(POSTING_TEXT_COLUMNS, CSV_HEADER)
+    ]
+    (
+        df.select(*cols).write.mode("errorifexists")
+        .option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return path
