@@ -38,12 +38,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
     """The board's CSV store as text columns renamed to ours, plus ``seq`` in file order.
 
-    Quoted fields may span lines, so each file is read whole; ``seq`` orders by file
-    name, then by position, and must be stored at once (a re-read may order differently
-    only if the files change).
+    Quoted fields may span lines, so each file is read whole.  ``seq`` is 1, 2, ... by
+    file name, then by position within the file; each file is numbered in its own task
+    and shifted by the row counts of the files before it.
     """
     from pyspark.sql import functions as F
 
+    from jobtrail.operators.ranking import number_in_order
+
     raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
@@ -55,7 +57,9 @@ def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
     for src, dst in zip(CSV_HEADER, POSTING_TEXT_COLUMNS):
         if src in raw.columns:
             renamed = renamed.withColumnRenamed(src, dst)
-    return renamed.withColumn("seq", F.monotonically_increasing_id())
+    located = renamed.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
+    numbered = number_in_order(located, ["_file", "_pos"], F.col("_file"), name="_seq")
+    return numbered.withColumn("seq", F.col("_seq").cast("bigint")).drop("_file", "_pos", "_seq")
 
 
 def read_postings_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

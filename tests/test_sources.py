@@ -76,3 +76,16 @@ def test_locality_prices_from_json_array(spark, scratch):
         json.dump(rows, fh)
     got = {r.suburb: r.median_price for r in read_locality_prices(spark, path).collect()}
     assert got == {"Dubbo": 420000, "Orange": None}
+
+
+def test_csv_seq_follows_file_name_then_position(spark, scratch):
+    rows = [(f"title {i}", "Dubbo", None, None, f"https://x.example/{i}", None, None) for i in range(7)]
+    out = write_postings_csv(_frame(spark, rows).repartition(3), f"{scratch}/parts")
+    files = sorted(f for f in os.listdir(out) if f.endswith(".csv"))
+    in_order = []
+    for f in files:
+        with open(os.path.join(out, f)) as fh:
+            in_order += [line.split(",")[4] for line in fh.read().splitlines()[1:]]
+    got = [r.url for r in read_postings_csv(spark, out).orderBy("seq").collect()]
+    assert got == in_order
+    assert [r.seq for r in read_postings_csv(spark, out).orderBy("seq").collect()] == list(range(1, 8))
