@@ -117,12 +117,24 @@ def flag_alerts(first: DataFrame, previous_urls: DataFrame) -> DataFrame:
 
 def route_postings(first: DataFrame, resolved: DataFrame, previous_urls: DataFrame, as_of: str,
                    stale_days: int = 60) -> DataFrame:
-    """One map outcome per posting: invalid place, no coordinates, stale, expired or mapped."""
-    flags = flag_alerts(first, previous_urls).select("url", "is_new", "has_incentives", "is_alert")
+    """One map outcome per posting: invalid place, no coordinates, stale, expired or mapped.
+
+    The alert flags of :func:`flag_alerts` are computed on the same rows, so the postings
+    are not read twice and joined back to themselves by URL.  A row without a URL gets
+    no flags.
+    """
+    prev = previous_urls.select("url").distinct().withColumn("_known", F.lit(True))
     coords = resolved.select("place", "lat", "lon")
-    rows = add_due_date(with_place(first).select("url", "seq", "place", "last_seen", "due_text"))
+    rows = add_due_date(
+        with_place(first).select("url", "seq", "place", "last_seen", "due_text", "title", "incentives")
+    )
     day = F.lit(as_of).cast("date")
-    j = rows.join(coords, "place", "left").join(flags, "url", "left")
+    has_url = F.col("url").isNotNull()
+    is_new = F.when(has_url, F.col("_known").isNull())
+    inc = F.when(has_url, has_incentives(F.col("title"), F.col("incentives"), "map"))
+    j = rows.join(prev, "url", "left").join(coords, "place", "left").select(
+        "*", is_new.alias("is_new"), inc.alias("has_incentives"), (is_new | inc).alias("is_alert")
+    )
     outcome = (
         F.when(F.col("place").isNull(), "invalid_place")
         .when(F.col("lat").isNull(), "no_coordinates")
