@@ -115,18 +115,25 @@ def flag_alerts(first: DataFrame, previous_urls: DataFrame) -> DataFrame:
     )
 
 
+#: Columns of the first rows that popup cards show.
+CARD_FIELDS = ("title", "location", "due_text")
+
+
 def route_postings(first: DataFrame, resolved: DataFrame, previous_urls: DataFrame, as_of: str,
-                   stale_days: int = 60) -> DataFrame:
+                   stale_days: int = 60, carry: Sequence[str] = ()) -> DataFrame:
     """One map outcome per posting: invalid place, no coordinates, stale, expired or mapped.
 
     The alert flags of :func:`flag_alerts` are computed on the same rows, so the postings
     are not read twice and joined back to themselves by URL.  A row without a URL gets
-    no flags.
+    no flags.  ``carry`` names further columns of ``first`` to keep on each row.
     """
     prev = previous_urls.select("url").distinct().withColumn("_known", F.lit(True))
     coords = resolved.select("place", "lat", "lon")
     rows = add_due_date(
-        with_place(first).select("url", "seq", "place", "last_seen", "due_text", "title", "incentives")
+        with_place(first).select(
+            "url", "seq", "place", "last_seen", "due_text", "title", "incentives",
+            *[F.col(c).alias(f"_carry_{c}") for c in carry],
+        )
     )
     day = F.lit(as_of).cast("date")
     has_url = F.col("url").isNotNull()
@@ -143,7 +150,7 @@ def route_postings(first: DataFrame, resolved: DataFrame, previous_urls: DataFra
         .otherwise("mapped")
     )
     return j.select("url", "seq", "place", "lat", "lon", "is_new", "has_incentives", "is_alert",
-                    outcome.alias("outcome"))
+                    outcome.alias("outcome"), *[F.col(f"_carry_{c}").alias(c) for c in carry])
 
 
 def site_colour(any_new, any_inc) -> F.Column:
@@ -182,14 +189,20 @@ def marker_layers(routed: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def site_cards(routed: DataFrame, first: DataFrame, width: int = 1_000_000) -> DataFrame:
+def site_cards(routed: DataFrame, first: DataFrame | None = None, width: int = 1_000_000) -> DataFrame:
     """Numbered popup cards per site, display fields HTML-escaped, NULL shown as Unknown.
 
-    Cards are numbered with bucketed offsets, so a site holding a large share of all
-    postings is still numbered across many tasks.
+    The display fields come from ``routed`` when it carries :data:`CARD_FIELDS` (see
+    ``carry`` of :func:`route_postings`), else from ``first`` by URL.  Cards are numbered
+    with bucketed offsets, so a site holding a large share of all postings is still
+    numbered across many tasks.
     """
-    mapped = routed.where(F.col("outcome") == "mapped").select("url", "lat", "lon", "is_new", "has_incentives")
-    j = mapped.join(first.select("url", "seq", "title", "location", "due_text"), "url")
+    mapped = routed.where(F.col("outcome") == "mapped")
+    if first is None:
+        j = mapped.select("url", "lat", "lon", "is_new", "has_incentives", "seq", *CARD_FIELDS)
+    else:
+        j = mapped.select("url", "lat", "lon", "is_new", "has_incentives").join(
+            first.select("url", "seq", *CARD_FIELDS), "url")
     numbered = number_in_order(j, ["seq"], seq_bucket("seq", width), partition=["lat", "lon"], name="card_no")
 
     def shown(c: str) -> F.Column:

@@ -74,7 +74,10 @@ def marker_layers_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_
 
 
 def site_cards_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return G.site_cards(routed(spark, tables, as_of), first(spark, tables))
+    f = first(spark, tables)
+    r = G.route_postings(f, resolved_places(spark, tables, f), table(spark, tables, "notified_urls"), as_of,
+                         carry=G.CARD_FIELDS)
+    return G.site_cards(r)
 
 
 def cluster_markers_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
