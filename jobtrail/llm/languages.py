@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm.common import arrow_pass, documents, steps
+from jobtrail.llm.common import arrow_pass, arrow_schema, documents, steps
 from jobtrail.llm.sampling import held_out, labelled_sample
 
 #: Hashed features; index 0 has no weight and stands for "no feature here".
@@ -248,6 +248,22 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     return arrow_pass(documents(docs), lambda batches, schema: _label(batches, schema, model), LANGUAGES)
 
 
+def in_known_language(docs: DataFrame, model: Model, least: float = 0.4) -> DataFrame:
+    """The rows, with all their columns, whose text is in one of the model's languages with that score or more."""
+    place = [docs.columns.index(c) for c in ("doc_id", "text")]
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([batch.column(place[0]).cast(pa.int64()), batch.column(place[1])],
+                                               ["doc_id", "text"])
+            found = pa.Table.from_batches(_label(iter([texts]), arrow_schema(LANGUAGES), model),
+                                          arrow_schema(LANGUAGES)).to_pydict()
+            known = [lang != UNKNOWN and score >= least for lang, score in zip(found["lang_pred"], found["score"])]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -186,7 +186,11 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end
                       PIECES)
 
 
-def packed_sequences(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of at most 2048 tokens."""
-    vocabulary = vocabulary_bytes("word_bpe_49k.json", tokenizer_dir)
-    return pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary)
+def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` in sequences of at most 2048 tokens of the lower-case word vocabulary."""
+    return pack_documents(docs, vocabulary_bytes("word_bpe_49k.json", tokenizer_dir))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in sequences."""
+    return packed_documents(spark.read.parquet(f"{tables}/documents.parquet"))
