@@ -56,7 +56,7 @@ def marks(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _marks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Each text's marks, once for every place that sets one."""
+    """Each text's marks, twice those that several of its places set."""
     for batch in steps(batches, most=BLOCK_BYTES):
         found = []
         for text in batch.column(1).to_pylist():
@@ -65,7 +65,8 @@ def _marks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
                 # a place sets a mark if no string around it has a smaller one: the largest mark of them equals its hash
                 edge = np.zeros(WINDOWS - 1, np.uint64)
                 around = ~_smallest(~np.concatenate([edge, least, edge]), WINDOWS)
-                found.append(hashes[around == hashes].view(np.int64))
+                values, counts = np.unique(hashes[around == hashes].view(np.int64), return_counts=True)
+                found.append(np.concatenate([values, values[counts > 1]]))
             else:
                 found.append(np.zeros(0, np.int64))
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
@@ -122,7 +123,7 @@ def _first_stay(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
     place of a string, which is all that later ones are compared with.
     """
     held: list[tuple[int, int, int, bytes]] = []  # mark, row, start, body
-    size, spans = 0, []
+    size, spans, current, known = 0, [], None, set()
 
     def close(open_mark: int | None) -> None:
         nonlocal held, size
@@ -137,9 +138,12 @@ def _first_stay(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
 
     for batch in batches:
         for mark, _, row, start, stop, body in zip(*(c.to_pylist() for c in batch.columns)):
-            if body is None:
+            if mark != current:
+                current, known = mark, set()
+            if body is None or body in known:
                 spans.append((row, start, stop + LENGTH - 1))
                 continue
+            known.add(body)
             if size > SHARD_BYTES:
                 close(mark)
             held.append((mark, row, start, body))

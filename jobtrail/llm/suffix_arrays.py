@@ -51,21 +51,28 @@ def _induce(letters: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.n
     return array
 
 
-def _ranks(names: np.ndarray) -> np.ndarray:
-    """The order of the suffixes of a text of names: pairs of neighbours are named anew until all differ."""
-    rank, reach = names, 1
-    while rank.max(initial=0) + 1 < len(rank):
-        second = np.zeros(len(rank), np.int64)
-        second[:-reach] = rank[reach:] + 1
-        pair = rank * (len(rank) + 2) + second
-        rank = np.unique(pair, return_inverse=True)[1]
+def _sorted_names(names: np.ndarray) -> np.ndarray:
+    """The suffixes of a text of names in order; ties are broken by the names one, two, four ... further on."""
+    n = len(names)
+    order = np.argsort(names, kind="stable")
+    new = np.append(True, names[order][1:] != names[order][:-1])
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    reach = 1
+    while len(tied := np.flatnonzero(~(new & np.append(new[1:], True)))):
+        who = order[tied]
+        behind = np.where(who + reach < n, rank[np.minimum(who + reach, n - 1)] + 1, 0)
+        pair = rank[who] * (n + 1) + behind
+        again = np.argsort(pair)
+        order[tied], pair = who[again], pair[again]
+        new[tied] = np.append(True, pair[1:] != pair[:-1])
+        rank[order[tied]] = np.maximum.accumulate(np.where(new[tied], tied, 0))
         reach *= 2
-    return np.argsort(rank)
+    return order
 
 
 def suffix_array(letters: np.ndarray) -> np.ndarray:
     """Where the suffixes of a text of bytes begin, in order; a suffix comes before its continuations."""
-    letters = letters.astype(np.int64)
     n = len(letters)
     if n < 2:
         return np.arange(n)
@@ -97,7 +104,7 @@ def suffix_array(letters: np.ndarray) -> np.ndarray:
             open_ = open_[~unequal & (lengths[open_] > depth)]
         names = np.zeros(n, np.int64)
         names[ordered] = np.cumsum(differs) - 1
-        seeds = seeds[_ranks(names[seeds])]
+        seeds = seeds[_sorted_names(names[seeds])]
     return _induce(letters, smaller, seeds)
 
 
