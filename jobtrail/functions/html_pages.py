@@ -23,6 +23,8 @@ RAW_TEXT_TAGS = {"script", "style"}
 NORMALIZE_DROP = re.compile(r"[^\w\s/,-of,'’()]")
 _SPACES = re.compile(r"\s+")
 _DECIMAL = re.compile(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$")
+#: No board has so many result pages; larger numbers in a pager are mistakes.
+MOST_PAGES = 1_000_000
 _INTEGER = re.compile(r"^\d+$")
 
 
@@ -146,19 +148,11 @@ def result_page_fields(html: str, container_class: str = "job_list_row") -> dict
     if pagination is not None:
         for el, _ in walk(pagination):
             v = el.attrs.get("data-page")
-            if v is not None and _INTEGER.match(v.strip()):
-                data_pages.append(int(v.strip()))
+            if v is not None and _INTEGER.match(v.strip()) and len(v.strip()) < 20 and int(v) < MOST_PAGES:
+                data_pages.append(int(v))
     return {"listings": listings, "pager_text": pager_text, "data_pages": data_pages}
 
 
-def declared_total(pager_text: str | None, data_pages: list[int]) -> int:
-    """The page total a result page declares: pager number, else largest page link, else 1."""
-    if pager_text is not None:
-        t = pager_text.strip()
-        return int(float(t)) if _DECIMAL.match(t) else 1
-    return max(data_pages) if data_pages else 1
-
-
 def detail_page_fields(html: str, description_class: str = "job_description") -> dict:
     """Whole-page text, description text and italic text of a detail page."""
     root = parse(html)

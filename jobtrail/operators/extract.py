@@ -195,10 +195,14 @@ def extract_listings(result: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFra
 
 
 def declared_total(pager_text: Column, data_pages: Column) -> Column:
-    """Pager number truncated toward zero (1 when not a number), else the largest page link, else 1."""
+    """Pager number truncated toward zero (1 when not a number), else the largest page link, else 1.
+
+    Text that names more pages than a board can have is no page number.
+    """
     t = strip(pager_text)
     number = t.rlike(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$")
-    from_pager = F.when(number, t.try_cast("decimal(38,10)").cast("int")).otherwise(F.lit(1))
+    pages = F.when(number, t.try_cast("decimal(38,10)"))
+    from_pager = F.when(pages < H.MOST_PAGES, pages.cast("int")).otherwise(F.lit(1))
     from_links = F.coalesce(F.array_max(data_pages), F.lit(1))
     return F.when(pager_text.isNotNull(), from_pager).otherwise(from_links)
 
@@ -362,7 +366,7 @@ def _scheme_pattern(scheme: str, compat: bool) -> str:
 
 def _benefit_pattern(compat: bool) -> str:
     amount = r"\$[\d,]+(?:\.\d+)?|\d+%"
-    up_to = r"up to\s*(?:the value of\s*)?[^.]*?" if compat else r"up to\s*(?:the value of\s*)?(?:" + amount + ")"
+    up_to = r"up to\s*(?:the value of\s*)?[^.]*?" if compat else r"up to(?:\s*(?:the value of\s*)?(?:" + amount + "))?"
     return "(?is)(?:" + "|".join(BENEFIT_KEYWORDS) + r")\s*.*?(?:" + amount + "|" + up_to + ")"
 
 

@@ -209,7 +209,7 @@ def site_cards(routed: DataFrame, first: DataFrame | None = None, width: int = 1
         return F.coalesce(html_escape(F.col(c)), F.lit("Unknown"))
 
     return numbered.select(
-        "url", "lat", "lon", "card_no", shown("title").alias("title_html"), shown("location").alias("location_html"),
+        "url", "lat", "lon", F.col("card_no").cast("int").alias("card_no"), shown("title").alias("title_html"), shown("location").alias("location_html"),
         shown("due_text").alias("due_html"), alert_reasons(F.col("is_new"), F.col("has_incentives")).alias("reasons"),
     )
 

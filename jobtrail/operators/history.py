@@ -39,6 +39,17 @@ def touch_last_seen(typed: DataFrame, listed_urls: DataFrame, as_of: str) -> Dat
     )
 
 
+def all_pages_stored(coverage: DataFrame, runs: DataFrame) -> bool:
+    """Whether there are ``runs`` and every expected result page of each of them is stored.
+
+    ``coverage`` comes from the crawl coverage job.  Runs that it lacks have no stored page.
+    """
+    stored = coverage.groupBy("run_id").agg(F.bool_and("run_complete").alias("_stored"))
+    judged = runs.select("run_id").distinct().join(stored, "run_id", "left").agg(
+        F.bool_and(F.coalesce("_stored", F.lit(False))).alias("all"))
+    return bool(judged.first()["all"])
+
+
 def prune_unlisted(latest: DataFrame, listed_urls: DataFrame) -> DataFrame:
     """Stored postings whose URL was listed (a semi join: no columns change)."""
     return latest.join(listed_urls.select("url"), "url", "left_semi").select(*POSTING_COLUMNS)

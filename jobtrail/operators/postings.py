@@ -55,7 +55,7 @@ def duplicate_report(typed: DataFrame, width: int = 1_000_000) -> DataFrame:
     counts = rows.groupBy("url").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
     repeated = rows.join(counts, "url", "inner")
     ranked = number_in_order(repeated, ["seq"], seq_bucket("seq", width), partition=["url"], name="rank")
-    return ranked.select("seq", "url", "n_rows", "rank", "title", "due_text", "last_seen")
+    return ranked.select("seq", "url", "n_rows", F.col("rank").cast("int").alias("rank"), "title", "due_text", "last_seen")
 
 
 def repeated_rows(typed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.operators.postings import first_postings, latest_postings
 from jobtrail.sources.history import load_posting_history
+from jobtrail.sources.snapshots import latest_snapshot
 from jobtrail.sources.tables import read_table
 
 
@@ -19,6 +20,12 @@ def history(spark: SparkSession, tables: str) -> DataFrame:
     return load_posting_history(stored_postings(spark, tables))
 
 
+def current_history(spark: SparkSession, tables: str, state: str) -> DataFrame:
+    """What the last complete merge left under ``state``; the stored table before the first one."""
+    written = latest_snapshot(spark, state, "posting_history")
+    return history(spark, tables) if written is None else spark.read.parquet(written)
+
+
 def latest(spark: SparkSession, tables: str) -> DataFrame:
     return latest_postings(history(spark, tables))
 

@@ -12,7 +12,7 @@ from jobtrail.operators import history as Hy
 from jobtrail.operators.postings import keep_last
 from jobtrail.operators.ranking import number_in_order
 from jobtrail.operators.sightings import first_sighting
-from jobtrail.plans.common import history, latest, table
+from jobtrail.plans.common import current_history, history, latest, table
 from jobtrail.session import state_dir
 from jobtrail.sources import snapshots
 from jobtrail.sources.history import POSTING_COLUMNS
@@ -94,26 +94,28 @@ def extraction_audit_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def page_details(spark: SparkSession, tables: str, run_id: int | None = None) -> DataFrame:
-    """Per detail-page URL: the latest fetch's extracted closing text and incentives."""
-    ext = X.page_extraction(X.detail_pages(pages(spark, tables, run_id)))
+    """Per detail-page URL: closing text and incentives of the latest fetch that succeeded."""
+    fetched = X.detail_pages(pages(spark, tables, run_id).where("html is not null"))
+    ext = X.page_extraction(fetched.where(~F.col("parse_failed")))
     return keep_last(ext.select("url", "fetched_at", "page_id", "due_text", "incentives"), "url", "fetched_at")
 
 
-def new_listings(spark: SparkSession, tables: str, run_id: int | None = None) -> DataFrame:
+def new_listings(spark: SparkSession, tables: str, run_id: int | None = None,
+                 stored: DataFrame | None = None) -> DataFrame:
     """First listing of each URL on the stored result pages that the history lacks."""
     lst = X.extract_listings(X.result_pages(pages(spark, tables, run_id))).where(F.col("url").isNotNull())
     order = lst.select(
         "url", F.struct("run_id", "page_no", "pos", "page_id").alias("seen_at"),
         F.col("page_id").alias("sighting_id"), "title", "location", "run_id",
     )
-    fresh = order.join(history(spark, tables).select("url").where(F.col("url").isNotNull()), "url", "left_anti")
+    fresh = order.join((history(spark, tables) if stored is None else stored).select("url").where(F.col("url").isNotNull()), "url", "left_anti")
     return first_sighting(fresh)
 
 
 def build_postings_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF,
-                       run_id: int | None = None) -> DataFrame:
+                       run_id: int | None = None, stored: DataFrame | None = None) -> DataFrame:
     """New listings with their extracted details, stamped with ``as_of``; details may be NULL."""
-    lst = new_listings(spark, tables, run_id)
+    lst = new_listings(spark, tables, run_id, stored)
     det = page_details(spark, tables, run_id).select("url", "due_text", "incentives")
     day = F.lit(as_of).cast("date")
     return lst.join(det, "url", "left").select(
@@ -129,21 +131,22 @@ def _latest_run(spark: SparkSession, tables: str) -> int | None:
 
 
 def ingest_run_job(spark: SparkSession, tables: str, run_id: int | None = None, as_of: str = DEFAULT_AS_OF,
-                   prune: bool = False) -> DataFrame:
+                   prune: bool = False, stored: DataFrame | None = None) -> DataFrame:
     """The history after ingesting one run's stored pages (default: the latest stored run).
 
     New postings get their extracted closing text and incentives and ``seq`` numbers
     after the history's, in page order; postings listed on the run's pages are refreshed.
-    Pruning applies only when the run's coverage shows every expected page stored.
+    ``stored`` is the history to merge into, by default the stored table.  Pruning applies
+    only when the run has stored pages and none of its expected pages is missing.
     """
     rid = _latest_run(spark, tables) if run_id is None else run_id
-    typed = history(spark, tables)
-    batch = build_postings_job(spark, tables, as_of, rid)
+    typed = history(spark, tables) if stored is None else stored
+    batch = build_postings_job(spark, tables, as_of, rid, typed)
     listed = X.extract_listings(X.result_pages(pages(spark, tables, rid))).where(F.col("url").isNotNull())
     latest_rows = keep_last(typed, "url", "seq")
     if prune:
         cov = X.crawl_coverage(X.result_pages(pages(spark, tables, rid)), table(spark, tables, "crawl_runs"))
-        prune = cov.where(~F.col("run_complete")).limit(1).count() == 0
+        prune = Hy.all_pages_stored(cov, spark.createDataFrame([(rid,)], "run_id bigint"))
     flagged = latest_rows.join(listed.select("url").distinct().withColumn("_l", F.lit(True)), "url", "left")
     is_listed = F.coalesce(F.col("_l"), F.lit(False))
     kept = flagged.where(is_listed) if prune else flagged
@@ -155,9 +158,10 @@ def ingest_run_job(spark: SparkSession, tables: str, run_id: int | None = None,
 
 def ingest_run(spark: SparkSession, tables: str, run_id: int | None = None, as_of: str = DEFAULT_AS_OF,
                prune: bool = False, state: str | None = None) -> DataFrame:
-    """Ingest one run and write the merged history as a new snapshot."""
-    path = snapshots.write_snapshot(ingest_run_job(spark, tables, run_id, as_of, prune), state_dir(spark, state),
-                                    "posting_history", as_of)
+    """Ingest one run into the history that the last run left, and write it as a new snapshot."""
+    root = state_dir(spark, state)
+    merged = ingest_run_job(spark, tables, run_id, as_of, prune, current_history(spark, tables, root))
+    path = snapshots.write_snapshot(merged, root, "posting_history", as_of)
     return spark.read.parquet(path)
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from jobtrail import DEFAULT_AS_OF
 from jobtrail.operators import history as H
 from jobtrail.operators import sightings as S
-from jobtrail.plans.common import history, latest, stored_postings, table
+from jobtrail.operators.extract import crawl_coverage, result_pages
+from jobtrail.operators.postings import latest_postings
+from jobtrail.plans.common import current_history, history, latest, stored_postings, table
 from jobtrail.session import state_dir
 from jobtrail.sources import snapshots
 
@@ -61,29 +63,34 @@ def prune_unlisted_job(spark: SparkSession, tables: str, run_id: int | None = No
     return H.prune_unlisted(latest(spark, tables), listed)
 
 
-def upsert_postings_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF, prune: bool = False) -> DataFrame:
-    """The merged history (one row per URL) from completed runs' sightings."""
-    return H.upsert_postings(history(spark, tables), completed_sightings(spark, tables), as_of, prune)
+def upsert_postings_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF, prune: bool = False,
+                        stored: DataFrame | None = None) -> DataFrame:
+    """The merged history (one row per URL) from completed runs' sightings.
+
+    ``stored`` is the history to merge into, by default the stored table.  Unlisted postings
+    are pruned only if every expected result page of every merged run is stored; a merge
+    without runs or with missing pages keeps them all.
+    """
+    seen = completed_sightings(spark, tables)
+    if prune:
+        coverage = crawl_coverage(result_pages(table(spark, tables, "crawl_pages")), table(spark, tables, "crawl_runs"))
+        prune = H.all_pages_stored(coverage, seen)
+    return H.upsert_postings(history(spark, tables) if stored is None else stored, seen, as_of, prune)
 
 
 def upsert_postings_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF, prune: bool = False,
-                        state: str | None = None, coverage: DataFrame | None = None) -> DataFrame:
-    """Merge and write the history as a new snapshot; the previous snapshot stays intact.
+                        state: str | None = None) -> DataFrame:
+    """Merge into the history that the last run left, and write the result as a new snapshot.
 
-    Pruning is applied only when ``coverage`` (from the crawl coverage job) shows every
-    expected result page of every run stored; otherwise the merge runs without it.
     The snapshot is written under a fresh name and marked complete only after the write
-    succeeds, so a failed merge leaves the last complete snapshot as the current one.
+    succeeds, so a failed merge leaves the last complete snapshot as the current one.  Rows
+    added, removed and in total are written beside it.
     """
-    if prune and coverage is not None:
-        incomplete = coverage.where(~F.col("run_complete")).limit(1).count()
-        prune = incomplete == 0
-    merged = upsert_postings_job(spark, tables, as_of, prune)
     root = state_dir(spark, state)
-    path = snapshots.write_snapshot(merged, root, "posting_history", as_of)
-    written = spark.read.parquet(path)
-    metrics = H.merge_metrics(latest(spark, tables), written)
-    snapshots.write_snapshot(metrics, root, "merge_metrics", as_of)
+    before = current_history(spark, tables, root)
+    merged = upsert_postings_job(spark, tables, as_of, prune, before)
+    written = spark.read.parquet(snapshots.write_snapshot(merged, root, "posting_history", as_of))
+    snapshots.write_snapshot(H.merge_metrics(latest_postings(before), written), root, "merge_metrics", as_of)
     return written
 
 
