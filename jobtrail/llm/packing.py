@@ -31,9 +31,9 @@ from jobtrail.llm.vocabularies import vocabulary_bytes
 #: Costs of a cut, in padding tokens.
 SENTENCE_CUT, HARD_CUT = 4, 64
 #: Words whose ids a worker process remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 #: Tokens that are packed at a time.
-RUN_TOKENS = 2_000_000
+RUN_TOKENS = 1_000_000
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")

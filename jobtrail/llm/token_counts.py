@@ -25,7 +25,7 @@ SPACE = "▁"
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a worker process remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 
 COUNTS = "doc_id bigint, n_tokens bigint, n_chars bigint"
 
