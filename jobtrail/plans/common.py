@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.operators.postings import first_postings, latest_postings
 from jobtrail.sources.history import load_posting_history
-from jobtrail.sources.snapshots import latest_snapshot
-from jobtrail.sources.tables import read_table
+from jobtrail.sources.snapshots import exists, latest_snapshot
+from jobtrail.sources.tables import read_table, table_path
 
 
 def stored_postings(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,6 +26,23 @@ def current_history(spark: SparkSession, tables: str, state: str) -> DataFrame:
     return history(spark, tables) if written is None else spark.read.parquet(written)
 
 
+def previous_urls(spark: SparkSession, tables: str, state: str, name: str) -> DataFrame:
+    """URLs that the last run of a job left under ``state``, before its first run the stored
+    ``notified_urls``, and none where that table is missing too."""
+    written = latest_snapshot(spark, state, name)
+    if written is not None:
+        return spark.read.parquet(written).select("url")
+    if not exists(spark, table_path(tables, "notified_urls")):
+        return spark.createDataFrame([], "url string")
+    return read_table(spark, tables, "notified_urls").select("url")
+
+
+def current_geocodes(spark: SparkSession, tables: str, state: str) -> DataFrame:
+    """The geocode cache as the last run under ``state`` extended it; before that the stored one."""
+    written = latest_snapshot(spark, state, "geocode_cache")
+    return read_table(spark, tables, "geocode_cache") if written is None else spark.read.parquet(written)
+
+
 def latest(spark: SparkSession, tables: str) -> DataFrame:
     return latest_postings(history(spark, tables))
 

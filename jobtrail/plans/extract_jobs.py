@@ -13,7 +13,7 @@ from jobtrail.operators.postings import keep_last
 from jobtrail.operators.ranking import number_in_order
 from jobtrail.operators.sightings import first_sighting
 from jobtrail.plans.common import current_history, history, latest, table
-from jobtrail.session import state_dir
+from jobtrail.session import run_dir
 from jobtrail.sources import snapshots
 from jobtrail.sources.history import POSTING_COLUMNS
 
@@ -49,7 +49,7 @@ def extract_page_text_run(spark: SparkSession, tables: str, label: str = DEFAULT
         F.lit("failed_page").alias("reason"), F.col("url").alias("key"), "run_id",
         F.col("page_id").cast("string").alias("detail"),
     )
-    snapshots.write_snapshot(rejects, state_dir(spark, state), "rejects", label, partition_by=["reason"])
+    snapshots.write_snapshot(rejects, run_dir(spark, state), "rejects", label, partition_by=["reason"])
     return d.select("page_id", "url", "raw_text", "description", "italic_text", "parse_failed")
 
 
@@ -159,7 +159,7 @@ def ingest_run_job(spark: SparkSession, tables: str, run_id: int | None = None,
 def ingest_run(spark: SparkSession, tables: str, run_id: int | None = None, as_of: str = DEFAULT_AS_OF,
                prune: bool = False, state: str | None = None) -> DataFrame:
     """Ingest one run into the history that the last run left, and write it as a new snapshot."""
-    root = state_dir(spark, state)
+    root = run_dir(spark, state)
     merged = ingest_run_job(spark, tables, run_id, as_of, prune, current_history(spark, tables, root))
     path = snapshots.write_snapshot(merged, root, "posting_history", as_of)
     return spark.read.parquet(path)

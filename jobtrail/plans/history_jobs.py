@@ -15,7 +15,7 @@ from jobtrail.operators import sightings as S
 from jobtrail.operators.extract import crawl_coverage, result_pages
 from jobtrail.operators.postings import latest_postings
 from jobtrail.plans.common import current_history, history, latest, stored_postings, table
-from jobtrail.session import state_dir
+from jobtrail.session import run_dir
 from jobtrail.sources import snapshots
 
 
@@ -86,7 +86,7 @@ def upsert_postings_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_A
     succeeds, so a failed merge leaves the last complete snapshot as the current one.  Rows
     added, removed and in total are written beside it.
     """
-    root = state_dir(spark, state)
+    root = run_dir(spark, state)
     before = current_history(spark, tables, root)
     merged = upsert_postings_job(spark, tables, as_of, prune, before)
     written = spark.read.parquet(snapshots.write_snapshot(merged, root, "posting_history", as_of))
@@ -105,7 +105,7 @@ def snapshot_urls_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_
 def snapshot_urls_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF,
                       state: str | None = None) -> DataFrame:
     """Write this run's URL set as a new snapshot for the next run's new-posting test."""
-    path = snapshots.write_snapshot(snapshot_urls_job(spark, tables, as_of), state_dir(spark, state), "urls", as_of)
+    path = snapshots.write_snapshot(snapshot_urls_job(spark, tables, as_of), run_dir(spark, state), "urls", as_of)
     return spark.read.parquet(path)
 
 

@@ -14,15 +14,16 @@ from jobtrail import DEFAULT_AS_OF
 from jobtrail.operators import geo as G
 from jobtrail.operators import history as H
 from jobtrail.operators.postings import first_postings, repeated_rows
-from jobtrail.plans.common import first, history, stored_postings, table
-from jobtrail.session import state_dir
+from jobtrail.plans.common import current_geocodes, first, history, previous_urls, stored_postings, table
+from jobtrail.session import run_dir
 from jobtrail.sources import snapshots
 from jobtrail.sources.history import load_posting_history, rows_without_url
 
 
-def resolved_places(spark: SparkSession, tables: str, first_rows: DataFrame | None = None) -> DataFrame:
+def resolved_places(spark: SparkSession, tables: str, first_rows: DataFrame | None = None,
+                    cache: DataFrame | None = None) -> DataFrame:
     f = first(spark, tables) if first_rows is None else first_rows
-    return G.geocode_places(G.distinct_places(f), table(spark, tables, "geocode_cache"),
+    return G.geocode_places(G.distinct_places(f), table(spark, tables, "geocode_cache") if cache is None else cache,
                             table(spark, tables, "gazetteer_places"))
 
 
@@ -39,16 +40,13 @@ def geocode_places_job(spark: SparkSession, tables: str) -> DataFrame:
     return resolved_places(spark, tables)
 
 
-def extend_geocode_cache_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return G.extend_geocode_cache(table(spark, tables, "geocode_cache"), resolved_places(spark, tables), as_of)
-
-
 def extend_geocode_cache_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF,
                              state: str | None = None) -> DataFrame:
-    """Write the extended cache as a new snapshot and return it."""
-    path = snapshots.write_snapshot(extend_geocode_cache_job(spark, tables, as_of), state_dir(spark, state),
-                                    "geocode_cache", as_of)
-    return spark.read.parquet(path)
+    """Extend the cache that the last run left, write it as a new snapshot and return it."""
+    root = run_dir(spark, state)
+    cache = current_geocodes(spark, tables, root)
+    extended = G.extend_geocode_cache(cache, resolved_places(spark, tables, cache=cache), as_of)
+    return spark.read.parquet(snapshots.write_snapshot(extended, root, "geocode_cache", as_of))
 
 
 def attach_prices_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,11 +57,6 @@ def flag_alerts_job(spark: SparkSession, tables: str) -> DataFrame:
     return G.flag_alerts(first(spark, tables), table(spark, tables, "notified_urls"))
 
 
-def publish_map_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One routed row per located URL (first stored row) with its map outcome."""
-    return routed(spark, tables, as_of)
-
-
 def site_summary_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return G.site_summary(routed(spark, tables, as_of))
 
@@ -114,6 +107,22 @@ def write_rejects(rejects: DataFrame, root: str, label: str) -> str:
     return snapshots.write_snapshot(rejects, root, "rejects", label, partition_by=["reason"])
 
 
+def quarantine_rejects_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF,
+                           state: str | None = None) -> DataFrame:
+    """Write the rejects partitioned by reason and return them."""
+    found = quarantine_rejects_job(spark, tables, as_of)
+    path = write_rejects(found, run_dir(spark, state), as_of)
+    return spark.read.schema(found.schema).parquet(path).select(found.columns)
+
+
+def load_postings_run(spark: SparkSession, tables: str, label: str = DEFAULT_AS_OF,
+                      state: str | None = None) -> DataFrame:
+    """The typed postings, with those that have no URL written to the rejects (reason ``no_url``)."""
+    typed = history(spark, tables)
+    write_rejects(rows_without_url(typed), run_dir(spark, state), label)
+    return typed
+
+
 def export_postings_json_job(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned first postings with nullable cache coordinates, in export column order."""
     out = G.attach_coordinates(first(spark, tables), table(spark, tables, "geocode_cache"))
@@ -123,9 +132,9 @@ def export_postings_json_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_postings_json_run(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
     """Write the export as JSON lines with null fields kept, and return it."""
-    path = snapshots.write_snapshot(export_postings_json_job(spark, tables), state_dir(spark, state),
-                                    "postings_json", "export", fmt="json")
-    return spark.read.schema(export_postings_json_job(spark, tables).schema).json(path)
+    out = export_postings_json_job(spark, tables)
+    path = snapshots.write_snapshot(out, run_dir(spark, state), "postings_json", "export", fmt="json")
+    return spark.read.schema(out.schema).json(path)
 
 
 def publish_map_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF,
@@ -134,15 +143,16 @@ def publish_map_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF
 
     Columns are validated before any row is read (a missing column raises).  The routed
     table is written once and every output is derived from that copy, which also cuts
-    the lineage of the later steps.
+    the lineage of the later steps.  New postings are those that the last map run under ``state``
+    did not store; the alert run keeps a URL set of its own, so neither hides postings from the other.
     """
-    root = state_dir(spark, state)
+    root = run_dir(spark, state)
     typed = load_posting_history(stored_postings(spark, tables))
     f = first_postings(typed)
-    cache = table(spark, tables, "geocode_cache")
-    resolved = G.geocode_places(G.distinct_places(f), cache, table(spark, tables, "gazetteer_places"))
+    cache = current_geocodes(spark, tables, root)
+    resolved = resolved_places(spark, tables, f, cache)
     r_path = snapshots.write_snapshot(
-        G.route_postings(f, resolved, table(spark, tables, "notified_urls"), as_of), root, "map/routed", as_of
+        G.route_postings(f, resolved, previous_urls(spark, tables, root, "map_urls"), as_of), root, "map/routed", as_of
     )
     r = spark.read.parquet(r_path)
     sites = G.site_summary(r)
@@ -153,7 +163,8 @@ def publish_map_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF
         F.lit("duplicate").alias("reason"), F.col("url").alias("key"), F.lit(None).cast("bigint").alias("run_id"),
         F.col("seq").cast("string").alias("detail"),
     )
-    write_rejects(G.unplaced_rejects(r, f).unionByName(dups).unionByName(rows_without_url(typed)), root, as_of)
+    rejects = G.unplaced_rejects(r, f).unionByName(dups).unionByName(rows_without_url(typed))
+    write_rejects(rejects.unionByName(failed_pages(table(spark, tables, "crawl_pages"))), root, as_of)
     snapshots.write_snapshot(G.extend_geocode_cache(cache, resolved, as_of), root, "geocode_cache", as_of)
-    snapshots.write_snapshot(H.snapshot_urls(typed, as_of), root, "urls", as_of)
+    snapshots.write_snapshot(H.snapshot_urls(typed, as_of), root, "map_urls", as_of)
     return r

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "jobtr
     )
 
 
+def run_dir(spark: SparkSession, given: str | None = None) -> str:
+    """Folder that one batch run writes to, and whose earlier snapshots it continues.
+
+    Without a given folder the run stands alone: it starts from the stored tables and writes
+    under a new folder of the shared state folder.
+    """
+    return given.rstrip("/") if given else f"{state_dir(spark)}/runs/{uuid.uuid4().hex}"
+
+
 def state_dir(spark: SparkSession, given: str | None = None) -> str:
     """Folder for snapshots, outboxes and stream checkpoints.
 

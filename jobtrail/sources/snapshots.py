@@ -52,9 +52,10 @@ def write_snapshot(df: DataFrame, root: str, name: str, label: str, tag: str | N
     spark = df.sparkSession
     base = f"{root.rstrip('/')}/{name}"
     if tag is not None:
+        done = tagged_snapshots(spark, root, name).get(tag)
+        if done:
+            return done
         path = f"{base}/tag={tag}"
-        if is_complete(spark, path):
-            return path
         if exists(spark, path):
             path = f"{path}-retry-{uuid.uuid4().hex[:8]}"
     else:
@@ -85,7 +86,15 @@ def read_latest(spark: SparkSession, root: str, name: str, empty_schema) -> Data
     return spark.read.parquet(path)
 
 
-def tagged_snapshots(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Complete tagged snapshots of ``name`` in tag order (used by stream sinks)."""
+def tagged_snapshots(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Tag and folder of each complete tagged snapshot of ``name``, one folder per tag.
+
+    An interrupted write leaves an incomplete folder and its retry has a folder of its own, so
+    the tag is looked up in all of them.
+    """
     base = f"{root.rstrip('/')}/{name}"
-    return [f"{base}/{c}" for c in _children(spark, base) if c.startswith("tag=") and is_complete(spark, f"{base}/{c}")]
+    found: dict[str, str] = {}
+    for child in _children(spark, base):
+        if child.startswith("tag=") and is_complete(spark, f"{base}/{child}"):
+            found.setdefault(child.removeprefix("tag=").split("-retry-")[0], f"{base}/{child}")
+    return found

@@ -1,12 +1,12 @@
 """Structured Streaming jobs over crawl sightings.
 
 Every job reads ``listing_sightings`` as a file stream; progress lives in a checkpoint,
-so a restart resumes where it stopped.  Which URLs were already emitted as new is keyed
-streaming state (``applyInPandasWithState`` on the URL), so each micro-batch costs its
-own size.  Jobs whose per-batch result is a table merge (history, sessions, per-day URL
-sets, the alert outbox) run in ``foreachBatch`` and write snapshots tagged with the batch
-id; a tag that is already complete is never written again, so a batch replayed after a
-failure changes nothing.
+so a restart resumes where it stopped.  Everything a stream remembers between batches is
+Spark's own streaming state (URLs already emitted, sighting ids and sessions behind a
+watermark), so each micro-batch costs its own size.  The history merge, the alert outbox and
+the daily counts write one snapshot per batch id in ``foreachBatch``.  A batch reads only what
+earlier batch ids left, and an id that has a complete snapshot is never written again, so a
+batch replayed after a stop at any point gives the same tables.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,31 +51,32 @@ def stream_root(spark: SparkSession, state: str | None, name: str, tables: str)
     return f"{state_dir(spark, state)}/streams/{name}-{key}"
 
 
-def run_batches(stream: DataFrame, root: str, fn: Callable[[DataFrame, int], None], once: bool = True) -> None:
+def run_batches(stream: DataFrame, root: str, fn: Callable[[DataFrame, int], None], once: bool = True,
+                mode: str = "append") -> None:
     """Run ``fn(batch, batch_id)`` over the stream until the available input is consumed."""
-    q = stream.writeStream.foreachBatch(fn).option("checkpointLocation", f"{root}/checkpoint")
+    q = stream.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", f"{root}/checkpoint")
     q = q.trigger(availableNow=True) if once else q.trigger(processingTime="1 minute")
     handle = q.start()
     if once:
         handle.awaitTermination()
 
 
-def _union_tagged(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    paths = snapshots.tagged_snapshots(spark, root, name)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _latest_tagged(spark: SparkSession, root: str, name: str) -> str | None:
-    paths = snapshots.tagged_snapshots(spark, root, name)
-    return max(paths, key=lambda p: int(p.rsplit("tag=", 1)[1].split("-")[0])) if paths else None
+def _latest_tagged(spark: SparkSession, root: str, name: str, before: int | None = None) -> str | None:
+    """Folder of the newest complete snapshot, or of the newest one that a batch id below ``before`` wrote."""
+    found = snapshots.tagged_snapshots(spark, root, name)
+    tags = [t for t in found if before is None or t < _tag(before)]
+    return found[max(tags)] if tags else None
 
 
 def _tag(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An append-only table that a stream writes; empty while no batch has run."""
+    return spark.read.schema(schema).parquet(path) if snapshots.is_dir(spark, path) else spark.createDataFrame([], schema)
+
+
 # ---------------------------------------------------------------------------------------
 # New postings
 
@@ -148,7 +149,7 @@ def stream_new_postings(spark: SparkSession, tables: str, state: str | None = No
         .outputMode("append").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.schema(NEW_SCHEMA).parquet(out)
+    return _read_sink(spark, out, NEW_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------
@@ -178,8 +179,9 @@ def stream_alerts(spark: SparkSession, tables: str, state: str | None = None,
     subs = read_table(spark, tables, "alert_subscriptions")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if snapshots.is_complete(spark, f"{root}/outbox/tag={_tag(batch_id)}"):
+        if _tag(batch_id) in snapshots.tagged_snapshots(spark, root, "outbox"):
             return
+        batch.persist()  # the matching reads it several times
         posts = batch.select("url", F.lit(None).cast("bigint").alias("seq"), "title", "location",
                            F.lit(None).cast("string").alias("incentives"))
         matches = A.match_subscriptions(posts, subs)
@@ -187,9 +189,11 @@ def stream_alerts(spark: SparkSession, tables: str, state: str | None = None,
             F.count(F.lit(1)).alias("n_items"), F.array_sort(F.collect_list("url")).alias("urls")
         ).select("subscriber_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "n_items", "urls")
         snapshots.write_snapshot(digests, root, "outbox", "batch", tag=_tag(batch_id))
+        batch.unpersist()
 
     run_batches(new_posting_stream(spark, tables, origin), root, deliver)
-    out = _union_tagged(spark, root, "outbox", OUTBOX_SCHEMA)
+    written = snapshots.tagged_snapshots(spark, root, "outbox").values()
+    out = spark.read.schema(OUTBOX_SCHEMA).parquet(*written) if written else spark.createDataFrame([], OUTBOX_SCHEMA)
     return out.select("subscriber_id", F.explode("urls").alias("url"), "batch_id")
 
 
@@ -201,8 +205,8 @@ def stream_upsert(spark: SparkSession, tables: str, state: str | None = None, as
                   origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """The posting history merged batch by batch with the sightings of completed runs.
 
-    Each batch's ``as_of`` is the UTC day of its latest sighting, never earlier than the
-    previous batch's (or the fixed ``as_of`` when given).  One history snapshot is written
+    Each batch's ``as_of`` is the UTC day of its latest sighting, of completed runs or not, and
+    never earlier than the previous batch's (or the fixed ``as_of`` when given).  One history snapshot is written
     per batch id; a replayed batch id finds its snapshot and changes nothing.
     """
     root = stream_root(spark, state, "upsert", tables)
@@ -211,19 +215,17 @@ def stream_upsert(spark: SparkSession, tables: str, state: str | None = None, as
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
-        if snapshots.is_complete(spark, f"{root}/history/tag={tag}"):
+        if tag in snapshots.tagged_snapshots(spark, root, "history"):
             return
-        prev = _latest_tagged(spark, root, "history")
-        if prev is None:
-            base = load_posting_history(read_table(spark, tables, "posting_history"))
-            prev_day = None
-        else:
-            base = spark.read.parquet(prev)
-            prev_day = spark.read.parquet(prev.replace("/history/", "/as_of/")).first()[0]
-        clean = clean_sightings(batch, origin).join(done, "run_id", "left_semi")
+        prev = _latest_tagged(spark, root, "history", before=batch_id)
+        prev_as_of = _latest_tagged(spark, root, "as_of", before=batch_id)
+        base = load_posting_history(read_table(spark, tables, "posting_history")) if prev is None \
+            else spark.read.parquet(prev)
+        prev_day = None if prev_as_of is None else spark.read.parquet(prev_as_of).first()[0]
+        clean = clean_sightings(batch, origin, dedup=False).join(done, "run_id", "left_semi")
         day = as_of
         if day is None:
-            batch_day = clean.agg(F.max(F.to_date("seen_at"))).first()[0]
+            batch_day = batch.agg(F.max(F.to_date("seen_at"))).first()[0]
             days = [d for d in (batch_day, prev_day) if d is not None]
             day = str(max(days)) if days else None
         if day is None:
@@ -250,88 +252,60 @@ SESSION_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType()),
         T.StructField("session_start", T.DateType()),
-        T.StructField("last_day", T.DateType()),
+        T.StructField("session_end", T.DateType()),
         T.StructField("n_sightings", T.LongType()),
     ]
 )
 
 
-def merge_sessions(points: DataFrame, gap_days: int) -> DataFrame:
-    """Merge (url, start, last, n) spans into sessions: a span joins the session before it
-    when it starts at most ``gap_days`` after that session's last day.
-
-    Spans are pre-aggregated per (url, day), so a URL has at most one row per distinct
-    day in the window below, however often it is sighted.
-    """
-    w = Window.partitionBy("url").orderBy("session_start", "last_day")
-    prev_last = F.max("last_day").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = points.withColumn(
-        "_new", F.when(prev_last.isNull() | (F.datediff("session_start", prev_last) > gap_days), 1).otherwise(0)
+def _as_sessions(sessions: DataFrame) -> DataFrame:
+    """``url``, ``session_window`` and ``count`` in the columns of ``SESSION_SCHEMA``."""
+    return sessions.select(
+        "url", F.to_date("session_window.start").alias("session_start"),
+        F.to_date("session_window.end").alias("session_end"), F.col("count").alias("n_sightings"),
     )
-    ids = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return ids.groupBy("url", "_sid").agg(
-        F.min("session_start").alias("session_start"), F.max("last_day").alias("last_day"),
-        F.sum("n_sightings").alias("n_sightings"),
-    ).drop("_sid")
+
+
+def _open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Sessions that may still grow, read from the state of a stopped session stream."""
+    if not snapshots.is_dir(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    number = operators.where(F.col("operatorName").startswith("sessionWindow")).select("operatorId").first()[0]
+    state = spark.read.format("statestore").option("operatorId", number).load(checkpoint)
+    return _as_sessions(state.select("value.*"))
 
 
 def stream_staleness(spark: SparkSession, tables: str, days: int = 60, state: str | None = None,
                      origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Sighting sessions per URL on day-truncated time, gap ``days + 1``.
 
-    A session is emitted once it can no longer grow: its end (last day + days + 1) lies
-    behind the watermark, the latest day seen minus ``days + 1``.  Rows behind the
-    watermark are dropped.  The result is every emitted session plus those still open.
+    A session goes to an append-only table once it can no longer grow; until then it is
+    streaming state.  Copies of a sighting count once, also when they arrive in a later batch.
+    Rows up to ``days + 1`` days behind the latest day are never dropped: Spark drops rows at the
+    watermark itself, hence one day more in its delay.  The result is every finished session and
+    those still open.
     """
     root = stream_root(spark, state, f"staleness-{days}", tables)
     gap = days + 1
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        if snapshots.is_complete(spark, f"{root}/open/tag={tag}"):
-            return
-        prev = _latest_tagged(spark, root, "open")
-        opened = spark.createDataFrame([], SESSION_SCHEMA) if prev is None else spark.read.parquet(prev)
-        mark = _latest_tagged(spark, root, "watermark")
-        wm = None if mark is None else spark.read.parquet(mark).first()[0]
-        clean = clean_sightings(batch, origin).withColumn("day", F.to_date("seen_at"))
-        if wm is not None:
-            clean = clean.where(F.col("day") >= F.lit(wm))
-        points = clean.groupBy("url", "day").agg(F.count(F.lit(1)).alias("n_sightings")).select(
-            "url", F.col("day").alias("session_start"), F.col("day").alias("last_day"), "n_sightings"
-        )
-        sessions = merge_sessions(opened.unionByName(points), gap)
-        top = clean.agg(F.max("day")).first()[0]
-        prev_top = None if mark is None else spark.read.parquet(mark).first()[1]
-        tops = [d for d in (top, prev_top) if d is not None]
-        new_top = max(tops) if tops else None
-        new_wm = F.date_sub(F.lit(str(new_top)).cast("date"), gap) if new_top else None
-        if new_wm is not None:
-            closed = sessions.where(F.date_add("last_day", gap) < new_wm)
-            still = sessions.where(F.date_add("last_day", gap) >= new_wm)
-        else:
-            closed, still = sessions.limit(0), sessions
-        snapshots.write_snapshot(closed.select(*SESSION_SCHEMA.names), root, "closed", "batch", tag=tag)
-        meta = spark.createDataFrame([(str(new_top) if new_top else None,)], "top string").select(
-            F.date_sub(F.to_date("top"), gap).alias("watermark"), F.to_date("top").alias("top")
-        )
-        snapshots.write_snapshot(meta, root, "watermark", "batch", tag=tag)
-        snapshots.write_snapshot(still.select(*SESSION_SCHEMA.names), root, "open", "batch", tag=tag)
-
-    run_batches(sighting_stream(spark, tables), root, step)
-    closed = _union_tagged(spark, root, "closed", SESSION_SCHEMA)
-    last = _latest_tagged(spark, root, "open")
-    opened = spark.createDataFrame([], SESSION_SCHEMA) if last is None else spark.read.parquet(last)
-    return closed.unionByName(opened).select(
-        "url", "session_start", F.date_add("last_day", gap).alias("session_end"), "n_sightings"
+    seen = clean_sightings(sighting_stream(spark, tables), origin, dedup=False).select(
+        "url", "sighting_id", F.date_trunc("day", "seen_at").alias("day")
+    )
+    sessions = (
+        seen.withWatermark("day", f"{gap + 1} days").dropDuplicates(["sighting_id", "day"])
+        .groupBy("url", F.session_window("day", f"{gap} days")).count()
     )
+    _as_sessions(sessions).writeStream.format("parquet").option("path", f"{root}/finished") \
+        .option("checkpointLocation", f"{root}/checkpoint").outputMode("append") \
+        .trigger(availableNow=True).start().awaitTermination()
+    finished = _read_sink(spark, f"{root}/finished", SESSION_SCHEMA)
+    return finished.unionByName(_open_sessions(spark, f"{root}/checkpoint"))
 
 
 # ---------------------------------------------------------------------------------------
 # Distinct postings per day
 
 
-DAY_URL_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("url", T.StringType())])
 DAY_COUNT_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_listed", T.LongType())])
 
 
@@ -339,37 +313,22 @@ def stream_daily_listed(spark: SparkSession, tables: str, lateness_days: int = 1
                         origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Running count of distinct URLs per UTC day, updated per trigger.
 
-    The (day, url) pairs of the last ``lateness_days`` days are kept as state, so a
-    repeated row or a late re-delivery of a URL on a day it was already seen adds
-    nothing; rows older than the allowance are dropped.  Each trigger writes the full
-    per-day result table as a new tagged snapshot.
+    Repeated rows and late re-deliveries of a URL on a day it was already seen add nothing:
+    (url, day) pairs are deduplicated behind a watermark, which also bounds that state.  Rows up
+    to ``lateness_days`` behind the latest day count.  Each trigger writes the whole result, one
+    row per day, as the snapshot of its batch id.
     """
     root = stream_root(spark, state, "daily_listed", tables)
+    pairs = clean_sightings(sighting_stream(spark, tables), origin, dedup=False).select(
+        "url", F.date_trunc("day", "seen_at").alias("day")
+    )
+    counts = pairs.withWatermark("day", f"{lateness_days + 1} days").dropDuplicates(["url", "day"]) \
+        .groupBy("day").agg(F.count(F.lit(1)).alias("n_listed"))
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        if snapshots.is_complete(spark, f"{root}/counts/tag={tag}"):
-            return
-        prev_pairs = _latest_tagged(spark, root, "pairs")
-        pairs = spark.createDataFrame([], DAY_URL_SCHEMA) if prev_pairs is None else spark.read.parquet(prev_pairs)
-        prev_counts = _latest_tagged(spark, root, "counts")
-        counts = spark.createDataFrame([], DAY_COUNT_SCHEMA) if prev_counts is None else spark.read.parquet(prev_counts)
-        top_prev = pairs.agg(F.max("day")).first()[0]
-        clean = clean_sightings(batch, origin).select(F.to_date("seen_at").alias("day"), "url")
-        if top_prev is not None:
-            clean = clean.where(F.col("day") >= F.date_sub(F.lit(str(top_prev)).cast("date"), lateness_days))
-        fresh = clean.distinct().join(pairs, ["day", "url"], "left_anti")
-        added = fresh.groupBy("day").agg(F.count(F.lit(1)).alias("_add"))
-        new_counts = counts.join(added, "day", "full_outer").select(
-            "day", (F.coalesce("n_listed", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("n_listed")
-        )
-        all_pairs = pairs.unionByName(fresh)
-        top = all_pairs.agg(F.max("day")).first()[0]
-        kept = all_pairs.where(F.col("day") >= F.date_sub(F.lit(str(top)).cast("date"), lateness_days)) \
-            if top is not None else all_pairs
-        snapshots.write_snapshot(kept, root, "pairs", "batch", tag=tag)
-        snapshots.write_snapshot(new_counts, root, "counts", "batch", tag=tag)
-
-    run_batches(sighting_stream(spark, tables), root, step)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        result = batch.select(F.to_date("day").alias("day"), "n_listed")
+        snapshots.write_snapshot(result, root, "counts", "batch", tag=_tag(batch_id))
+
+    run_batches(counts, root, publish, mode="complete")
     last = _latest_tagged(spark, root, "counts")
     return spark.createDataFrame([], DAY_COUNT_SCHEMA) if last is None else spark.read.parquet(last)

@@ -114,7 +114,7 @@ def test_geocode_precedence(spark):
 
 
 def test_map_outcomes_reconcile(spark, sf001):
-    routed = map_jobs.publish_map_job(spark, sf001)
+    routed = map_jobs.publish_map_run(spark, sf001)
     m = map_jobs.run_metrics_job(spark, sf001).first()
     counts = {r.outcome: r["count"] for r in routed.groupBy("outcome").count().collect()}
     assert sum(counts.values()) == m.n_rows == routed.count()
@@ -187,7 +187,7 @@ def test_new_postings_and_snapshots(spark, sf001, scratch):
     snap = history_jobs.snapshot_urls_run(spark, sf001, state=scratch)
     assert snap.count() == snap.select("url").distinct().count()
     first = alert_jobs.send_alerts_run(spark, sf001, state=scratch + "/alerts")
-    # with no earlier snapshot every stored posting is new; the second run sees none
+    # the first run compares with the stored URLs, the second with what the first one left
     second = alert_jobs.send_alerts_run(spark, sf001, state=scratch + "/alerts")
     assert first.count() > 0 and second.count() == 0
 

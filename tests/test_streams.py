@@ -1,10 +1,15 @@
 """Streams equal their batch counterparts, and a second run resumes without repeating."""
 
+import os
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from jobtrail.operators import history as H
 from jobtrail.operators import sightings as S
 from jobtrail.plans import history_jobs
+from jobtrail.sources import snapshots
 from jobtrail.streaming import jobs as streams
 
 
@@ -124,3 +129,89 @@ def test_new_postings_state_survives_restart_and_late_rows(spark, tiny, scratch)
     got = streams.stream_new_postings(spark, tables, state=scratch).select("url", "sighting_id", "location")
     assert sorted_rows(got) == [("https://jobs.board.example/new/a", 2, "Orange"),
                                 ("https://jobs.board.example/new/b", 5, "Moree")]
+
+
+SIGHTING = ("sighting_id long, run_id long, seen_at string, page_no int, pos int, "
+            "listing_id string, url string, title string, location string")
+
+# sightings made up for the test: three deliveries with new postings, copies and late rows
+DELIVERIES = [
+    [(1, 1, "2025-06-01 07:00:00", 1, 1, "a", "/new/a", "Nurse", "Dubbo"),
+     (2, 1, "2025-06-01 07:00:00", 1, 2, "b", "/new/b", "Nurse", "Orange")],
+    [(3, 2, "2025-06-05 07:00:00", 1, 1, "a", "/new/a", "Nurse", "Dubbo"),
+     (1, 1, "2025-06-01 07:00:00", 1, 1, "a", "/new/a", "Nurse", "Dubbo"),
+     (4, 9, "2025-06-07 07:00:00", 1, 1, "d", "/new/d", "Nurse", "Dubbo")],
+    [(5, 3, "2025-06-20 07:00:00", 1, 1, "c", "/new/c", "Midwife", "Moree"),
+     (6, 3, "2025-06-12 07:00:00", 1, 2, "b", "/new/b", "Nurse", "Orange"),
+     (3, 2, "2025-06-05 07:00:00", 1, 1, "a", "/new/a", "Nurse", "Dubbo")],
+]
+STREAMS = {
+    "alerts": (streams.stream_alerts, ["subscriber_id", "url"]),
+    "upsert": (streams.stream_upsert, ["url", "seq", "scraped_date", "last_seen"]),
+    "daily": (streams.stream_daily_listed, ["day", "n_listed"]),
+    "staleness": (lambda *a, **k: streams.stream_staleness(*a, days=3, **k), ["url", "session_start", "session_end",
+                                                                              "n_sightings"]),
+    "new": (streams.stream_new_postings, ["url", "sighting_id"]),
+}
+
+
+def deliveries(spark, root, run):
+    """Result of ``run`` after each delivery into a fresh folder of tables."""
+    tables = f"{root}/tables"
+    spark.createDataFrame([(0, "Nurse", "Dubbo", None, None, "https://x.example/1", "2025-05-01", "2025-05-01")],
+                          "seq long, title string, location string, incentives string, due_text string, url string, "
+                          "scraped_date string, last_seen string").write.parquet(f"{tables}/posting_history.parquet")
+    spark.createDataFrame([(1, "2025-06-01"), (2, "2025-06-05"), (3, "2025-06-20"), (9, None)],
+                          "run_id long, finished_at string").write.parquet(f"{tables}/crawl_runs.parquet")
+    spark.createDataFrame([(1, "dubbo, orange", False), (2, None, None), (3, "moree", True)],
+                          "subscriber_id long, locations string, incentives_only boolean") \
+        .write.parquet(f"{tables}/alert_subscriptions.parquet")
+    for part, rows in enumerate(DELIVERIES):
+        spark.createDataFrame(rows, SIGHTING).withColumn("seen_at", F.to_timestamp("seen_at")) \
+            .coalesce(1).write.parquet(f"{tables}/listing_sightings.parquet/part={part}")
+        run(tables)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stopped_streams_end_as_uninterrupted_ones(spark, scratch, monkeypatch, name):
+    stream, columns = STREAMS[name]
+    results = {}
+
+    def plain(tables):
+        results["plain"] = sorted_rows(stream(spark, tables, state=f"{scratch}/plain/state").select(columns))
+
+    deliveries(spark, f"{scratch}/plain", plain)
+    write = snapshots.write_snapshot
+    stops = set()
+
+    def stopping(df, root, name, label, tag=None, **options):
+        """Leave a half-written folder twice before each write, then let it pass."""
+        for attempt in (1, 2):
+            if (name, tag, attempt) not in stops:
+                stops.add((name, tag, attempt))
+                if attempt == 1:
+                    os.makedirs(f"{root}/{name}/tag={tag}/_temporary")
+                raise RuntimeError("stopped for the test")
+        return write(df, root, name, label, tag=tag, **options)
+
+    def stopped(tables):
+        for _ in range(20):
+            try:
+                out = stream(spark, tables, state=f"{scratch}/stopped/state")
+                results["stopped"] = sorted_rows(out.select(columns))
+                return
+            except StreamingQueryException:
+                pass
+        raise AssertionError("the stream never got past its stops")
+
+    monkeypatch.setattr(snapshots, "write_snapshot", stopping)
+    deliveries(spark, f"{scratch}/stopped", stopped)
+    assert results["stopped"] == results["plain"] and results["plain"]
+    if name == "daily":
+        assert [n for _, n in results["plain"]] == [2, 1, 1, 1, 1]
+    if name == "staleness":
+        assert sum(r[3] for r in results["plain"]) == 6
+    if name == "upsert":
+        assert {r[0][-1]: str(r[2]) for r in results["plain"]} == {
+            "1": "2025-05-01", "a": "2025-06-01", "b": "2025-06-01", "c": "2025-06-20"}
+        assert {r[0][-1]: str(r[3]) for r in results["plain"]}["a"] == "2025-06-20"
