@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import re
 import struct
-import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobtrail.llm.common import arrow_pass, documents, steps
@@ -35,7 +35,7 @@ KNOWN_WORDS = 250_000
 #: Tokens that are packed at a time.
 RUN_TOKENS = 1_000_000
 
-PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
 
@@ -151,8 +151,7 @@ def _pack(batches: Iterator[pa.RecordBatch], schema: pa.Schema, vocabulary: byte
             while begin < cut:
                 doc_id, ids, done = held[at]
                 length = min(len(ids) // 4 - done, cut - begin)
-                rows.append((doc_id, done, length, zlib.crc32(ids[4 * done:4 * (done + length)]), len(ids) // 4,
-                             sequence, offset))
+                rows.append((doc_id, done, length, ids[4 * done:4 * (done + length)], len(ids) // 4, sequence, offset))
                 held[at] = doc_id, ids, done + length
                 offset, begin = offset + length, begin + length
                 at += done + length == len(ids) // 4
@@ -177,10 +176,12 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end
     """One row for each piece of a document and the sequence and offset that it goes to.
 
     ``vocabulary`` is the JSON text of a tokenizer that drops white space.  Each document is
-    its token ids followed by ``end_id``, so a null or empty text is that one id.  ``start``,
-    ``length`` and ``ids_crc32`` identify a piece; every id lies in exactly one piece.  Rows
-    with a null or repeated ``doc_id`` are packed like any other; a document longer than
-    ``capacity`` spans several sequences.  An empty table gives an empty result.
+    its token ids followed by ``end_id``, so a null or empty text is that one id.  ``ids`` holds
+    the piece's ``length`` ids as little-endian 32-bit numbers, from the document's id number
+    ``start`` on; the pieces of a ``sequence_id`` by ``offset`` are the training sequence.  Every
+    id lies in exactly one piece.  Rows with a null or repeated ``doc_id`` are packed like any
+    other; a document longer than ``capacity`` spans several sequences.  An empty table gives an
+    empty result.
     """
     return arrow_pass(documents(docs), lambda batches, schema: _pack(batches, schema, vocabulary, capacity, end_id),
                       PIECES)
@@ -192,5 +193,7 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents in sequences."""
-    return packed_documents(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Where the pieces of all documents go, with a checksum of each piece's ids."""
+    pieces = packed_documents(spark.read.parquet(f"{tables}/documents.parquet"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")

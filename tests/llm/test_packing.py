@@ -52,7 +52,7 @@ def check(rows, got, vocabulary, capacity):
             piece = next(r for r in pieces if (r.doc_id, r.start, r.doc_tokens) == (i, at, len(ids)))
             pieces.remove(piece)
             raw = np.array(ids[at:at + piece.length], "<u4").tobytes()
-            assert piece.ids_crc32 == zlib.crc32(raw)
+            assert piece.ids == raw
             at += piece.length
     assert not pieces
     by_sequence = {}
@@ -74,6 +74,14 @@ def test_every_id_lies_in_one_piece(table, vocabulary, monkeypatch):
     assert check(rows, got, vocabulary, 128) > 0.9
 
 
+def test_checksums_are_those_of_the_ids(spark, table, vocabulary, scratch):
+    table([(1, "Some words. More words."), (2, None)], 1).write.parquet(f"{scratch}/documents.parquet")
+    tokenizer = Tokenizer.from_str(vocabulary.decode())
+    ids = {1: tokenizer.encode("Some words. More words.", add_special_tokens=False).ids + [1], 2: [1]}
+    got = {r.doc_id: (r.length, r.ids_crc32) for r in packing.packed_sequences(spark, scratch).collect()}
+    assert got == {i: (len(t), zlib.crc32(np.array(t, "<u4").tobytes())) for i, t in ids.items()}
+
+
 def test_odd_rows(odd, table, vocabulary):
     check(ODD, packing.pack_documents(odd, vocabulary, capacity=64).collect(), vocabulary, 64)
     assert packing.pack_documents(table([]), vocabulary).collect() == []

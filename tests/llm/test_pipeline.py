@@ -1,6 +1,10 @@
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from jobtrail.llm.vocabularies import vocabulary_bytes
 
 
 def test_each_decision_takes_effect_and_clean_documents_stay(spark, scratch):
@@ -29,3 +33,6 @@ def test_each_decision_takes_effect_and_clean_documents_stay(spark, scratch):
     assert sorted(kept, key=str) == sorted([*(i for i in range(40) if i != 1), 52, None], key=str)
     pieces = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in pieces} == set(kept)
+    tokenizer = Tokenizer.from_str(vocabulary_bytes("word_bpe_49k.json").decode())
+    ids = b"".join(r.ids for r in sorted(pieces, key=lambda r: r.start) if r.doc_id == 7)
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(clean[7][1], add_special_tokens=False).ids + [1]
