@@ -185,7 +185,8 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                 .withColumn("n", F.count("*").over(there)).where("n > 1")
                 .groupBy("row").agg(F.collect_set("mark").alias("marks")))
     place = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    found = (texts.join(repeated, "row").select("row", "text", place.alias("place"), "marks")
+    # rows that repeat both id and text share their key: they are compared once, as one document
+    found = (texts.join(repeated, "row").dropDuplicates(["row"]).select("row", "text", place.alias("place"), "marks")
              .sortWithinPartitions("place", "row"))
     stretches = (arrow_pass(found, _stretches, STRETCHES).repartition("mark")
                  .sortWithinPartitions("mark", "place", "row", "start"))

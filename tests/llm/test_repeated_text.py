@@ -41,7 +41,8 @@ def repeated_rows(n, rng):
 
 
 def test_same_as_looking_up_every_string(table, monkeypatch):
-    rows = repeated_rows(120, random.Random(1))
+    rng = random.Random(1)
+    rows = repeated_rows(120, rng) + 2 * [(31, made_up(60, rng))] + 3 * [(None, made_up(60, rng))]
     expected = brute(rows)
     assert sum(r[2] > 0 for r in expected) > 40
     got = sorted((tuple(r) for r in R.without_repeated_text(table(rows)).collect()), key=str)
