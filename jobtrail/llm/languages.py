@@ -30,7 +30,7 @@ BLOCK_BYTES = 1 << 20
 UNKNOWN = "und"
 POWERS = np.cumprod(np.full(64, 0x100000001B3, np.uint64))
 
-LANGUAGES = "doc_id bigint, lang_pred string, score double, n_words bigint, n_switches bigint"
+LANGUAGES = "doc_id bigint, lang_pred string, score double, fit double, n_words bigint, n_switches bigint"
 
 
 @dataclass
@@ -219,16 +219,18 @@ def _label(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model: Model) -
         doc = np.repeat(np.arange(len(texts)), doc_words)
         sums = np.stack([np.bincount(doc, likely[:, j], len(texts)) for j in range(k)], axis=1) if k else likely
         best = likely.argmax(axis=1) if k else np.zeros(len(likely), int)
+        tops = np.bincount(doc, likely.max(axis=1), len(texts)) if k else np.zeros(len(texts))
         turns = np.bincount(doc[1:][(best[1:] != best[:-1]) & (doc[1:] == doc[:-1])], minlength=len(texts))
         rows = []
         for i, text in enumerate(texts):
             if not k or not doc_words[i] or not any(map(str.isalpha, text.decode())):
-                rows.append((UNKNOWN, 0.0))
+                rows.append((UNKNOWN, 0.0, 0.0))
             else:
-                rows.append((model.labels[int(sums[i].argmax())], min(1.0, float(sums[i].max() / doc_words[i]))))
+                rows.append((model.labels[int(sums[i].argmax())], min(1.0, float(sums[i].max() / doc_words[i])),
+                             min(1.0, float(tops[i] / doc_words[i]))))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64()),
-             pa.array(doc_words, pa.int64()), pa.array(turns, pa.int64())], schema=schema)
+             pa.array([r[2] for r in rows], pa.float64()), pa.array(doc_words, pa.int64()), pa.array(turns, pa.int64())], schema=schema)
 
 
 def learn_languages(docs: DataFrame, each: int = 200, characters: int = 1500) -> Model:
@@ -239,17 +241,19 @@ def learn_languages(docs: DataFrame, each: int = 200, characters: int = 1500) ->
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """``lang_pred``, ``score`` (the language's mean probability), ``n_words`` and ``n_switches`` of every row.
+    """``lang_pred``, ``score``, ``fit``, ``n_words`` and ``n_switches`` of every row.
 
-    Null texts and texts without a letter are ``und`` with score 0, as is everything if the
+    ``score`` is the language's mean probability over all words, ``fit`` the mean of each word's
+    highest one: a text that mixes languages evenly has a low score and a high fit.  Null texts
+    and texts without a letter are ``und`` with score and fit 0, as is everything if the
     model has learned no language.  Every row gives one row, repeated or null ids included;
     an empty table gives an empty result.
     """
     return arrow_pass(documents(docs), lambda batches, schema: _label(batches, schema, model), LANGUAGES)
 
 
-def in_known_language(docs: DataFrame, model: Model, least: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, whose text is in one of the model's languages with that score or more."""
+def in_known_language(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose words fit the model's languages, one or several, that well or better."""
     place = [docs.columns.index(c) for c in ("doc_id", "text")]
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +262,7 @@ def in_known_language(docs: DataFrame, model: Model, least: float = 0.4) -> Data
                                                ["doc_id", "text"])
             found = pa.Table.from_batches(_label(iter([texts]), arrow_schema(LANGUAGES), model),
                                           arrow_schema(LANGUAGES)).to_pydict()
-            known = [lang != UNKNOWN and score >= least for lang, score in zip(found["lang_pred"], found["score"])]
+            known = [lang != UNKNOWN and fit >= least for lang, fit in zip(found["lang_pred"], found["fit"])]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -77,6 +77,16 @@ def test_held_out_texts_and_switches(table, model):
     assert got[99].lang_pred == "aa" and got[99].n_switches == 1 and got[99].n_words == 60
 
 
+def test_texts_of_several_known_languages_are_known(table):
+    # made-up words for four languages, and for one that is not learned
+    words = {**WORDS, "cc": ["ñomí", "ciónar", "ajaró", "íguel", "ozamí"], "dd": ["kwyk", "zkrow", "wykz", "rkzy", "ykwo"]}
+    rng = random.Random(3)
+    model = G.train([(" ".join(rng.choices(words[lang], k=60)), lang) for lang in words for _ in range(20)])
+    mixed = " ".join(" ".join(rng.choices(words[lang], k=30)) for lang in words)
+    docs = table([(1, mixed), (2, "γρήγ αλεπ πηδά σκυλ " * 20), (3, " ".join(rng.choices(words["cc"], k=30)))])
+    assert sorted(r.doc_id for r in G.in_known_language(docs, model).collect()) == [1, 3]
+
+
 def test_odd_rows(odd, table, model):
     got = G.identify_languages(odd, model).collect()
     assert len(got) == len(ODD) and all(0 <= r.score <= 1 for r in got)
