@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, tables)`` and returns a DataFrame that is written as Parquet and
 read again for the next one.  All stages but the last return the documents that stay, with
-their columns unchanged.  Rows without a ``doc_id`` are judged by their text alone where a stage
-can tell them apart, and stay otherwise.
+their columns unchanged.  Decisions hold for a row's id and text together, so rows without a
+``doc_id`` are judged by their text, and rows that share an id each by their own.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtrail.llm.common import checkpointed
 from jobtrail.llm.decontamination import benchmark_leaks
 from jobtrail.llm.exact_copies import WHITE_SPACE, exact_copies
 from jobtrail.llm.languages import in_known_language, learn_languages
@@ -21,6 +22,16 @@ from jobtrail.llm.packing import packed_documents
 from jobtrail.session import state_dir
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key of id and text, ``_row``, that is never null."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def by_row_key(keyed: DataFrame) -> DataFrame:
+    """The texts with their row keys as ids, for operators that report by ``doc_id``."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in a language that the corpus itself marks; texts without letters go."""
     return in_known_language(docs, learn_languages(docs))
@@ -29,21 +40,28 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each text; rows that repeat both id and text become one row."""
     body = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE.decode(), "")
-    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id", F.col("text_sha256").alias("_body")).distinct()
+    dropped = exact_copies(docs).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_id"), "text_sha256").distinct()
     keyed = docs.withColumn("_body", F.sha2(body, 256))
-    return keyed.join(dropped, ["doc_id", "_body"], "left_anti").dropDuplicates(["doc_id", "_body"]).select(docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("text_sha256"))
+    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "_body"]).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    dropped = near_copies(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group; one without id only if no other has one."""
+    keyed = with_row_keys(docs)
+    groups = near_copies(by_row_key(keyed)).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    members = checkpointed(groups.join(keyed.select("_row", "doc_id").distinct(), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    stay = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(members.join(stay, "_row", "left_anti").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    leaks = benchmark_leaks(by_row_key(keyed), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

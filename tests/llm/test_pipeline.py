@@ -36,3 +36,19 @@ def test_each_decision_takes_effect_and_clean_documents_stay(spark, scratch):
     tokenizer = Tokenizer.from_str(vocabulary_bytes("word_bpe_49k.json").decode())
     ids = b"".join(r.ids for r in sorted(pieces, key=lambda r: r.start) if r.doc_id == 7)
     assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(clean[7][1], add_special_tokens=False).ids + [1]
+
+
+def test_rows_without_id_or_with_a_shared_one_are_judged_by_their_text(spark, scratch):
+    rng = random.Random(5)
+    one, other, item = ([f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(3))  # invented words
+    spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def left(stage, *rows):
+        docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id bigint, text string")
+        return sorted(((r.doc_id, r.text.split()) for r in stage(spark, docs, scratch).collect()), key=str)
+
+    assert left(corpus_pipeline.without_benchmark, (None, item), (1, item), (1, one), (None, other)) == [
+        (1, one), (None, other)]
+    assert left(corpus_pipeline.without_near_copies, (7, one), (None, [*one, "more"]), (7, other), (3, [*other, "more"])
+                ) == [(3, [*other, "more"]), (7, one)]
+    assert left(corpus_pipeline.without_exact_copies, (7, one), (None, one), (None, other)) == [(7, one), (None, other)]
