@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.llm.common import arrow_pass, arrow_schema, documents, steps
@@ -233,10 +233,22 @@ def _label(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model: Model) -
              pa.array([r[2] for r in rows], pa.float64()), pa.array(doc_words, pa.int64()), pa.array(turns, pa.int64())], schema=schema)
 
 
+def drawn_stretches(text: Column, characters: int, parts: int = 5) -> Column:
+    """About ``characters`` of a text: a stretch from somewhere in each of its equal parts.  Shorter texts stay whole.
+
+    Places are drawn by a hash of the text, so they are the same each time; words cut by an edge are left out.
+    """
+    width, part = characters // parts, F.length(text) / parts
+    drawn = [F.pmod(F.xxhash64(text, F.lit(i)), F.lit(10_007)) / 10_006 for i in range(parts)]
+    starts = [F.floor(i * part + d * (part - width)).cast("int") + 1 for i, d in enumerate(drawn)]
+    stretches = [F.regexp_replace(F.substr(text, s, F.lit(width)), r"^\S*\s+|\s+\S*$", "") for s in starts]
+    return F.when(F.length(text) <= characters, text).otherwise(F.concat_ws(" ", *stretches))
+
+
 def learn_languages(docs: DataFrame, each: int = 200, characters: int = 1500) -> Model:
-    """Fit on about ``each`` documents of every language, ``characters`` of each; held-out ids are not used."""
+    """Fit on about ``each`` documents of every language, ``characters`` from all over each; held-out ids are not used."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "lang").where("text is not null")
-    sample = labelled_sample(rows, "lang", each).select(F.substring("text", 1, characters).alias("text"), "lang")
+    sample = labelled_sample(rows, "lang", each).select(drawn_stretches(F.col("text"), characters).alias("text"), "lang")
     return train(sorted((r["text"], r["lang"]) for r in sample.collect()))
 
 

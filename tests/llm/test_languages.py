@@ -87,6 +87,15 @@ def test_texts_of_several_known_languages_are_known(table):
     assert sorted(r.doc_id for r in G.in_known_language(docs, model).collect()) == [1, 3]
 
 
+def test_long_texts_are_learned_beyond_their_opening(spark):
+    rng = random.Random(4)
+    rows = [(i, made_up("bb", 300, rng) + " " + made_up("aa", 2000, rng), "aa") for i in range(20)]
+    rows += [(i, made_up("bb", 2000, rng), "bb") for i in range(20, 40)]
+    model = G.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    texts = spark.createDataFrame([(1, made_up("aa", 50, rng)), (2, made_up("bb", 50, rng))], "doc_id bigint, text string")
+    assert {r.doc_id: r.lang_pred for r in G.identify_languages(texts, model).collect()} == {1: "aa", 2: "bb"}
+
+
 def test_odd_rows(odd, table, model):
     got = G.identify_languages(odd, model).collect()
     assert len(got) == len(ODD) and all(0 <= r.score <= 1 for r in got)
