@@ -30,7 +30,7 @@ BLOCK_BYTES, SHARD_BYTES = 1 << 20, 4 << 20
 MARKS = "row bigint, marks array<bigint>"
 STRETCHES = "mark bigint, place bigint, row bigint, start bigint, end bigint, body binary"
 SPANS = "row bigint, start bigint, end bigint"
-KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -172,7 +172,7 @@ def _cut(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.Re
                     removed += end - until
                     until = at = end
             kept.append(body[at:])
-            rows.append((doc_id, len(body), removed, spans, hashlib.sha256(b"".join(kept)).hexdigest()))
+            rows.append((doc_id, len(body), removed, spans, b"".join(kept)))
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
@@ -194,11 +194,12 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def without_repeated_text(docs: DataFrame) -> DataFrame:
-    """``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of every row's text once repetitions are gone.
+    """``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, what stays of every row's text.
 
     Removed is each byte inside a 100-byte string that also begins earlier: in a document with a
     smaller ``doc_id``, or further ahead in the same one.  Null and short texts lose nothing; a
     null ``doc_id`` comes after all others.  Rows that repeat both id and text are one document.
+    ``kept`` is in bytes, because a repeated string can begin or end inside a character.
     An empty table gives an empty result.
     """
     texts, spans = repeated_spans(docs)
@@ -207,5 +208,6 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_text(spark: SparkSession, tables: str) -> DataFrame:
-    """What stays of every document."""
-    return without_repeated_text(spark.read.parquet(f"{tables}/documents.parquet"))
+    """How much of every document goes, and a checksum of what stays."""
+    left = without_repeated_text(spark.read.parquet(f"{tables}/documents.parquet"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

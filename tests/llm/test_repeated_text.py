@@ -20,7 +20,7 @@ def brute(rows):
             seen.add(part)
         spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
         kept = bytes(b for b, g in zip(body, gone) if not g)
-        row = (i, len(body), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+        row = (i, len(body), sum(gone), spans, kept)
         out += [row] * rows.count((i, text))
     return sorted(out, key=str)
 
@@ -61,6 +61,13 @@ def test_full_shards_carry_on_within_a_mark(monkeypatch):
     assert cut == whole and len(whole) == 8
 
 
+def test_checksums_are_those_of_the_remaining_text(spark, table, scratch):
+    rows = [(1, "z" * 150), (2, None), (3, "short é")]
+    table(rows).write.parquet(f"{scratch}/documents.parquet")
+    expected = [(*r[:4], hashlib.sha256(r[4]).hexdigest()) for r in brute(rows)]
+    assert sorted(tuple(r) for r in R.documents_without_repeated_text(spark, scratch).collect()) == expected
+
+
 def test_odd_rows(odd, table):
     got = sorted((tuple(r) for r in R.without_repeated_text(odd).collect()), key=str)
     assert got == brute(ODD)
