@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,6 +50,19 @@ def steps(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def row_batches(rows: Iterable[tuple], schema: pa.Schema, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Record batches of rows whose strings hold about ``most`` characters at most."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 64 + sum(len(value) for value in row if isinstance(value, str))
+        if size > most:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
+
 def arrow_pass(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch], pa.Schema], Iterator[pa.RecordBatch]],
                columns: str) -> DataFrame:
     """``df.mapInArrow`` where ``work`` also gets the Arrow schema that it has to return."""
