@@ -14,12 +14,14 @@ import json
 import re
 import struct
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,10 @@ from jobtrail.llm.vocabularies import vocabulary_bytes
 
 #: Costs of a cut, in padding tokens.
 SENTENCE_CUT, HARD_CUT = 4, 64
-#: Words whose ids a worker process remembers.
-KNOWN_WORDS = 250_000
+#: Text bytes that are tokenized at a time, and bytes of words and ids that a worker process remembers.
+BLOCK_BYTES, MEMORY_BYTES = 4 << 20, 128 << 20
+#: How the vocabulary writes the end of a part.
+END = "</w>"
 #: Tokens that are packed at a time.
 RUN_TOKENS = 1_000_000
 
@@ -43,39 +47,67 @@ class WordIds(dict):
     """Token ids (little-endian 32-bit) of white-space separated words, found once each.
 
     For vocabularies that lower-case, drop white space and join nothing across it, so that the
-    ids of a text are those of its words, one after the other.  Words of plain Latin letters,
-    digits and signs are cut by the vocabulary's own pattern and merged part by part; all
-    others go through the whole tokenizer.
+    ids of a text are those of its words, one after the other.  New words of plain Latin letters,
+    digits and signs are cut by the vocabulary's own pattern and merged together, as one long
+    stream of parts; all others go through the whole tokenizer.
     """
 
     def __init__(self, vocabulary: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.merge = self.tokenizer.model.tokenize
-        self.parts = regex.compile(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        model = json.loads(vocabulary)
+        self.parts = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.plain = re.compile("[!-~\u00a1-\u00ff]+")
         # byte-level vocabularies write each byte as a visible character: itself, or the next one from 256 on
         visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-        self.letters = {b: b for b in visible}
-        self.letters |= {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in self.letters)}
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        lowered = text.lower()
-        if "<|" in text or not self.plain.fullmatch(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        elif len(parts := self.parts.findall(lowered)) == 1 and lowered == text:
-            ids = [t.id for t in self.merge(word.decode("latin-1").translate(self.letters))]
-        else:
-            self[word] = out = b"".join([self[part.encode()] for part in parts])
-            return out
-        self[word] = out = struct.pack(f"<{len(ids)}I", *ids)
-        return out
-
-    def text(self, text: str) -> bytes:
-        if len(self) > KNOWN_WORDS:
+        letters = {chr(b): b for b in visible}
+        letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if chr(b) not in letters)}
+        special = {token["content"] for token in model["added_tokens"]}
+        # a zero byte stands for the end of a part: ids ascend in merging order, and ended letters come first
+        ranks = {bytes(map(letters.__getitem__, token.removesuffix(END))) + b"\0" * token.endswith(END): i
+                 for token, i in model["model"]["vocab"].items() if token not in special}
+        self.merge = tiktoken.Encoding("parts", pat_str="[^\0]*\0", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[i for part, i in ranks.items() if len(part) > 1 and part.endswith(b"\0")]] = True
+        self.size = 0
+
+    def learn(self, words: set[bytes]) -> None:
+        """Remember ``words``; when the memory is full, all words that are not among them are forgotten."""
+        if self.size > MEMORY_BYTES:
+            kept = {word: self[word] for word in words if word in self}
             self.clear()
-        return b"".join(map(self.__getitem__, text.encode().split()))
+            self.update(kept)
+            self.size = sum(map(self._bytes, kept.items()))
+        plain = []
+        for word in words:
+            if word not in self:
+                text = word.decode()
+                if self.plain.fullmatch(text) and "<|" not in text:
+                    plain.append(text)
+                else:
+                    ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                    self[word] = struct.pack(f"<{len(ids)}I", *ids)
+                    self.size += self._bytes((word, self[word]))
+        if plain:
+            marked = self.parts.sub("\\g<0>\0", "\n".join(plain).lower())
+            ids = np.array(self.merge(marked.replace("\n", "")), "<u4")
+            part_ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+            stops = part_ends[np.cumsum([word.count("\0") for word in marked.split("\n")])]
+            raw, start = ids.tobytes(), 0
+            for text, stop in zip(plain, (4 * stops).tolist()):
+                word = text.encode()
+                self[word], start = raw[start:stop], stop
+                self.size += self._bytes((word, self[word]))
+
+    @staticmethod
+    def _bytes(entry: tuple[bytes, bytes]) -> int:
+        return len(entry[0]) + len(entry[1]) + 170  # two objects and their place in the table
+
+    def texts(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text."""
+        split = [text.encode().split() for text in texts]
+        self.learn(set(chain.from_iterable(split)))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -161,9 +193,10 @@ def _pack(batches: Iterator[pa.RecordBatch], schema: pa.Schema, vocabulary: byte
             [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)] if rows else
             [pa.array([], f.type) for f in schema], schema=schema)
 
-    for batch in steps(batches):
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids = words.text(text or "") + end
+    for batch in steps(batches, most=BLOCK_BYTES):
+        texts = [text or "" for text in batch.column(1).to_pylist()]
+        for doc_id, text_ids in zip(batch.column(0).to_pylist(), words.texts(texts)):
+            ids = text_ids + end
             held.append((doc_id, ids, 0))
             waiting += len(ids) // 4
             if waiting > RUN_TOKENS:

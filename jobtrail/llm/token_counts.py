@@ -24,8 +24,8 @@ from jobtrail.llm.vocabularies import vocabulary_bytes
 SPACE = "▁"
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Words whose counts a worker process remembers.
-KNOWN_WORDS = 250_000
+#: Bytes of words that a worker process remembers with their counts.
+MEMORY_BYTES = 64 << 20
 
 COUNTS = "doc_id bigint, n_tokens bigint, n_chars bigint"
 
@@ -42,9 +42,11 @@ class WordCounts(dict):
             worst = min(worst, score)
         self.automaton.make_automaton()
         self.unknown = worst - UNKNOWN_PENALTY
+        self.size = 0
 
     def __missing__(self, word: str) -> int:
         self[word] = n = self.count((" " + word).replace(" ", SPACE))
+        self.size += 2 * len(word) + 170  # the text, its count and their place in the table
         return n
 
     def count(self, chunk: str) -> int:
@@ -73,8 +75,9 @@ class WordCounts(dict):
         """Tokens of a whole text, which is read as if a space stood before it; none if it is empty."""
         if not text:
             return 0
-        if len(self) > KNOWN_WORDS:
+        if self.size > MEMORY_BYTES:
             self.clear()
+            self.size = 0
         words = text.split(" ")
         if "" in words:  # runs of spaces can be pieces of their own: they stay with the word behind them
             words = [run[1:] for run in re.findall(" +[^ ]*", " " + text)]

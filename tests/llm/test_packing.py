@@ -17,12 +17,27 @@ def vocabulary():
     return vocabulary_bytes("word_bpe_49k.json")
 
 
-def test_word_ids_are_the_tokenizers(vocabulary):
+def test_word_ids_are_the_tokenizers(vocabulary, monkeypatch):
     tokenizer, words = Tokenizer.from_str(vocabulary.decode()), packing.WordIds(vocabulary.decode())
     for text in ["It's x'll'd don'T '''s", "Über ß µ 12³ ½%%% ÀÉ", "Σίσυφος ΣΑΣ İ éa", "a\x1cb x\x85y\xa0z",
                  "<|endoftext|> a<|startoftext|>b", "", " \n ", *(t for _, t in ODD if t)]:
-        got = np.frombuffer(words.text(text), "<u4").tolist()
-        assert got == tokenizer.encode(text, add_special_tokens=False).ids
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        for memory in (1 << 20, 0):
+            monkeypatch.setattr(packing, "MEMORY_BYTES", memory)
+            got, empty = words.texts([text, ""])
+            assert np.frombuffer(got, "<u4").tolist() == want and not empty
+
+
+def test_merging_parts_together_changes_no_id(vocabulary):
+    random.seed(8)
+    tokenizer, words = Tokenizer.from_str(vocabulary.decode()), packing.WordIds(vocabulary.decode())
+    known = [t.removesuffix("</w>") for t in tokenizer.get_vocab() if t.isascii()]
+    made = {"".join(random.choices(known, k=random.randrange(1, 5))) for _ in range(20_000)}
+    made |= {"".join(random.choices("abcdefghijklmnopqrstuvwxyzéüß'-.,17", k=random.randrange(1, 14))) for _ in range(20_000)}
+    made = sorted(made)
+    got = words.texts(made)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [
+        e.ids for e in tokenizer.encode_batch(made, add_special_tokens=False)]
 
 
 def test_cuts_cost_as_little_as_any_others():
