@@ -104,10 +104,12 @@ class AlignedWords(dict):
         self.size = 0
 
     def learn(self, words: set[str]) -> None:
-        """Remember ``words``; all others are forgotten when the memory is full."""
+        """Remember ``words``; when the memory is full, all words that are not among them are forgotten."""
         if self.size > MEMORY_BYTES:
+            kept = {word: self[word] for word in words if word in self}
             self.clear()
-            self.size = 0
+            self.update(kept)
+            self.size = sum(map(self._bytes, kept.items()))
         new = [w for w in words if w not in self]
         pieces = self.b.encode(new, num_threads=1) if new else []
         right, right_pieces = [], []
@@ -147,12 +149,18 @@ class AlignedWords(dict):
                   for i, j, k, m in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)]
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
         last = np.searchsorted(ends_a[link_a[closing]], word_ends)
+        raw = keys.tobytes()
         g = link = i = k = 0
-        for word, stop, end in zip(words, (last + 1).tolist(), (closing[last] + 1).tolist()):
-            text, links = ";".join(groups[g:stop]), keys[link:end].tobytes()
-            self[word] = stops_a[stop - 1] - i, stops_b[stop - 1] - k, stop - g, text, links
-            self.size += len(text) + len(links) + len(word) + 400
-            g, link, i, k = stop, end, stops_a[stop - 1], stops_b[stop - 1]
+        for word, stop, end in zip(words, (last + 1).tolist(), (8 * (closing[last] + 1)).tolist()):
+            next_i, next_k = stops_a[stop - 1], stops_b[stop - 1]
+            self[word] = next_i - i, next_k - k, stop - g, ";".join(groups[g:stop]), raw[link:end]
+            self.size += self._bytes((word, self[word]))
+            g, link, i, k = stop, end, next_i, next_k
+
+    @staticmethod
+    def _bytes(entry: tuple[str, tuple | None]) -> int:
+        word, known = entry
+        return len(word) + 380 + (len(known[3]) + len(known[4]) if known else 0)  # five objects and their place
 
 
 @lru_cache(maxsize=1)
