@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import deque
 from html.parser import HTMLParser
 
 VOID_TAGS = {
@@ -22,10 +23,9 @@ RAW_TEXT_TAGS = {"script", "style"}
 #: space: the ASCII range ',' to 'o', and f , ' ’ ( ) (a regular-expression class).
 NORMALIZE_DROP = re.compile(r"[^\w\s/,-of,'’()]")
 _SPACES = re.compile(r"\s+")
-_DECIMAL = re.compile(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$")
-#: No board has so many result pages; larger numbers in a pager are mistakes.
-MOST_PAGES = 1_000_000
-_INTEGER = re.compile(r"^\d+$")
+#: Largest page number that the page tables can hold.
+LARGEST_PAGE = 2**31 - 1
+_INTEGER = re.compile(r"^[0-9]+$")
 
 
 class Node:
@@ -86,70 +86,70 @@ def text_of(node: Node) -> str:
 
 
 def walk(node: Node):
-    """Elements below ``node`` in document order, each with its ancestors (outermost first)."""
-    todo = [(node, ())]
+    """Elements below ``node`` in document order."""
+    todo = [node]
     while todo:
-        cur, path = todo.pop()
-        kids = [c for c in cur.children if not isinstance(c, str)]
-        for k in reversed(kids):
-            todo.append((k, path + (cur,)))
+        cur = todo.pop()
+        todo.extend(c for c in reversed(cur.children) if not isinstance(c, str))
         if cur is not node:
-            yield cur, path
-
-
-def _is(node: Node, tag: str, cls: str | None = None) -> bool:
-    return node.tag == tag and (cls is None or cls in node.classes())
-
-
-def first_under(scope: Node, chain: list[tuple[str, str | None]]):
-    """First element inside ``scope`` matching a descendant chain such as div.a p span.b."""
-    *ancestors, (tag, cls) = chain
-    for el, path in walk(scope):
-        if not _is(el, tag, cls):
-            continue
-        inner = path[path.index(scope) + 1:] if scope in path else path
-        i = 0
-        for a in inner:
-            if i < len(ancestors) and _is(a, *ancestors[i]):
-                i += 1
-        if i == len(ancestors):
-            return el
-    return None
+            yield cur
 
 
 def strip(s: str | None) -> str | None:
     return None if s is None else s.strip()
 
 
+def _answer(seeking: deque, below: int) -> list[dict]:
+    """Take the containers that lie above depth ``below`` out of those still ``seeking`` a field."""
+    found = []
+    while seeking and seeking[0][0] < below:
+        found.append(seeking.popleft()[1])
+    return found
+
+
 def result_page_fields(html: str, container_class: str = "job_list_row") -> dict:
-    """Listing containers (id, title, link, location) and pager fields of a result page."""
-    root = parse(html)
-    listings = []
-    pager_text = None
-    pagination = None
-    for el, _ in walk(root):
-        if el.tag == "div" and container_class in el.classes():
-            link = first_under(el, [("div", "jlr_title"), ("p", None), ("a", "job_link")])
-            loc = first_under(el, [("p", "jlr_cat_loc"), ("span", "location")])
-            listings.append(
-                {
-                    "pos": len(listings) + 1,
-                    "listing_id": el.attrs.get("id"),
-                    "title": strip(text_of(link)) if link is not None else None,
-                    "href": link.attrs.get("href") if link is not None else None,
-                    "location": strip(text_of(loc)) if loc is not None else None,
-                }
-            )
-        elif el.tag == "div" and pager_text is None and el.attrs.get("id") == "jPaginateNumPages":
-            pager_text = text_of(el)
-        elif el.tag == "div" and pagination is None and "pagination" in el.classes():
-            pagination = el
-    data_pages = []
-    if pagination is not None:
-        for el, _ in walk(pagination):
-            v = el.attrs.get("data-page")
-            if v is not None and _INTEGER.match(v.strip()) and len(v.strip()) < 20 and int(v) < MOST_PAGES:
-                data_pages.append(int(v))
+    """Listing containers (id, title, link, location) and pager fields of a result page.
+
+    One walk finds everything.  A container that was never closed holds all that follow it, so
+    each field found is given to every open container that still lacks it, and to none twice.
+    """
+    listings: list[dict] = []
+    pager_text = pagination = None
+    no_link: deque = deque()  # (depth, listing) of open containers, outermost first
+    no_place: deque = deque()
+    # depths of the deepest div.jlr_title, of the deepest one with a p below it, and of the deepest p.jlr_cat_loc
+    todo = [(parse(html), 0, 0, 0, 0)]
+    while todo:
+        el, depth, title, titled, place = todo.pop()
+        for seeking in (no_link, no_place):
+            while seeking and seeking[-1][0] >= depth:
+                seeking.pop()
+        classes = el.classes()
+        if el.tag == "a" and "job_link" in classes:
+            for listing in _answer(no_link, titled):
+                listing |= {"title": strip(text_of(el)), "href": el.attrs.get("href")}
+        elif el.tag == "span" and "location" in classes:
+            for listing in _answer(no_place, place):
+                listing["location"] = strip(text_of(el))
+        elif el.tag == "p":
+            titled = title
+            if "jlr_cat_loc" in classes:
+                place = depth
+        elif el.tag == "div":
+            if container_class in classes:
+                listings.append({"pos": len(listings) + 1, "listing_id": el.attrs.get("id"), "title": None, "href": None,
+                                 "location": None})
+                no_link.append((depth, listings[-1]))
+                no_place.append((depth, listings[-1]))
+            elif pager_text is None and el.attrs.get("id") == "jPaginateNumPages":
+                pager_text = text_of(el)
+            elif pagination is None and "pagination" in classes:
+                pagination = el
+            if "jlr_title" in classes:
+                title = depth
+        todo.extend((c, depth + 1, title, titled, place) for c in reversed(el.children) if not isinstance(c, str))
+    links = [(el.attrs.get("data-page") or "").strip() for el in walk(pagination)] if pagination is not None else []
+    data_pages = [min(int(n.lstrip("0")[:11] or "0"), LARGEST_PAGE) for n in links if _INTEGER.match(n)]
     return {"listings": listings, "pager_text": pager_text, "data_pages": data_pages}
 
 
@@ -157,13 +157,13 @@ def detail_page_fields(html: str, description_class: str = "job_description") ->
     """Whole-page text, description text and italic text of a detail page."""
     root = parse(html)
     desc = None
-    for el, _ in walk(root):
+    for el in walk(root):
         if el.tag == "div" and description_class in el.classes():
             desc = el
             break
     italic = None
     if desc is not None:
-        italic = " ".join(text_of(el) for el, _ in walk(desc) if el.tag in ("i", "em"))
+        italic = " ".join(text_of(el) for el in walk(desc) if el.tag in ("i", "em"))
     return {
         "raw_text": text_of(root),
         "description": text_of(desc) if desc is not None else None,

@@ -35,16 +35,16 @@ def clean_place(location: Column, compat: bool = False) -> Column:
     s = strip(before_first(s, "|"))
     s = strip(before_first(s, ","))
     if compat:
-        s = strip(F.regexp_replace(s, r"\s*and\s+.*$|\s*\+.*$", ""))
+        s = strip(F.regexp_replace(s, r"(?s)\s*and\s+.*$|\s*\+.*$", ""))
         s_acr = F.regexp_replace(s, r"(?i)^[a-z]{1,5}\s+", "")
         # the older rule needs at least one character before a facility word
-        facility = r"(?i)(?<=.)\s*(?:" + "|".join(FACILITY_WORDS) + r").*$"
+        facility = r"(?is)(?<=.)\s*(?:" + "|".join(FACILITY_WORDS) + r").*$"
         s = strip(F.regexp_replace(s_acr, facility, ""))
         stop = r"(?i)^(?:" + "|".join(NON_PLACE_WORDS) + r")$"
     else:
-        s = strip(F.regexp_replace(s, r"(?:\band\b|\+).*$", ""))
-        s = F.regexp_replace(s, r"^[A-Z]{1,5}\s+(?=.*[a-z])", "")
-        facility = r"(?i)\b(?:" + "|".join(FACILITY_WORDS) + r")\b.*$"
+        s = strip(F.regexp_replace(s, r"(?s)(?:\band\b|\+).*$", ""))
+        s = F.regexp_replace(s, r"(?s)^[A-Z]{1,5}\s+(?=.*[a-z])", "")
+        facility = r"(?is)\b(?:" + "|".join(FACILITY_WORDS) + r")\b.*$"
         cut = F.regexp_replace(s, facility, "")
         s = strip(F.when(strip(cut) == "", s).otherwise(cut))
         word = "(?:" + "|".join(NON_PLACE_WORDS) + ")"

@@ -59,6 +59,9 @@ DETAIL_PASS_SCHEMA = T.StructType(
     ]
 )
 
+LARGEST_INT = 2**31 - 1
+PAGE_BLOCK = 10_000
+
 #: The board's eleven closing-date shapes, in pattern order (matched ignoring case).
 DATE_PATTERNS = [
     r"\d{2}/\d{2}/\d{4}",
@@ -197,12 +200,12 @@ def extract_listings(result: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFra
 def declared_total(pager_text: Column, data_pages: Column) -> Column:
     """Pager number truncated toward zero (1 when not a number), else the largest page link, else 1.
 
-    Text that names more pages than a board can have is no page number.
+    Numbers beyond the INT range give its largest or smallest value.
     """
     t = strip(pager_text)
     number = t.rlike(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$")
-    pages = F.when(number, t.try_cast("decimal(38,10)"))
-    from_pager = F.when(pages < H.MOST_PAGES, pages.cast("int")).otherwise(F.lit(1))
+    pages = F.least(F.lit(LARGEST_INT), F.greatest(F.lit(-LARGEST_INT), t.try_cast("double")))
+    from_pager = F.when(number, pages.cast("int")).otherwise(F.lit(1))
     from_links = F.coalesce(F.array_max(data_pages), F.lit(1))
     return F.when(pager_text.isNotNull(), from_pager).otherwise(from_links)
 
@@ -232,8 +235,13 @@ def crawl_coverage(result: DataFrame, runs: DataFrame) -> DataFrame:
         .join(runs.select("run_id", "declared_pages"), "run_id", "left")
         .select("run_id", F.coalesce("_t", "declared_pages", F.lit(1)).cast("int").alias("expected"))
     )
-    grid = expected.select("run_id", "expected", F.explode(F.sequence(F.lit(1), F.greatest("expected", F.lit(1))))
-                           .alias("page_no")).where(F.col("page_no") <= F.col("expected"))
+    # a run may declare any number of pages, so its rows are made in blocks
+    last = F.greatest("expected", F.lit(1)).cast("bigint")
+    blocks = expected.select("run_id", "expected", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((last - 1) / PAGE_BLOCK))).alias("_block"))
+    low = F.col("_block") * PAGE_BLOCK
+    grid = blocks.select(
+        "run_id", "expected", F.explode(F.sequence(low + 1, F.least(low + PAGE_BLOCK, last))).alias("page_no")
+    ).where(F.col("page_no") <= F.col("expected"))
     status = F.when(F.col("_ok").isNull(), "missing").when(F.col("_ok"), "ok").otherwise("empty")
     rows = grid.join(per_page, ["run_id", "page_no"], "left").withColumn("status", status)
     complete = rows.groupBy("run_id").agg(F.bool_and(F.col("status") == "ok").alias("run_complete"))
@@ -356,18 +364,35 @@ def select_due_date(details: DataFrame, compat: bool = False, keywords: Sequence
 # Incentives
 
 
+def _scheme_words(scheme: str) -> str:
+    """The scheme's name as a pattern: its words as they are, with any white space between them."""
+    return r"\s*".join(map(_quote, scheme.lower().split()))
+
+
 def _scheme_pattern(scheme: str, compat: bool) -> str:
-    words = r"\s*".join(scheme.lower().split())
+    words = _scheme_words(scheme)
     if compat:
         return r"(?is).*?up to\s*(?:the value of\s*)?\$[\d,]+.*?" + words
     # start at the last "up to" before the scheme name, so one match never spans two offers
     return r"(?is)up to\s*(?:the value of\s*)?\$[\d,]+(?:(?!up to).)*?" + words
 
 
-def _benefit_pattern(compat: bool) -> str:
+def _offer_pattern(compat: bool) -> str:
+    """What ends a benefit mention: an amount, a percentage or an 'up to'."""
     amount = r"\$[\d,]+(?:\.\d+)?|\d+%"
     up_to = r"up to\s*(?:the value of\s*)?[^.]*?" if compat else r"up to(?:\s*(?:the value of\s*)?(?:" + amount + "))?"
-    return "(?is)(?:" + "|".join(BENEFIT_KEYWORDS) + r")\s*.*?(?:" + amount + "|" + up_to + ")"
+    return f"(?:{amount}|{up_to})"
+
+
+def _benefit_matches(text: Column, compat: bool) -> Column:
+    """Spans from a benefit keyword to the nearest offer.
+
+    The text is cut behind its last offer first: no keyword after it can match, and each would
+    search the rest of the text in vain.
+    """
+    offer = _offer_pattern(compat)
+    searched = F.regexp_extract(text, "(?is)^.*" + offer, 0)
+    return F.regexp_extract_all(searched, F.lit("(?is)(?:" + "|".join(BENEFIT_KEYWORDS) + r")\s*.*?" + offer), 0)
 
 
 def _tidy(arr: Column) -> Column:
@@ -396,8 +421,7 @@ def incentive_mentions(details: DataFrame, scheme: str = DEFAULT_SCHEME, compat:
         )
         .withColumn(
             "benefit_matches",
-            F.when(F.col("_gate"), F.regexp_extract_all(F.col("_desc"), F.lit(_benefit_pattern(compat)), 0))
-            .otherwise(empty),
+            F.when(F.col("_gate"), _benefit_matches(F.col("_desc"), compat)).otherwise(empty),
         )
         .withColumnRenamed("_gate", "has_keyword")
         .drop("_desc", "_ital")
@@ -425,7 +449,7 @@ def unmatched_mentions(summary: DataFrame, scheme: str = DEFAULT_SCHEME) -> Data
 
     ``summary`` is the output of :func:`summarize_incentives` (it keeps the page text).
     """
-    words = r"\s*".join(scheme.lower().split())
+    words = _scheme_words(scheme)
     p = "(?is)(?:" + "|".join(BENEFIT_KEYWORDS + [words]) + r")\s*.*?(?=\.\s|$)"
     desc = F.coalesce(F.lower(F.col("description")), F.col("page_text"))
     gated = summary.where(F.col("has_keyword") & (F.size("snippets") == 0))

@@ -128,11 +128,11 @@ FROM posting_history"""
 # The geocoding key of a location, step by step (default rules).
 PLACES = f"""p0 AS (SELECT *, trim(trim(split_part(trim(split_part(trim(location, {_WS}), '|', 1), {_WS}), ',', 1),
                     {_WS}), {_WS}) AS s2 FROM firstp),
-p1 AS (SELECT *, trim(regexp_replace(s2, '(\\band\\b|\\+).*$', ''), {_WS}) AS s3 FROM p0),
+p1 AS (SELECT *, trim(regexp_replace(s2, '(?s)(\\band\\b|\\+).*$', ''), {_WS}) AS s3 FROM p0),
 p2 AS (SELECT *, CASE WHEN regexp_matches(s3, '^[A-Z]{{1,5}}\\s+')
                        AND regexp_matches(regexp_replace(s3, '^[A-Z]{{1,5}}\\s+', ''), '[a-z]')
                       THEN regexp_replace(s3, '^[A-Z]{{1,5}}\\s+', '') ELSE s3 END AS s4 FROM p1),
-p3 AS (SELECT *, regexp_replace(s4, '(?i)\\b(hospital|community|health|centre|clinic|justice)\\b.*$', '') AS cut
+p3 AS (SELECT *, regexp_replace(s4, '(?is)\\b(hospital|community|health|centre|clinic|justice)\\b.*$', '') AS cut
        FROM p2),
 p4 AS (SELECT *, trim(CASE WHEN trim(cut, {_WS}) = '' THEN s4 ELSE cut END, {_WS}) AS s6 FROM p3),
 placed AS (SELECT *, CASE WHEN location IS NULL OR trim(location, {_WS}) = '' OR lower(location) LIKE '%negotiable%'

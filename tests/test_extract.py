@@ -166,3 +166,26 @@ def test_coverage_marks_missing_and_empty(spark):
     assert got == {(7, 1): ("ok", 3, False), (7, 2): ("empty", 3, False), (7, 3): ("missing", 3, False),
                    (8, 1): ("empty", 2, False), (8, 2): ("missing", 2, False)}
     assert html.unescape("&amp;") == "&"
+
+
+def test_rows_that_were_never_closed_keep_their_own_fields():
+    row = ('<div class="job_list_row" id="job_{0}"><div class="jlr_title"><p><a class="job_link" href="/{0}">T{0}</a></p>'
+           '<p class="jlr_cat_loc"><span class="location">L{0}</span>')
+    page = "".join(row.format(i) for i in range(50)) + '<div class="job_list_row" id="last">'
+    got = Hp.result_page_fields(page)["listings"]
+    assert [(r["pos"], r["title"], r["href"], r["location"]) for r in got] == [
+        *((i + 1, f"T{i}", f"/{i}", f"L{i}") for i in range(50)), (51, None, None, None)]
+
+
+def test_benefits_after_the_last_amount_are_no_mentions(spark):
+    # made up for the test: many keywords, amounts only near the start
+    text = "incentive payment $5,000.50 and bonus of 10% then " + "annual allowance and relocation benefit " * 2000
+    page = spark.createDataFrame([(text, None, text)], "description string, italic_text string, page_text string")
+    assert X.incentive_mentions(page).first().benefit_matches == ["incentive payment $5,000.50", "bonus of 10%"]
+
+
+def test_scheme_names_are_no_patterns(spark):
+    text = "incentive of up to $900 under the c++ (rural) scheme. up to $800 under the ccc rural scheme"
+    page = spark.createDataFrame([(text, None, text)], "description string, italic_text string, page_text string")
+    got = X.incentive_mentions(page, "C++ (Rural) Scheme").first().scheme_matches
+    assert got == ["up to $900 under the c++ (rural) scheme"]

@@ -52,12 +52,22 @@ def test_numbers_go_past_the_int_limit(spark):
     assert dict(got.dtypes)["rn"] == "bigint" and sorted(r.rn for r in got.collect()) == [1, 2, 3, 4, 5]
 
 
-def test_huge_pager_numbers_are_no_page_totals(spark):
-    html = '<div class="pagination"><a data-page="99999999999">x</a><a data-page="7">7</a></div>'
-    assert result_page_fields(html, "job_list_row")["data_pages"] == [7]
-    rows = spark.createDataFrame([("99999999999", None), ("12.7", None), ("n/a", None), (None, [7])],
-                                 "t string, p array<int>")
-    assert [r[0] for r in rows.select(X.declared_total(F.col("t"), F.col("p"))).collect()] == [1, 12, 1, 7]
+def test_page_totals_end_at_the_int_range(spark):
+    html = '<div class="pagination"><a data-page="99999999999">x</a><a data-page="7">7</a><a data-page="-9"></a></div>'
+    assert result_page_fields(html, "job_list_row")["data_pages"] == [2**31 - 1, 7]
+    rows = spark.createDataFrame([("99999999999", None), ("12.7", None), ("n/a", None), (None, [7]), ("2000000.0", None),
+                                  ("9" * 400, None), ("-3.9", None)], "t string, p array<int>")
+    assert [r[0] for r in rows.select(X.declared_total(F.col("t"), F.col("p"))).collect()] == [
+        2**31 - 1, 12, 1, 7, 2_000_000, 2**31 - 1, -3]
+
+
+def test_coverage_of_a_run_that_declares_very_many_pages(spark):
+    page = {"page_id": 1, "run_id": 1, "page_no": 2, "parse_failed": False, "pager_text": "25001.0", "data_pages": [],
+            "listings": [{"pos": 1, "listing_id": "a", "title": "Nurse", "href": "/1", "location": None}]}
+    runs = spark.createDataFrame([(1, 3)], "run_id bigint, declared_pages int")
+    got = X.crawl_coverage(spark.createDataFrame([page], X.RESULT_PASS_SCHEMA), runs)
+    assert got.groupBy("status").count().orderBy("status").collect() == [("missing", 25000), ("ok", 1)]
+    assert got.select("page_no").distinct().count() == 25001
 
 
 def test_failed_refetch_keeps_the_earlier_date(spark, scratch):

@@ -32,6 +32,9 @@ PLACE_CASES = [
     ("Maitland Hospital", "Maitland", "Maitl", "Maitland Hospital"),
     ("  lardebri ", "lardebri", "lardebri", "Lardebri"),
     ("N/A", "N/A", "N/A", "Sydney"),
+    ("Dubbo and\nOrange", "Dubbo", "Dubbo", "Dubbo and\nOrange"),
+    ("Tamworth Hospital\nNSW", "Tamworth", "Tamworth", "Tamworth Hospital\nNSW"),
+    ("RPA\nCamperdown", "Camperdown", "Camperdown", "RPA\nCamperdown"),
 ]
 
 
