@@ -253,10 +253,15 @@ def run_metrics(routed: DataFrame) -> DataFrame:
     )
 
 
-def unplaced_rejects(routed: DataFrame, first: DataFrame) -> DataFrame:
-    """Quarantine rows for postings that cannot be placed on the map."""
-    bad = routed.where(F.col("outcome").isin("invalid_place", "no_coordinates")).select("url", "outcome")
-    return bad.join(first.select("url", "location"), "url").select(
+def unplaced_rejects(routed: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Quarantine rows for postings that cannot be placed on the map.
+
+    Their raw location comes from ``routed`` when it carries that column, else from ``first``.
+    """
+    bad = routed.where(F.col("outcome").isin("invalid_place", "no_coordinates"))
+    if first is not None:
+        bad = bad.select("url", "outcome").join(first.select("url", "location"), "url")
+    return bad.select(
         F.col("outcome").alias("reason"), F.col("url").alias("key"), F.lit(None).cast("bigint").alias("run_id"),
         F.col("location").alias("detail"),
     )

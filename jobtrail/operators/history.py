@@ -101,6 +101,32 @@ def upsert_postings(typed: DataFrame, sightings: DataFrame, as_of: str, prune: b
     return kept.select(*POSTING_COLUMNS).unionByName(added.select(*POSTING_COLUMNS))
 
 
+def merge_listings(stored: DataFrame, listings: DataFrame, details: DataFrame, as_of: str,
+                   prune: bool = False) -> DataFrame:
+    """The history after one crawl run: ``stored`` (one row per URL) and the postings that its pages list.
+
+    ``listings`` are the run's extracted listings, ``details`` the closing text and incentives found
+    for each URL.  New postings are numbered after the stored ones, in page order.  Listed
+    postings, and those never seen, get ``last_seen = as_of`` unless theirs is later.  With
+    ``prune`` only listed ones remain.  Doing it twice changes nothing.
+    """
+    listed = listings.where(F.col("url").isNotNull())
+    place = F.struct("page_no", "pos", "page_id")
+    first = listed.groupBy("url").agg(F.min(F.struct(place.alias("at"), "title", "location")).alias("_first"))
+    flagged = stored.join(first.select("url", F.lit(True).alias("_listed")), "url", "left")
+    is_listed = F.coalesce(F.col("_listed"), F.lit(False))
+    kept = (flagged.where(is_listed) if prune else flagged).withColumn(
+        "last_seen", refreshed_last_seen(F.col("last_seen"), is_listed, as_of))
+    fresh = first.join(stored.select("url"), "url", "left_anti").select("url", "_first.at.*", "_first.title",
+                                                                        "_first.location")
+    numbered = number_in_order(fresh, ["page_no", "pos", "page_id", "url"], F.col("page_no"), name="_n")
+    day = F.lit(as_of).cast("date")
+    added = numbered.join(details.select("url", "due_text", "incentives"), "url", "left").select(
+        (F.lit(max_seq(stored)).cast("bigint") + F.col("_n")).cast("bigint").alias("seq"), "title", "location",
+        "incentives", "due_text", "url", day.alias("scraped_date"), day.alias("last_seen"))
+    return kept.select(*POSTING_COLUMNS).unionByName(added)
+
+
 def merge_metrics(before_latest: DataFrame, after: DataFrame) -> DataFrame:
     """Rows added, removed and refreshed by a merge (one full outer join on ``url``)."""
     b = before_latest.select("url", F.col("last_seen").alias("_b"), F.lit(True).alias("_in_b"))

@@ -10,7 +10,6 @@ from jobtrail import DEFAULT_AS_OF
 from jobtrail.operators import extract as X
 from jobtrail.operators import history as Hy
 from jobtrail.operators.postings import keep_last
-from jobtrail.operators.ranking import number_in_order
 from jobtrail.operators.sightings import first_sighting
 from jobtrail.plans.common import current_history, history, latest, table
 from jobtrail.session import run_dir
@@ -93,9 +92,16 @@ def extraction_audit_job(spark: SparkSession, tables: str) -> DataFrame:
     return X.extraction_audit(X.detail_pages(pages(spark, tables)))
 
 
-def page_details(spark: SparkSession, tables: str, run_id: int | None = None) -> DataFrame:
-    """Per detail-page URL: closing text and incentives of the latest fetch that succeeded."""
-    fetched = X.detail_pages(pages(spark, tables, run_id).where("html is not null"))
+def page_details(spark: SparkSession, tables: str, run_id: int | None = None,
+                 needed: DataFrame | None = None) -> DataFrame:
+    """Per detail-page URL: closing text and incentives of the latest fetch that succeeded.
+
+    Only pages of the URLs in ``needed`` are parsed, if it is given.
+    """
+    stored = pages(spark, tables, run_id).where("kind = 'detail' and html is not null")
+    if needed is not None:
+        stored = stored.join(needed.select("url"), "url", "left_semi")
+    fetched = X.detail_pages(stored)
     ext = X.page_extraction(fetched.where(~F.col("parse_failed")))
     return keep_last(ext.select("url", "fetched_at", "page_id", "due_text", "incentives"), "url", "fetched_at")
 
@@ -116,7 +122,7 @@ def build_postings_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS
                        run_id: int | None = None, stored: DataFrame | None = None) -> DataFrame:
     """New listings with their extracted details, stamped with ``as_of``; details may be NULL."""
     lst = new_listings(spark, tables, run_id, stored)
-    det = page_details(spark, tables, run_id).select("url", "due_text", "incentives")
+    det = page_details(spark, tables, run_id, lst).select("url", "due_text", "incentives")
     day = F.lit(as_of).cast("date")
     return lst.join(det, "url", "left").select(
         "title", "location", "incentives", "due_text", "url", day.alias("scraped_date"), day.alias("last_seen"),
@@ -140,20 +146,19 @@ def ingest_run_job(spark: SparkSession, tables: str, run_id: int | None = None,
     only when the run has stored pages and none of its expected pages is missing.
     """
     rid = _latest_run(spark, tables) if run_id is None else run_id
-    typed = history(spark, tables) if stored is None else stored
-    batch = build_postings_job(spark, tables, as_of, rid, typed)
-    listed = X.extract_listings(X.result_pages(pages(spark, tables, rid))).where(F.col("url").isNotNull())
-    latest_rows = keep_last(typed, "url", "seq")
+    latest_rows = keep_last(history(spark, tables) if stored is None else stored, "url", "seq")
+    result = X.result_pages(pages(spark, tables, rid))
     if prune:
-        cov = X.crawl_coverage(X.result_pages(pages(spark, tables, rid)), table(spark, tables, "crawl_runs"))
+        cov = X.crawl_coverage(result, table(spark, tables, "crawl_runs"))
         prune = Hy.all_pages_stored(cov, spark.createDataFrame([(rid,)], "run_id bigint"))
-    flagged = latest_rows.join(listed.select("url").distinct().withColumn("_l", F.lit(True)), "url", "left")
-    is_listed = F.coalesce(F.col("_l"), F.lit(False))
-    kept = flagged.where(is_listed) if prune else flagged
-    kept = kept.withColumn("last_seen", Hy.refreshed_last_seen(F.col("last_seen"), is_listed, as_of))
-    numbered = number_in_order(batch, ["run_id", "page_no", "pos"], F.col("page_no"), name="_n")
-    added = numbered.withColumn("seq", (F.lit(Hy.max_seq(typed)).cast("bigint") + F.col("_n")).cast("bigint"))
-    return kept.select(*POSTING_COLUMNS).unionByName(added.select(*POSTING_COLUMNS))
+    return merge_run(spark, tables, rid, latest_rows, X.extract_listings(result), as_of, prune)
+
+
+def merge_run(spark: SparkSession, tables: str, run_id: int | None, stored: DataFrame, listings: DataFrame,
+              as_of: str, prune: bool = False) -> DataFrame:
+    """``stored`` merged with one run's ``listings``; of its detail pages only those of new postings are parsed."""
+    new = listings.where("url is not null").join(stored.select("url"), "url", "left_anti")
+    return Hy.merge_listings(stored, listings, page_details(spark, tables, run_id, new), as_of, prune)
 
 
 def ingest_run(spark: SparkSession, tables: str, run_id: int | None = None, as_of: str = DEFAULT_AS_OF,
@@ -168,4 +173,5 @@ def ingest_run(spark: SparkSession, tables: str, run_id: int | None = None, as_o
 def backfill_due_dates_job(spark: SparkSession, tables: str) -> DataFrame:
     """Latest history rows with missing closing text (and then missing incentives) filled
     from the stored detail pages; rows that already have a closing text are unchanged."""
-    return Hy.backfill_details(latest(spark, tables), page_details(spark, tables))
+    stored = latest(spark, tables)
+    return Hy.backfill_details(stored, page_details(spark, tables, needed=stored.where("due_text is null")))

@@ -18,6 +18,7 @@ from jobtrail.plans.common import current_geocodes, first, history, previous_url
 from jobtrail.session import run_dir
 from jobtrail.sources import snapshots
 from jobtrail.sources.history import load_posting_history, rows_without_url
+from jobtrail.sources.tables import POSTING_TEXT_COLUMNS
 
 
 def resolved_places(spark: SparkSession, tables: str, first_rows: DataFrame | None = None,
@@ -92,14 +93,10 @@ def failed_pages(pages: DataFrame) -> DataFrame:
 def quarantine_rejects_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Failed pages, repeated stored rows and postings that cannot be placed on the map."""
     typed = history(spark, tables)
-    dups = repeated_rows(typed).select(
-        F.lit("duplicate").alias("reason"), F.col("url").alias("key"), F.lit(None).cast("bigint").alias("run_id"),
-        F.col("seq").cast("string").alias("detail"),
-    )
     f = first_postings(typed)
     unplaced = G.unplaced_rejects(G.route_postings(f, resolved_places(spark, tables, f),
                                                    table(spark, tables, "notified_urls"), as_of), f)
-    return failed_pages(table(spark, tables, "crawl_pages")).unionByName(dups).unionByName(unplaced)
+    return failed_pages(table(spark, tables, "crawl_pages")).unionByName(duplicate_rejects(typed)).unionByName(unplaced)
 
 
 def write_rejects(rejects: DataFrame, root: str, label: str) -> str:
@@ -123,11 +120,13 @@ def load_postings_run(spark: SparkSession, tables: str, label: str = DEFAULT_AS_
     return typed
 
 
-def export_postings_json_job(spark: SparkSession, tables: str) -> DataFrame:
+def export_postings(first_rows: DataFrame, cache: DataFrame) -> DataFrame:
     """Cleaned first postings with nullable cache coordinates, in export column order."""
-    out = G.attach_coordinates(first(spark, tables), table(spark, tables, "geocode_cache"))
-    return out.select("title", "location", "incentives", "due_text", "url", "scraped_date", "last_seen",
-                      "lat", "lon")
+    return G.attach_coordinates(first_rows, cache).select(*POSTING_TEXT_COLUMNS, "lat", "lon")
+
+
+def export_postings_json_job(spark: SparkSession, tables: str) -> DataFrame:
+    return export_postings(first(spark, tables), table(spark, tables, "geocode_cache"))
 
 
 def export_postings_json_run(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
@@ -137,34 +136,49 @@ def export_postings_json_run(spark: SparkSession, tables: str, state: str | None
     return spark.read.schema(out.schema).json(path)
 
 
+def duplicate_rejects(typed: DataFrame) -> DataFrame:
+    """Quarantine rows for located postings whose URL was stored before."""
+    return repeated_rows(typed).select(
+        F.lit("duplicate").alias("reason"), F.col("url").alias("key"), F.lit(None).cast("bigint").alias("run_id"),
+        F.col("seq").cast("string").alias("detail"))
+
+
+def publish_map(typed: DataFrame, cache: DataFrame, gazetteer: DataFrame, previous: DataFrame, pages: DataFrame,
+                root: str, as_of: str, tag: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Route the postings and write every map table under ``root``; returns the routed rows and the markers.
+
+    Places are resolved and postings routed once each; all other tables are derived from the two
+    written ones.  ``pages`` are the stored pages, of which failed ones go to the rejects.  With
+    ``tag`` a table that an earlier try completed is kept as it is.
+    """
+    spark = typed.sparkSession
+
+    def written(df: DataFrame, name: str, **how) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(snapshots.write_snapshot(df, root, name, as_of, tag, **how))
+
+    f = first_postings(typed)
+    resolved = written(G.geocode_places(G.distinct_places(f), cache, gazetteer), "map/places")
+    r = written(G.route_postings(f, resolved, previous, as_of, carry=G.CARD_FIELDS), "map/routed")
+    sites = written(G.site_summary(r), "map/site_summary")
+    markers = written(G.marker_layers(r, sites), "map/marker_layers")
+    written(G.site_cards(r), "map/site_cards")
+    rejects = G.unplaced_rejects(r).unionByName(duplicate_rejects(typed)).unionByName(rows_without_url(typed))
+    written(rejects.unionByName(failed_pages(pages)), "rejects", partition_by=["reason"])
+    written(G.extend_geocode_cache(cache, resolved, as_of), "geocode_cache")
+    return r.drop(*G.CARD_FIELDS), markers
+
+
 def publish_map_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF,
                     state: str | None = None) -> DataFrame:
     """The whole map run, writing every table it publishes; returns the routed postings.
 
-    Columns are validated before any row is read (a missing column raises).  The routed
-    table is written once and every output is derived from that copy, which also cuts
-    the lineage of the later steps.  New postings are those that the last map run under ``state``
-    did not store; the alert run keeps a URL set of its own, so neither hides postings from the other.
+    Columns are validated before any row is read (a missing column raises).  New postings are those
+    that the last map run under ``state`` did not store; the alert run keeps a URL set of its own,
+    so neither hides postings from the other.
     """
     root = run_dir(spark, state)
     typed = load_posting_history(stored_postings(spark, tables))
-    f = first_postings(typed)
-    cache = current_geocodes(spark, tables, root)
-    resolved = resolved_places(spark, tables, f, cache)
-    r_path = snapshots.write_snapshot(
-        G.route_postings(f, resolved, previous_urls(spark, tables, root, "map_urls"), as_of), root, "map/routed", as_of
-    )
-    r = spark.read.parquet(r_path)
-    sites = G.site_summary(r)
-    snapshots.write_snapshot(sites, root, "map/site_summary", as_of)
-    snapshots.write_snapshot(G.marker_layers(r, sites), root, "map/marker_layers", as_of)
-    snapshots.write_snapshot(G.site_cards(r, f), root, "map/site_cards", as_of)
-    dups = repeated_rows(typed).select(
-        F.lit("duplicate").alias("reason"), F.col("url").alias("key"), F.lit(None).cast("bigint").alias("run_id"),
-        F.col("seq").cast("string").alias("detail"),
-    )
-    rejects = G.unplaced_rejects(r, f).unionByName(dups).unionByName(rows_without_url(typed))
-    write_rejects(rejects.unionByName(failed_pages(table(spark, tables, "crawl_pages"))), root, as_of)
-    snapshots.write_snapshot(G.extend_geocode_cache(cache, resolved, as_of), root, "geocode_cache", as_of)
+    r, _ = publish_map(typed, current_geocodes(spark, tables, root), table(spark, tables, "gazetteer_places"),
+                       previous_urls(spark, tables, root, "map_urls"), table(spark, tables, "crawl_pages"), root, as_of)
     snapshots.write_snapshot(H.snapshot_urls(typed, as_of), root, "map_urls", as_of)
     return r

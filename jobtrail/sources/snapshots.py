@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,12 +69,13 @@ def write_snapshot(df: DataFrame, root: str, name: str, label: str, tag: str | N
     return path
 
 
-def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest complete snapshot of ``name``, or None when there is none."""
+def latest_snapshot(spark: SparkSession, root: str, name: str,
+                    counts: Callable[[str], bool] = lambda path: True) -> str | None:
+    """Folder of the newest complete snapshot of ``name`` that ``counts``, or None when there is none."""
     base = f"{root.rstrip('/')}/{name}"
     for child in reversed(_children(spark, base)):
         path = f"{base}/{child}"
-        if is_complete(spark, path):
+        if counts(path) and is_complete(spark, path):
             return path
     return None
 
