@@ -2,7 +2,8 @@
 
 Tables are Parquet folders or files named after the table inside one base folder.
 Postings also arrive as CSV (the board's own store) or JSON records (the dashboard
-export); both are read as text and conformed by :mod:`jobtrail.sources.history`.
+export, see :mod:`jobtrail.sources.json_records`); both are read as text and conformed by
+:mod:`jobtrail.sources.history`.
 """
 
 from __future__ import annotations
@@ -62,23 +63,6 @@ def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("seq", F.col("_seq").cast("bigint")).drop("_file", "_pos", "_seq")
 
 
-def read_postings_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Posting records as JSON lines (or one array per file with ``multi_line``).
-
-    A missing path reads as an empty table, as the alert job expects on its first run.
-    """
-    from pyspark.errors import AnalysisException
-
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in POSTING_TEXT_COLUMNS]
-        + [T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())]
-    )
-    try:
-        return spark.read.schema(schema).option("multiLine", multi_line).json(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored crawl pages (``page_id, run_id, kind, url, page_no, fetched_at, html``)."""
     return spark.read.parquet(path)
