@@ -79,14 +79,16 @@ def number_new_rows(firsts: DataFrame, base_seq: int, as_of: str) -> DataFrame:
     )
 
 
-def upsert_postings(typed: DataFrame, sightings: DataFrame, as_of: str, prune: bool = False) -> DataFrame:
+def upsert_postings(typed: DataFrame, sightings: DataFrame, as_of: str, prune: bool = False,
+                    last_seq: int | None = None) -> DataFrame:
     """Merge sightings into the typed history: one row per URL, newest stored row kept.
 
     ``sightings`` are clean sightings of completed runs (exact copies do no harm).  Listed
     and never-seen URLs get ``last_seen = as_of``; new URLs are appended; with ``prune``
     only listed URLs remain.  The sightings are aggregated once per URL (partially in
     each task, so the pinned posting costs one row per task); that one table gives both
-    the listed flag and the first sighting of new URLs.
+    the listed flag and the first sighting of new URLs.  ``last_seq`` is the highest ``seq``
+    so far, where ``typed`` is only a part of the history.
     """
     latest = keep_last(typed, "url", "seq")
     per_url = first_sighting(
@@ -97,7 +99,7 @@ def upsert_postings(typed: DataFrame, sightings: DataFrame, as_of: str, prune: b
     kept = flagged.where(is_listed) if prune else flagged
     kept = kept.withColumn("last_seen", refreshed_last_seen(F.col("last_seen"), is_listed, as_of))
     fresh = per_url.join(latest.select("url"), "url", "left_anti")
-    added = number_new_rows(fresh, max_seq(typed), as_of)
+    added = number_new_rows(fresh, max_seq(typed) if last_seq is None else last_seq, as_of)
     return kept.select(*POSTING_COLUMNS).unionByName(added.select(*POSTING_COLUMNS))
 
 

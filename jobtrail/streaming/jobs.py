@@ -23,6 +23,7 @@ from jobtrail.operators import alerts as A
 from jobtrail.operators import history as H
 from jobtrail.operators.sightings import clean_sightings
 from jobtrail.sources import snapshots
+from jobtrail.sources.buckets import bucketed, read_manifest
 from jobtrail.sources.history import load_posting_history
 from jobtrail.sources.tables import read_table, table_path
 
@@ -206,12 +207,14 @@ def stream_upsert(spark: SparkSession, tables: str, state: str | None = None, as
     """The posting history merged batch by batch with the sightings of completed runs.
 
     Each batch's ``as_of`` is the UTC day of its latest sighting, of completed runs or not, and
-    never earlier than the previous batch's (or the fixed ``as_of`` when given).  One history snapshot is written
-    per batch id; a replayed batch id finds its snapshot and changes nothing.
+    never earlier than the previous batch's (or the fixed ``as_of`` when given).  The history lies in
+    buckets by URL: a batch reads and writes those of its own URLs, and then the manifest of its
+    batch id.  A replayed batch id finds its manifest and changes nothing.
     """
     root = stream_root(spark, state, "upsert", tables)
     runs = read_table(spark, tables, "crawl_runs")
     done = runs.where(F.col("finished_at").isNotNull()).select("run_id")
+    stored = load_posting_history(read_table(spark, tables, "posting_history"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
@@ -219,8 +222,6 @@ def stream_upsert(spark: SparkSession, tables: str, state: str | None = None, as
             return
         prev = _latest_tagged(spark, root, "history", before=batch_id)
         prev_as_of = _latest_tagged(spark, root, "as_of", before=batch_id)
-        base = load_posting_history(read_table(spark, tables, "posting_history")) if prev is None \
-            else spark.read.parquet(prev)
         prev_day = None if prev_as_of is None else spark.read.parquet(prev_as_of).first()[0]
         clean = clean_sightings(batch, origin, dedup=False).join(done, "run_id", "left_semi")
         day = as_of
@@ -228,20 +229,21 @@ def stream_upsert(spark: SparkSession, tables: str, state: str | None = None, as
             batch_day = batch.agg(F.max(F.to_date("seen_at"))).first()[0]
             days = [d for d in (batch_day, prev_day) if d is not None]
             day = str(max(days)) if days else None
-        if day is None:
-            merged = base
-            day_value = prev_day
-        else:
-            merged = H.upsert_postings(base, clean, day, prune=False)
-            day_value = day
-        meta = spark.createDataFrame([(str(day_value) if day_value else None,)], "as_of string")
-        snapshots.write_snapshot(meta.select(F.to_date("as_of").alias("as_of")), root, "as_of", "batch", tag=tag)
-        snapshots.write_snapshot(merged, root, "history", "batch", tag=tag)
+        meta = spark.createDataFrame([(day,)], "as_of string").select(F.to_date("as_of").alias("as_of"))
+        snapshots.write_snapshot(meta, root, "as_of", "batch", tag=tag)
+        if prev is None:
+            merged = stored if day is None else H.upsert_postings(stored, clean, day)
+            bucketed(merged, root, "history", tag)
+            return
+        history = read_manifest(spark, prev, stored.schema)
+        changed = set() if day is None else history.touched(clean.select("url"))
+        part = history.rows(changed)
+        merged = part if day is None else H.upsert_postings(part, clean, day, last_seq=history.last_seq())
+        history.replace(merged, changed, root, "history", tag)
 
     run_batches(sighting_stream(spark, tables), root, merge)
     last = _latest_tagged(spark, root, "history")
-    return load_posting_history(read_table(spark, tables, "posting_history")) if last is None \
-        else spark.read.parquet(last)
+    return stored if last is None else read_manifest(spark, last, stored.schema).rows()
 
 
 # ---------------------------------------------------------------------------------------
