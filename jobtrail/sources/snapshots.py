@@ -14,6 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtrail.session import state_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -100,3 +102,11 @@ def tagged_snapshots(spark: SparkSession, root: str, name: str) -> dict[str, str
         if child.startswith("tag=") and is_complete(spark, f"{base}/{child}"):
             found.setdefault(child.removeprefix("tag=").split("-retry-")[0], f"{base}/{child}")
     return found
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's shared checkpoint folder."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(state_dir(df.sparkSession))
+    return df.checkpoint()
