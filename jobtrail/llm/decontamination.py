@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 
 from jobtrail.llm.common import arrow_pass, documents, steps
 
-#: Length of the q-grams in bytes, and the shortest item that is looked for.
+#: Length of the q-grams in bytes, and the shortest item that may be edited; shorter ones are looked for as they are.
 Q, SHORTEST = 10, 32
+#: A q-gram that an item holds more often, as in a ruled line, is left out where enough others remain.
+MOST_REPEATS = 4
+#: Hits that are counted at a time.
+HITS = 4_000_000
 #: Bytes of benchmark text that one scan of the documents looks for.
 ITEM_BYTES = 4 << 20
 #: Text bytes scanned at a time.
@@ -53,17 +58,33 @@ class Items:
     def __init__(self, items: list[tuple[int, str]], edit_share: float) -> None:
         texts = [(i, plain(t.strip())[0]) for i, t in items if t]
         self.items = [(i, t) for i, t in texts if len(t) >= SHORTEST]
+        self.short = ahocorasick.Automaton()
+        for i, t in texts:
+            if 0 < len(t) < SHORTEST:
+                word = f" {t.decode('latin-1')} "  # bytes as characters, between the blanks around words
+                self.short.add_word(word, (len(word), [*self.short.get(word, (0, []))[1], i]))
+        self.short.make_automaton()
         lengths = np.array([len(t) for _, t in self.items], np.int64)
         # as many edits as leave at least one q-gram to find
         self.edits = np.minimum((edit_share * lengths).astype(np.int64), (lengths - Q) // Q)
         self.least = lengths - Q + 1 - self.edits * Q
         self.bands = np.maximum(self.edits, 1)
-        grams = [q_grams(np.frombuffer(t, np.uint8)) for _, t in self.items] + [np.zeros(0, np.uint64)]
+        grams, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for number, (_, text) in enumerate(self.items):
+            own = q_grams(np.frombuffer(text, np.uint8))
+            _, at, times = np.unique(own, return_inverse=True, return_counts=True)
+            rare = np.flatnonzero(times[at] <= MOST_REPEATS)
+            if (left := self.least[number] - (len(own) - len(rare))) < 1:
+                rare = np.arange(len(own))
+            else:  # a place may share all that is left out, so it needs as many fewer of the others
+                self.least[number] = left
+            grams.append(own[rare])
+            places.append(rare)
         codes = np.concatenate(grams)
         order = np.argsort(codes, kind="stable")
         self.codes = codes[order]
-        self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.owner = np.repeat(np.arange(-1, len(self.items)), [len(g) for g in grams])[order]
+        self.place = np.concatenate(places)[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[(codes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
 
@@ -72,14 +93,19 @@ class Items:
         codes = q_grams(raw)
         at = np.flatnonzero(self.filter[(codes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
         low, high = (np.searchsorted(self.codes, codes[at], side) for side in ("left", "right"))
-        n = high - low
-        entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        item = self.owner[entry]
-        diagonal = np.repeat(at, n) - self.place[entry] + (1 << 32)
-        band = diagonal // (self.bands[item] + 1)
-        # a band and the next one overlap in pairs, so every run of `edits + 1` diagonals lies inside one pair
-        pairs = np.concatenate([item << 40 | band, item << 40 | band - 1])
-        found, counts = np.unique(pairs, return_counts=True)
+        found = counts = np.zeros(0, np.int64)
+        block = np.cumsum(high - low) // HITS  # text full of a repeated q-gram has far more hits than bytes
+        for stop in np.flatnonzero(np.diff(block, append=-1)) + 1 if len(at) else ():
+            start = int(np.searchsorted(block, block[stop - 1]))
+            n = (high - low)[start:stop]
+            entry = np.repeat(low[start:stop] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            item = self.owner[entry]
+            diagonal = np.repeat(at[start:stop], n) - self.place[entry] + (1 << 32)
+            band = diagonal // (self.bands[item] + 1)
+            # a band and the next one overlap in pairs, so every run of `edits + 1` diagonals lies inside one pair
+            pairs, more = np.unique(np.concatenate([item << 40 | band, item << 40 | band - 1]), return_counts=True)
+            found, where = np.unique(np.concatenate([found, pairs]), return_inverse=True)
+            counts = np.bincount(where, np.concatenate([counts, more]), len(found)).astype(np.int64)
         items = found >> 40
         enough = counts >= self.least[items] if len(found) else np.zeros(0, bool)
         for i, b in zip(items[enough].tolist(), (found[enough] & (1 << 40) - 1).tolist()):
@@ -129,6 +155,12 @@ def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema, items: Items) ->
                     start, end, edits = match
                     where = edits, int(places[low + start]), int(places[low + end - 1]) + 1
                     found[doc, item_id] = min(found.get((doc, item_id), where), where)
+        for doc, (text, places) in enumerate(texts) if len(items.short) else ():
+            for last, (length, names) in items.short.iter(f" {text.decode('latin-1')} "):
+                start = last - length + 1  # with the added blank, the place of the item's first letter in the text
+                where = 0, int(places[start]), int(places[start + length - 3]) + 1
+                for item_id in names:
+                    found[doc, item_id] = min(found.get((doc, item_id), where), where)
         rows = [(ids[doc], item_id, start, end, edits) for (doc, item_id), (edits, start, end) in found.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -139,8 +171,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
 
     A place matches when it becomes the item with ``edit_share`` of the item's length in edits,
     or fewer where so many would leave no common q-gram.  Places are UTF-8 bytes of the text as
-    stored.  Null texts hold nothing; null items, items without id and those under 32 bytes are
-    not looked for.  A row with a repeated or null ``doc_id`` is searched like any other; empty
+    stored.  Items under 32 bytes are found only as they are, between blanks or the text's ends.  Null
+    texts hold nothing; null and blank items and those without id are not looked for.  A row with a repeated or null ``doc_id`` is searched like any other; empty
     tables give an empty result.  A large benchmark is looked for in blocks, one scan each.
     """
     spark, texts = docs.sparkSession, documents(docs)
@@ -152,7 +184,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = Items(sorted((r["item_id"], r["text"]) for r in rows), edit_share)
-        if index.items:
+        if index.items or len(index.short):
             found = found.union(arrow_pass(texts, lambda b, s, index=index: _scan(b, s, index), LEAKS))
     return found
 

@@ -23,7 +23,7 @@ from jobtrail.llm.sampling import held_out, labelled_sample
 #: Hashed features; index 0 has no weight and stands for "no feature here".
 TABLE = 1 << 17
 ORDERS = (2, 3, 4)
-#: Words that are labelled as one chain; a longer text is a row of such chains.
+#: Words that are worked on as one chain; a longer text is a row of chains that hand on their messages.
 CHAIN = 64
 #: Text bytes handled at a time.
 BLOCK_BYTES = 1 << 20
@@ -91,26 +91,48 @@ def word_scores(text: bytes, weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(total, starts - starts[0]) + weights[lexicon]
 
 
-def forward_backward(scores: np.ndarray, changes: np.ndarray) -> np.ndarray:
+def _scaled(messages: np.ndarray) -> np.ndarray:
+    """Messages that sum to one, so that long chains neither over- nor underflow."""
+    return messages / messages.sum(axis=-1, keepdims=True)
+
+
+def forward_backward(scores: np.ndarray, changes: np.ndarray, place: np.ndarray | None = None,
+                     used: np.ndarray | None = None) -> np.ndarray:
     """Label probabilities of every word in chains of equal length (words x chains x labels).
 
-    Each step's messages are scaled to sum to one, so long chains neither over- nor underflow.
+    ``place`` is each chain's place in its text: one with place n goes on where the chain before it,
+    with place n - 1, ends.  Without it each chain is a text.  Words not ``used`` stand behind the last one.
     """
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
     step = np.exp(changes)
+    used = np.ones(local.shape[:2], bool) if used is None else used
+    place = np.zeros(local.shape[1], np.int64) if place is None else place
     forward, backward = np.empty_like(local), np.ones_like(local)
     forward[0] = local[0]
+    if place.any():
+        # what a chain makes of any message that enters it, for all chains at once
+        across = np.broadcast_to(np.eye(len(step), dtype=local.dtype), (len(place), *step.shape))
+        for t in range(1, len(local)):
+            more = across @ step * local[t][:, None, :]
+            across = np.where(used[t][:, None, None], more / more.sum(axis=(1, 2), keepdims=True), across)
+        order = np.argsort(place, kind="stable")
+        by_place = np.split(order, np.cumsum(np.bincount(place))[:-1])
+        for chains in by_place[1:]:
+            before = _scaled((forward[0, chains - 1][:, None, :] @ across[chains - 1])[:, 0])
+            forward[0, chains] = before @ step * local[0, chains]
+        for chains in reversed(by_place[1:]):
+            first = (across[chains] @ backward[-1, chains][:, :, None])[:, :, 0]
+            backward[-1, chains - 1] = _scaled((first * local[0, chains]) @ step.T)
     for t in range(1, len(local)):
-        forward[t] = (forward[t - 1] / forward[t - 1].sum(axis=1, keepdims=True)) @ step * local[t]
+        forward[t] = _scaled(forward[t - 1]) @ step * local[t]
     for t in range(len(local) - 2, -1, -1):
-        message = (backward[t + 1] * local[t + 1]) @ step.T
-        backward[t] = message / message.sum(axis=1, keepdims=True)
+        backward[t] = np.where(used[t + 1][:, None], _scaled((backward[t + 1] * local[t + 1]) @ step.T), backward[t + 1])
     both = forward * backward
     return both / both.sum(axis=2, keepdims=True)
 
 
-def in_chains(doc_words: np.ndarray) -> np.ndarray:
-    """Word numbers laid out as chains (words x chains), -1 behind a chain's last word.
+def in_chains(doc_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers laid out as chains (words x chains), -1 behind a text's last word, and each chain's place in its text.
 
     ``doc_words`` has the number of words of each text; no chain holds words of two texts.
     """
@@ -120,17 +142,17 @@ def in_chains(doc_words: np.ndarray) -> np.ndarray:
     begin = (np.cumsum(doc_words) - doc_words)[doc] + ahead * CHAIN
     length = np.minimum(CHAIN, doc_words[doc] - ahead * CHAIN)
     steps_ = np.arange(min(CHAIN, int(length.max(initial=0))))[:, None]
-    return np.where(steps_ < length, begin + steps_, -1)
+    return np.where(steps_ < length, begin + steps_, -1), ahead
 
 
 def word_probabilities(scores: np.ndarray, doc_words: np.ndarray, changes: np.ndarray) -> np.ndarray:
     """Each word's label probabilities, given the words around it (words x labels)."""
     out = np.empty_like(scores)
     if len(scores):
-        places = in_chains(doc_words)
+        places, ahead = in_chains(doc_words)
         padded = np.vstack([scores, np.zeros((1, scores.shape[1]), scores.dtype)])
         used = places >= 0
-        out[places[used]] = forward_backward(padded[places], changes)[used]
+        out[places[used]] = forward_backward(padded[places], changes, ahead, used)[used]
     return out
 
 
@@ -187,7 +209,7 @@ def train(texts: list[tuple[str, str]], rounds: int = 20, rate: float = 0.5, dec
 
 def _neighbour_counts(scores: np.ndarray, changes: np.ndarray, doc_words: np.ndarray) -> np.ndarray:
     """Expected number of each pair of labels on neighbouring words."""
-    places = in_chains(doc_words)
+    places, _ = in_chains(doc_words)
     whole = places[:, places[-1] >= 0]
     if not whole.size:
         return np.zeros_like(changes)

@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 from jobtrail.llm import decontamination as D
+from jobtrail.llm.common import arrow_schema
 
 
 def distance_inside(item, text):
@@ -77,3 +78,29 @@ def test_odd_rows(odd, table, spark):
     assert D.benchmark_leaks(table([]), items).collect() == []
     assert D.benchmark_leaks(odd, items.limit(0)).collect() == []
     assert len(D.plain(" a  b \n")[0]) == len(D.plain(" a  b \n")[1]) and np.all(np.diff(D.plain("a  b")[1]) > 0)
+
+
+def test_short_items_are_found_as_they_are(table, spark):
+    items = spark.createDataFrame([(1, "Ja \n nein"), (2, "ja"), (3, "é"), (4, "JA")], "item_id bigint, text string")
+    docs = table([(1, "ja"), (2, "Sag  JA\tNEIN und é"), (3, "jawohl, neinja"), (4, " ja neinnein ja  nein ")])
+    got = D.benchmark_leaks(docs, items).collect()
+    texts = {1: "ja", 2: "Sag  JA\tNEIN und é", 4: " ja neinnein ja  nein "}
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 2), (1, 4), (2, 1), (2, 2), (2, 3), (2, 4), (4, 1), (4, 2), (4, 4)]
+    for r in got:
+        found = texts[r.doc_id].encode()[r.start_byte:r.end_byte].decode().lower().split()
+        assert r.edits == 0 and found == {1: ["ja", "nein"], 3: ["é"]}.get(r.item_id, ["ja"])
+
+
+def test_ruled_lines_cost_little_and_change_nothing(table, spark, monkeypatch):
+    rng = random.Random(7)
+    # made up for the test: forms with a blank line to fill in, and a text full of such lines
+    items = [(i, made_up(12, rng) + " " + "_" * 60 + " " + made_up(12, rng)) for i in range(30)] + [(99, "_" * 50)]
+    docs = [(1, "_" * 4000), (2, "a " + damaged(items[4][1], 5, rng)), (3, items[7][1].replace("_", "")), (4, "_" * 47)]
+    sizes = []
+    unique = np.unique
+    monkeypatch.setattr(np, "unique", lambda a, **k: sizes.append(len(a)) or unique(a, **k))
+    monkeypatch.setattr(D, "HITS", 20_000)
+    found = list(D._scan(iter(table(docs, 1).select("doc_id", "text").toArrow().to_batches()), arrow_schema(D.LEAKS),
+                         D.Items(items, 0.06)))
+    assert {(r["doc_id"], r["item_id"]) for b in found for r in b.to_pylist()} == {(1, 99), (2, 4), (2, 99), (4, 99)}
+    assert max(sizes) < 100_000

@@ -34,6 +34,22 @@ def test_probabilities_are_those_of_all_labellings():
     assert np.allclose(G.forward_backward(scores, changes)[:, 0], expected)
 
 
+def test_long_texts_are_one_chain(monkeypatch):
+    rng = np.random.default_rng(2)
+    sizes = np.array([0, 3, 40, 1, 16, 9, 8])
+    scores, changes = rng.normal(size=(sizes.sum(), 3)), 2 * rng.normal(size=(3, 3))
+    monkeypatch.setattr(G, "CHAIN", 1000)
+    whole = G.word_probabilities(scores, sizes, changes)
+    begin = 0
+    for size in sizes[sizes > 0]:
+        alone = G.forward_backward(scores[begin:begin + size, None], changes)[:, 0]
+        assert np.allclose(whole[begin:begin + size], alone)
+        begin += size
+    for chain in (1, 2, 4, 8, 15):
+        monkeypatch.setattr(G, "CHAIN", chain)
+        assert np.allclose(G.word_probabilities(scores, sizes, changes), whole)
+
+
 def test_neighbour_counts_are_those_of_all_labellings(monkeypatch):
     monkeypatch.setattr(G, "CHAIN", 4)
     rng = np.random.default_rng(1)
@@ -60,7 +76,8 @@ def test_features_stay_inside_their_word():
 
 def test_chains_hold_every_word_once_and_one_text_each():
     sizes = np.array([0, 3, 130, 0, 64])
-    places = G.in_chains(sizes)
+    places, ahead = G.in_chains(sizes)
+    assert ahead.tolist() == [0, 0, 1, 2, 0]
     used = places[places >= 0]
     assert sorted(used) == list(range(197))
     text = np.repeat(np.arange(5), sizes)

@@ -52,3 +52,16 @@ def test_rows_without_id_or_with_a_shared_one_are_judged_by_their_text(spark, sc
     assert left(corpus_pipeline.without_near_copies, (7, one), (None, [*one, "more"]), (7, other), (3, [*other, "more"])
                 ) == [(3, [*other, "more"]), (7, one)]
     assert left(corpus_pipeline.without_exact_copies, (7, one), (None, one), (None, other)) == [(7, one), (None, other)]
+
+
+def test_columns_of_any_name_come_through_unchanged(spark, scratch):
+    rng = random.Random(6)
+    names = ["_row", "_body", "_id", "__id", "text_sha256", "component_id", "kept", "_ROW2"]
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3)]  # invented words
+    rows = [(i, text, "en", *[f"{name}{i}" for name in names]) for i, text in enumerate([*texts, texts[0], texts[1] + " x"])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    spark.createDataFrame([(1, texts[2])], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for stage, kept in ((corpus_pipeline.without_exact_copies, {0, 1, 2, 4}), (corpus_pipeline.without_near_copies, {0, 1, 2}),
+                        (corpus_pipeline.without_benchmark, {0, 1})):
+        docs = spark.createDataFrame(stage(spark, docs, scratch).collect(), docs.schema)
+        assert sorted(map(tuple, docs.collect())) == [rows[i] for i in sorted(kept)]
