@@ -22,14 +22,23 @@ from jobtrail.llm.packing import packed_documents
 from jobtrail.session import state_dir
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a key of id and text, ``_row``, that is never null."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as keep it apart from the documents' own columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
-def by_row_key(keyed: DataFrame) -> DataFrame:
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of id and text that is never null, and the name of its column."""
+    key = free_name(docs, "_row")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
+
+
+def by_row_key(keyed: DataFrame, key: str) -> DataFrame:
     """The texts with their row keys as ids, for operators that report by ``doc_id``."""
-    return keyed.select(F.col("_row").alias("doc_id"), "text")
+    return keyed.select(F.col(key).alias("doc_id"), "text")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,29 +48,30 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each text; rows that repeat both id and text become one row."""
-    body = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE.decode(), "")
+    text, owner = free_name(docs, "_body"), free_name(docs, "_id")
     dropped = exact_copies(docs).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_id"), "text_sha256").distinct()
-    keyed = docs.withColumn("_body", F.sha2(body, 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("text_sha256"))
-    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "_body"]).select(docs.columns)
+        F.col("doc_id").alias(owner), F.col("text_sha256").alias(text)).distinct()
+    body = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE.decode(), "")
+    keyed = docs.withColumn(text, F.sha2(body, 256))
+    same = keyed["doc_id"].eqNullSafe(dropped[owner]) & (keyed[text] == dropped[text])
+    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", text]).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; one without id only if no other has one."""
-    keyed = with_row_keys(docs)
-    groups = near_copies(by_row_key(keyed)).select(F.col("doc_id").alias("_row"), "component_id").distinct()
-    members = checkpointed(groups.join(keyed.select("_row", "doc_id").distinct(), "_row"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    stay = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return keyed.join(members.join(stay, "_row", "left_anti").select("_row"), "_row", "left_anti").select(docs.columns)
+    keyed, key = with_row_keys(docs)
+    groups = near_copies(by_row_key(keyed, key)).select(F.col("doc_id").alias(key), "component_id").distinct()
+    members = checkpointed(groups.join(keyed.select(key, "doc_id").distinct(), key))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    stay = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    return keyed.join(members.join(stay, key, "left_anti").select(key), key, "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = with_row_keys(docs)
-    leaks = benchmark_leaks(by_row_key(keyed), spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    keyed, key = with_row_keys(docs)
+    leaks = benchmark_leaks(by_row_key(keyed, key), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
