@@ -24,7 +24,7 @@ BATCH_ROWS = 5_000
 PLACE = "file string, start bigint, line bigint, record bigint"
 SCHEMA = ", ".join([PLACE, *(f"{c} string" for c in POSTING_TEXT_COLUMNS), "lat double, lon double"])
 #: Blank characters around records, with the mark that some editors put first.
-BLANK = " \t\r\n﻿"
+BLANK = " \t\r\n\ufeff"
 
 
 class DamagedRecordsError(ValueError):
