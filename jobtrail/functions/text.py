@@ -14,6 +14,11 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+def same_words(c: Column) -> Column:
+    """Text without its case, outer spaces and repeated white space, to compare names by."""
+    return F.lower(F.regexp_replace(strip(c), r"(?U)\s+", " "))
+
+
 def is_blank(c: Column) -> Column:
     """True for NULL or text made only of white space."""
     return c.isNull() | (strip(c) == "")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions.deadlines import add_due_date
 from jobtrail.functions.incentives import has_incentives
 from jobtrail.functions.places import clean_place
-from jobtrail.functions.text import html_escape, strip
+from jobtrail.functions.text import html_escape, same_words, strip
 from jobtrail.operators.ranking import number_in_order, seq_bucket
 
 REGION_QUALIFIER = "Region"
@@ -74,14 +74,38 @@ def geocode_places(places: DataFrame, cache: DataFrame, gazetteer: DataFrame,
 
 def extend_geocode_cache(cache: DataFrame, resolved: DataFrame, as_of: str) -> DataFrame:
     """The cache plus places newly resolved from the gazetteer; old entries never change."""
+    return add_to_cache(cache, resolved.where(F.col("source").isin("region", "bare")), as_of)
+
+
+def add_to_cache(cache: DataFrame, found: DataFrame, as_of: str) -> DataFrame:
+    """The cache plus the places in ``found`` that it lacks."""
     fresh = (
-        resolved.where(F.col("source").isin("region", "bare"))
-        .join(cache.select("place"), "place", "left_anti")
+        found.join(cache.select("place"), "place", "left_anti")
         .select("place", "lat", "lon", F.to_timestamp(F.lit(as_of)).alias("cached_at"))
     )
     return cache.select("place", "lat", "lon", "cached_at").unionByName(fresh)
 
 
+def recover_unplaced(unplaced: DataFrame, cache: DataFrame, gazetteer: DataFrame,
+                     qualifier: str = REGION_QUALIFIER) -> DataFrame:
+    """The known town that each place without coordinates starts with, and where that town is.
+
+    ``unplaced`` has ``place`` and ``n_postings``.  The town is the longest run of whole words at
+    the start of the place that the cache or the gazetteer knows; its coordinates are the cache's, else
+    those of the qualified entry, else of the bare one.  NULL where no town is found.
+    """
+    answers = gazetteer.where(F.col("qualifier").isNull() | (F.col("qualifier") == qualifier)).select(
+        same_words(F.col("name")).alias("town"), F.when(F.col("qualifier").isNull(), 3).otherwise(2).alias("rank"), "lat", "lon")
+    known = cache.select(same_words(F.col("place")).alias("town"), F.lit(1).alias("rank"), "lat", "lon").unionByName(answers) \
+        .where("town <> ''").groupBy("town").agg(F.min(F.struct("rank", "lat", "lon")).alias("at"))
+    longest = known.agg(F.max(F.size(F.split("town", " ")))).first()[0] or 0
+    words = F.slice(F.split(same_words(F.col("place")), " "), 1, longest)
+    starts = F.transform(words, lambda _, i: F.array_join(F.slice(words, 1, i + 1), " "))
+    found = unplaced.select("place", F.explode(starts).alias("town")).join(known, "town").groupBy("place").agg(
+        F.max_by(F.struct("town", "at.lat", "at.lon"), F.length("town")).alias("best"))
+    return unplaced.join(found, "place", "left").select("place", "n_postings", "best.town", "best.lat", "best.lon")
+
+
 def attach_coordinates(first: DataFrame, cache: DataFrame) -> DataFrame:
     """Cleaned place and cache coordinates (exact place match only) for every row."""
     coords = cache.groupBy("place").agg(F.min(F.struct("lat", "lon")).alias("_c"))

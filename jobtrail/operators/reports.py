@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions.deadlines import ACTIVE, OPEN_UNTIL_FILLED, add_due_date, add_due_status
@@ -103,3 +103,47 @@ def incentive_share_by_place(first: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_postings"), F.count_if("inc").alias("n_incentives"))
         .withColumn("share", F.col("n_incentives") / F.col("n_postings"))
     )
+
+
+def vacancy_trends(sightings: DataFrame, as_of: str, active_days: int = 7, default_city: str = DEFAULT_CITY) -> DataFrame:
+    """Per dashboard location and month: postings that opened, that closed, and that stayed open.
+
+    A posting opens in the month of its first sighting and closes in that of its last, unless it was
+    seen within ``active_days`` before ``as_of``.  Later sightings are left out.  A location has a row
+    for every month from its first opening to ``as_of``.
+    """
+    today = F.lit(as_of).cast("date")
+    month = lambda day: F.trunc(day, "month").alias("month")
+    postings = sightings.where(F.to_date("seen_at") <= today).groupBy("url").agg(
+        F.min(F.struct("seen_at", "sighting_id", "location")).alias("first"), F.to_date(F.max("seen_at")).alias("last")
+    ).select(display_place(F.col("first.location"), default_city).alias("display_place"),
+             F.to_date("first.seen_at").alias("opened"), "last")
+    opened = postings.select("display_place", month("opened"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = postings.where(F.datediff(today, "last") > active_days).select(
+        "display_place", month("last"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    changes = opened.unionByName(closed).groupBy("display_place", "month").agg(
+        F.sum("opened").alias("n_opened"), F.sum("closed").alias("n_closed"))
+    so_far = Window.partitionBy("display_place").orderBy("month")
+    following = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.trunc(today, "month"))
+    n_open = F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far)
+    spans = changes.select("*", n_open.alias("n_open"), following.alias("_until"))
+    each = spans.select("*", F.explode(F.sequence("month", "_until", F.expr("interval 1 month"))).alias("_month"))
+    in_month = lambda n: F.when(F.col("_month") == F.col("month"), F.col(n)).otherwise(0).cast("bigint").alias(n)
+    return each.select("display_place", F.col("_month").alias("month"), in_month("n_opened"), in_month("n_closed"), "n_open")
+
+
+def incentive_offers(latest: DataFrame, as_of: str) -> DataFrame:
+    """Per cleaned place: open postings, how many offer a sum, the median offer and the best one.
+
+    A posting's offer is the largest dollar sum in its incentives.  Places without an offer are left out.
+    """
+    sums = F.transform(F.regexp_extract_all("incentives", F.lit(r"\$([0-9][0-9,]*(?:\.[0-9]+)?)")),
+                       lambda s: F.replace(s, F.lit(","), F.lit("")).cast("double"))
+    offers = add_due_status(latest.select("url", "location", "incentives", "due_text"), as_of).select(
+        "url", F.col("status").isin(*OPEN_STATUSES).alias("is_open"), clean_place(F.col("location")).alias("place"),
+        F.array_max(sums).alias("offer"))
+    best = F.min(F.when(F.col("offer").isNotNull(), F.struct((-F.col("offer")).alias("minus"), "url")))
+    return offers.where(F.col("is_open") & F.col("place").isNotNull()).groupBy("place").agg(
+        F.count(F.lit(1)).alias("n_open"), F.count("offer").alias("n_offers"), F.median("offer").alias("median_offer"),
+        F.max("offer").alias("top_offer"), best.alias("_best")
+    ).where("n_offers > 0").select("place", "n_open", "n_offers", "median_offer", "top_offer", F.col("_best.url").alias("top_url"))

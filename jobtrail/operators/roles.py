@@ -12,21 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.places import clean_place
-from jobtrail.functions.text import strip
+from jobtrail.functions.text import same_words
 from jobtrail.sources.snapshots import checkpointed
 
 
-def _same_words(text: Column) -> Column:
-    """Text without its case, outer spaces and repeated white space."""
-    return F.lower(F.regexp_replace(strip(text), r"(?U)\s+", " "))
-
-
 def advertised_roles(sightings: DataFrame) -> DataFrame:
     """``url, title, place, opened, closed`` of each posting, worded as in its earliest sighting."""
     per_url = sightings.where(F.col("url").isNotNull()).groupBy("url").agg(
         F.min(F.struct("seen_at", "sighting_id", "title", "location")).alias("_f"), F.max("seen_at").alias("_last"))
     return per_url.select(
-        "url", _same_words(F.col("_f.title")).alias("title"), _same_words(clean_place(F.col("_f.location"))).alias("place"),
+        "url", same_words(F.col("_f.title")).alias("title"), same_words(clean_place(F.col("_f.location"))).alias("place"),
         F.to_date("_f.seen_at").alias("opened"), F.to_date("_last").alias("closed"))
 
 

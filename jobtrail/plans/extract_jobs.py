@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from jobtrail import DEFAULT_AS_OF
 from jobtrail.operators import extract as X
 from jobtrail.operators import history as Hy
+from jobtrail.operators.fetches import plan_detail_fetches
 from jobtrail.operators.postings import keep_last
 from jobtrail.operators.sightings import first_sighting
 from jobtrail.plans.common import current_history, history, latest, table
+from jobtrail.plans.history_jobs import all_sightings
 from jobtrail.session import run_dir
 from jobtrail.sources import snapshots
 from jobtrail.sources.history import POSTING_COLUMNS
@@ -131,6 +133,16 @@ def build_postings_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS
     )
 
 
+def plan_detail_fetches_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Detail pages to fetch next, for postings sighted, fed or listed on stored result pages, and undated ones."""
+    stored = pages(spark, tables)
+    fetched = stored.select("page_id", F.to_date("fetched_at").alias("listed_on"))
+    on_pages = X.extract_listings(X.result_pages(stored)).select("page_id", "url").join(fetched, "page_id")
+    listed = all_sightings(spark, tables).select("url", F.to_date("seen_at").alias("listed_on")) \
+        .unionByName(on_pages.select("url", "listed_on"))
+    return plan_detail_fetches(listed, latest(spark, tables), stored.where("kind = 'detail'"))
+
+
 def _latest_run(spark: SparkSession, tables: str) -> int | None:
     row = pages(spark, tables).agg(F.max("run_id")).first()
     return None if row is None else row[0]

@@ -50,6 +50,19 @@ def extend_geocode_cache_run(spark: SparkSession, tables: str, as_of: str = DEFA
     return spark.read.parquet(snapshots.write_snapshot(extended, root, "geocode_cache", as_of))
 
 
+def recover_unplaced_run(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF,
+                         state: str | None = None) -> DataFrame:
+    """Find the towns of places that the geocoder missed, and add them to the cache that the next map reads."""
+    root = run_dir(spark, state)
+    cache, gazetteer = current_geocodes(spark, tables, root), table(spark, tables, "gazetteer_places")
+    places = G.distinct_places(first(spark, tables))
+    missed = G.geocode_places(places, cache, gazetteer).where("source is null").select("place")
+    found = G.recover_unplaced(places.join(missed, "place", "left_semi"), cache, gazetteer)
+    written = spark.read.parquet(snapshots.write_snapshot(found, root, "recovered_places", as_of))
+    snapshots.write_snapshot(G.add_to_cache(cache, written.where("lat is not null"), as_of), root, "geocode_cache", as_of)
+    return written
+
+
 def attach_prices_job(spark: SparkSession, tables: str) -> DataFrame:
     return G.attach_prices(first(spark, tables), table(spark, tables, "locality_prices"))
 

@@ -270,7 +270,7 @@ PARSE_DUE_DATES_SQL = f"""WITH {TYPED}, {_parse_steps('typed', 'due_text', 'due_
 SELECT seq, due_text, due_date, coalesce(due_date < DATE '2025-06-15', false) AS is_expired FROM pd9"""
 
 
-def _status_steps(src: str, out: str = "status") -> str:
+def status_steps(src: str, out: str = "status") -> str:
     """CTEs adding the dashboard status of ``due_text`` as ``out`` (view ``st9``)."""
     return f"""st0 AS (SELECT *, lower(trim(due_text, {_WS})) AS t0 FROM {src}),
 st1 AS (SELECT *, replace(regexp_replace(regexp_replace(t0, '^is\\s+', ''), '(\\d+)(st|nd|rd|th)\\b', '\\1', 'g'),
@@ -291,21 +291,22 @@ st9 AS (SELECT * EXCLUDE (t0, c3, spaced, d1, d2, dd),
        WHEN dd < DATE '2025-06-15' THEN 'Expired' ELSE 'Active' END AS {out} FROM st8)"""
 
 
-DUE_STATUS_SQL = f"""WITH {_status_steps('posting_history')}
+DUE_STATUS_SQL = f"""WITH {status_steps('posting_history')}
 SELECT CAST(seq AS BIGINT) AS seq, due_text, status FROM st9"""
 
-_DISPLAY = f"""CASE WHEN location IS NULL OR trim(location, {_WS}) = ''
+DISPLAY = f"""CASE WHEN location IS NULL OR trim(location, {_WS}) = ''
          OR lower(location) IN ('n/a', 'statewide', 'location negotiable')
          OR lower(location) LIKE '%multiple locations%' OR cut = '' THEN 'Sydney'
        ELSE upper(substr(cut, 1, 1)) || substr(cut, 2) END"""
 
-ACTIVE_BY_LOCATION_SQL = f"""WITH {_status_steps('posting_history')},
-lab AS (SELECT status, location, trim(split_part(trim(split_part(trim(location, {_WS}), '|', 1), {_WS}), ',', 1),
-    {_WS}) AS cut FROM st9)
-SELECT {_DISPLAY} AS display_place, count(*) AS n_postings
+DISPLAY_CUT = f"trim(split_part(trim(split_part(trim(location, {_WS}), '|', 1), {_WS}), ',', 1), {_WS})"
+
+ACTIVE_BY_LOCATION_SQL = f"""WITH {status_steps('posting_history')},
+lab AS (SELECT status, location, {DISPLAY_CUT} AS cut FROM st9)
+SELECT {DISPLAY} AS display_place, count(*) AS n_postings
 FROM lab WHERE status IN ('Active', 'Open Until Filled') GROUP BY 1"""
 
-COUNTS_BY_DUE_DATE_SQL = f"""WITH {TYPED}, {LATEST}, {_status_steps('latest')},
+COUNTS_BY_DUE_DATE_SQL = f"""WITH {TYPED}, {LATEST}, {status_steps('latest')},
 {_parse_steps('st9', 'due_text', 'due_date', 'pd')}
 SELECT status, due_date, count(*) AS n_postings FROM pd9 GROUP BY status, due_date"""
 
@@ -389,12 +390,12 @@ SELECT outcome, url, CAST(NULL AS BIGINT), location FROM routed2 WHERE outcome I
 EXPIRING_SOON_SQL = f"""WITH {TYPED}, {LATEST}, {_parse_steps('latest', 'due_text', 'due_date', 'pd')},
 lab AS (SELECT url, due_date, last_seen, location,
   trim(split_part(trim(split_part(trim(location, {_WS}), '|', 1), {_WS}), ',', 1), {_WS}) AS cut FROM pd9)
-SELECT url, {_DISPLAY} AS display_place, due_date, CAST(date_diff('day', DATE '2025-06-15', due_date) AS INTEGER)
+SELECT url, {DISPLAY} AS display_place, due_date, CAST(date_diff('day', DATE '2025-06-15', due_date) AS INTEGER)
   AS days_left
 FROM lab WHERE due_date BETWEEN DATE '2025-06-15' AND DATE '2025-06-22'
   AND NOT coalesce(date_diff('day', last_seen, DATE '2025-06-15') > 60, false)"""
 
-SUBSCRIBER_COVERAGE_SQL = f"""WITH {TYPED}, {LATEST}, {_SUBS}, {_status_steps('latest')},
+SUBSCRIBER_COVERAGE_SQL = f"""WITH {TYPED}, {LATEST}, {_SUBS}, {status_steps('latest')},
 openp AS (SELECT *, {_ALERT_INC} AS has_incentives FROM st9 WHERE status IN ('Active', 'Open Until Filled'))
 SELECT s.subscriber_id, CAST(len(s.terms) AS INTEGER) AS n_terms,
   count(o.url) AS n_open
@@ -424,3 +425,15 @@ SELECT url, min(day) AS session_start, max(day) + 61 AS session_end, sum(n) AS n
 # one micro-batch holds the whole table, so its as_of is the day of its latest completed sighting
 STREAM_UPSERT_SQL = f"WITH {TYPED}, {LATEST}, {CLEAN}, " + _UPSERT_BODY.replace(
     "DATE '2025-06-15'", "(SELECT max(CAST(seen_at AS DATE)) FROM cs)") + " SELECT * FROM merged"
+
+# the longest known name that a place equals or that a space follows in it
+RECOVER_UNPLACED_SQL = f"""WITH {TYPED}, {FIRST}, {PLACES}, {_GEOCODE},
+lost AS (SELECT p.place, count(*) AS n_postings, any_value(regexp_replace(lower(trim(p.place, {_WS})), '\\s+', ' ', 'g')) AS k
+         FROM placed p JOIN geo USING (place) WHERE geo.c IS NULL GROUP BY p.place),
+known AS (SELECT regexp_replace(lower(trim(name, {_WS})), '\\s+', ' ', 'g') AS town, rank, lat, lon FROM (
+  SELECT place AS name, 1 AS rank, lat, lon FROM geocode_cache
+  UNION ALL SELECT name, CASE WHEN qualifier IS NULL THEN 3 ELSE 2 END, lat, lon FROM gazetteer_places
+  WHERE qualifier IS NULL OR qualifier = 'Region')),
+hits AS (SELECT l.*, t.town, t.lat, t.lon, row_number() OVER (PARTITION BY place ORDER BY length(town) DESC, rank, lat, lon) AS rn
+         FROM lost l LEFT JOIN known t ON town <> '' AND starts_with(k || ' ', town || ' '))
+SELECT place, n_postings, town, lat, lon FROM hits WHERE rn = 1"""
