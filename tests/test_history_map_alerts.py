@@ -165,6 +165,25 @@ def test_match_subscriptions_against_brute_force(spark):
     assert cov[3][0] == 1 and cov[5][0] == 0 and cov[7][0] == 2
 
 
+def test_equal_criteria_are_matched_once(spark):
+    # subscriptions made up for the test: the first three ask for the same in different words
+    subs = spark.createDataFrame(
+        [(1, "a@x", "Dubbo, ,orange", None), (2, "b@x", " ORANGE,dubbo,Dubbo", False), (3, "c@x", "orange,dubbo", False),
+         (4, "d@x", "dubbo", True), (5, "e@x", None, False), (6, "f@x", " ,", None), (7, "g@x", "", True), (8, "h@x", "moree", None)],
+        "subscriber_id long, email string, locations string, incentives_only boolean")
+    posts = spark.createDataFrame(
+        [("u1", 1, "Nurse", "North Dubbo", None, "5 July 2025"), ("u2", 2, "Nurse", "Orange", "Incentive: $5", None),
+         ("u3", 3, "Midwife", None, None, None), ("u4", 4, "Midwife", "Parkes", "annual leave", " ")],
+        "url string, seq long, title string, location string, incentives string, due_text string")
+    assert A.match_criteria(posts, A.with_criteria(subs)).count() == 2 + 4 + 2
+    got = {r.subscriber_id: r for r in A.subscriber_digests(posts, subs).collect()}
+    assert {k: [i.url for i in r["items"]] for k, r in got.items()} == {
+        1: ["u1", "u2"], 2: ["u1", "u2"], 3: ["u1", "u2"], 5: ["u1", "u2", "u3", "u4"], 6: ["u1", "u2", "u3", "u4"], 7: ["u2", "u4"]}
+    assert got[2].email == "b@x"
+    plain = A.alert_digest(A.match_subscriptions(posts, subs, carry=["due_text"]), subs)
+    assert {r.subscriber_id: r for r in plain.collect()} == got
+
+
 def test_digests(spark):
     matches = spark.createDataFrame(
         [(1, 5, "B", None, None, True, "u5"), (1, 2, "A", " ", "5 July 2025", False, "u2"), (2, 9, "C", "X", "", False, "u9")],
