@@ -2,6 +2,7 @@
 
 import html
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from jobtrail.functions import html_pages as Hp
@@ -189,3 +190,15 @@ def test_scheme_names_are_no_patterns(spark):
     page = spark.createDataFrame([(text, None, text)], "description string, italic_text string, page_text string")
     got = X.incentive_mentions(page, "C++ (Rural) Scheme").first().scheme_matches
     assert got == ["up to $900 under the c++ (rural) scheme"]
+
+
+def test_page_pass_holds_few_pages_at_a_time(monkeypatch):
+    monkeypatch.setattr(X, "PASS_BYTES", 300)
+    html = [None, "<p>a</p>" * 10, "<p>b</p>" * 100, "", *["<p>c</p>" * 12] * 7, None]
+    n = len(html)
+    pages = pa.RecordBatch.from_pydict({
+        "page_id": pa.array(range(n), pa.int64()), "run_id": pa.array([1] * n, pa.int64()), "url": ["u"] * n,
+        "fetched_at": pa.array([None] * n, pa.timestamp("us", "UTC")), "html": pa.array(html, pa.string())})
+    done = list(X._detail_batches(iter([pages, pages.slice(0, 0)]), "job_description"))
+    assert [i for b in done for i in b.column("page_id").to_pylist()] == list(range(n))
+    assert max(b.num_rows for b in done) == 4
