@@ -26,7 +26,7 @@ ORDERS = (2, 3, 4)
 #: Words that are worked on as one chain; a longer text is a row of chains that hand on their messages.
 CHAIN = 64
 #: Text bytes handled at a time.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 UNKNOWN = "und"
 POWERS = np.cumprod(np.full(64, 0x100000001B3, np.uint64))
 
