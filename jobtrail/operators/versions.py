@@ -1,8 +1,8 @@
 """The wordings a posting had on the board over time.
 
 The pinned posting is on every result page, so no step orders all sightings of a posting in one
-task.  They are cut into days; each day's unbroken runs of one wording are found on their own, and
-joined across midnight by a table that holds one row for each posting and day.
+task.  They are cut into weeks; each week's unbroken runs of one wording are found on their own, and
+joined across Sunday midnight by a table that holds one row for each posting and week.
 """
 
 from __future__ import annotations
@@ -13,35 +13,44 @@ from pyspark.sql import functions as F
 from jobtrail.functions.incentives import has_incentives
 
 
-def _runs_of_days(sightings: DataFrame) -> DataFrame:
-    """Unbroken runs of one title and location within each posting's day, numbered from 1 a day."""
-    in_order = Window.partitionBy("url", "_day").orderBy("seen_at", "sighting_id")
-    wording = F.struct("title", "location")
+def _runs_of_weeks(sightings: DataFrame) -> DataFrame:
+    """Unbroken runs of one title and location within each posting's week, numbered from 1 a week.
+
+    Exact repeats of a sighting stand next to each other and count once.
+    """
+    in_order = Window.partitionBy("url", "_week").orderBy("seen_at", "sighting_id", "fed")
+    wording, itself = F.struct("title", "location"), F.struct("seen_at", "sighting_id", "fed")
     changed = (~wording.eqNullSafe(F.lag(wording).over(in_order))).cast("long")
-    dated = sightings.select("url", "sighting_id", "seen_at", "title", "location", F.to_date("seen_at").alias("_day"))
-    return dated.withColumn("_changed", changed).withColumn("_run", F.sum("_changed").over(in_order)) \
-        .groupBy("url", "_day", "_run", "title", "location") \
-        .agg(F.min("seen_at").alias("valid_from"), F.count(F.lit(1)).alias("n_sightings"))
+    counts = (~itself.eqNullSafe(F.lag(itself).over(in_order))).cast("long")
+    # both uses of the runs need the same rows, so that Spark shuffles the sightings once for them
+    dated = sightings.where("url is not null and seen_at is not null").select(
+        "url", "sighting_id", "fed", "seen_at", "title", "location", F.trunc("seen_at", "week").alias("_week")
+    ).where("_week is not null")
+    return dated.withColumn("_changed", changed).withColumn("_counts", counts) \
+        .withColumn("_run", F.sum("_changed").over(in_order)) \
+        .groupBy("url", "_week", "_run", "title", "location") \
+        .agg(F.min("seen_at").alias("valid_from"), F.sum("_counts").alias("n_sightings"))
 
 
 def posting_versions(sightings: DataFrame) -> DataFrame:
     """One row for each posting and wording that it kept without a break, numbered from 1.
 
-    ``sightings`` are cleaned ones without exact repeats.  A wording that returns is a new version; NULL
-    equals NULL.  ``valid_to`` is the start of the next version, NULL for the last one.
-    ``incentives_added`` marks titles that offer incentives where the version before didn't.
+    ``sightings`` are cleaned ones; ``fed`` tells the feed's from the crawl's, which may use the same ids.
+    A wording that returns is a new version; NULL equals NULL.  ``valid_to`` is the start of the next
+    version, NULL for the last one.  ``incentives_added`` marks titles that offer incentives where the
+    version before didn't.
     """
-    runs = _runs_of_days(sightings)
+    runs = _runs_of_weeks(sightings)
     wording = F.struct("title", "location")
-    days = runs.groupBy("url", "_day").agg(
+    weeks = runs.groupBy("url", "_week").agg(
         F.max("_run").alias("_runs"), F.min_by(wording, "_run").alias("_first"), F.max_by(wording, "_run").alias("_last"))
-    by_day = Window.partitionBy("url").orderBy("_day")
-    goes_on = F.col("_first").eqNullSafe(F.lag("_last").over(by_day)).cast("long")
-    days = days.select("url", "_day", "_runs", goes_on.alias("_goes_on"))
-    before = F.coalesce(F.sum(F.col("_runs") - F.col("_goes_on")).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+    by_week = Window.partitionBy("url").orderBy("_week")
+    goes_on = F.col("_first").eqNullSafe(F.lag("_last").over(by_week)).cast("long")
+    weeks = weeks.select("url", "_week", "_runs", goes_on.alias("_goes_on"))
+    before = F.coalesce(F.sum(F.col("_runs") - F.col("_goes_on")).over(by_week.rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))
-    shifts = days.select("url", "_day", (before - F.col("_goes_on")).alias("_shift"))
-    versions = runs.join(shifts, ["url", "_day"]).groupBy(
+    shifts = weeks.select("url", "_week", (before - F.col("_goes_on")).alias("_shift"))
+    versions = runs.join(shifts, ["url", "_week"]).groupBy(
         "url", (F.col("_shift") + F.col("_run")).alias("version"), "title", "location"
     ).agg(F.min("valid_from").alias("valid_from"), F.sum("n_sightings").alias("n_sightings"))
 

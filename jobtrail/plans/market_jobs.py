@@ -32,7 +32,7 @@ def reconcile_history_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def posting_versions_job(spark: SparkSession, tables: str) -> DataFrame:
-    return posting_versions(all_sightings(spark, tables, dedup=True))
+    return posting_versions(all_sightings(spark, tables))
 
 
 def vacancy_trends_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

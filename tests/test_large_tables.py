@@ -1,13 +1,28 @@
 """Plans that keep a task's memory and the shuffled rows small, and the results of the steps that they changed."""
 
+import datetime as dt
+import random
 
 from jobtrail.operators.alerts import subscriber_digests
+from jobtrail.operators.versions import posting_versions
+
+SIGHTINGS = "url string, sighting_id bigint, seen_at timestamp, title string, location string, fed boolean"
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def made_up_sightings():
+    """Sightings made up for the test: few URLs over five weeks, equal times, ids that crawl and feed share, copies."""
+    random.seed(5)
+    start = dt.datetime(2025, 5, 1)
+    seen = {(random.choice("abc"), n % 150, start + dt.timedelta(hours=9 * random.randrange(90)),
+             random.choice(["Nurse", "Nurse", "Nurse - incentives offered"]), random.choice(["Dubbo", "Dubbo", None]), n >= 150)
+            for n in range(300)}
+    return sorted(seen, key=str), sorted(seen, key=str)[::7]
+
+
 def test_readers_look_up_their_digests(spark, scratch):
     posts = [(f"u{n}", n, "Nurse", "Dubbo", None, None) for n in range(5)]
     subs = [(n, f"{n}@example.org", "", False) for n in range(9)]  # made up for the test
@@ -19,3 +34,21 @@ def test_readers_look_up_their_digests(spark, scratch):
     assert sorted((r.subscriber_id, r.n_items, len(r["items"])) for r in found.collect()) == [(n, 5, 5) for n in range(9)]
     joins = [line for line in plan(found).split("== Initial Plan ==")[0].splitlines() if "Join [criteria" in line and "_part" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_versions_shuffle_their_sightings_once(spark):
+    seen, copies = made_up_sightings()
+    versions = posting_versions(spark.createDataFrame(seen + copies, SIGHTINGS))
+    want = []
+    for url in "abc":
+        runs = []
+        for r in sorted((r for r in seen if r[0] == url), key=lambda r: (r[2], r[1], r[5])):
+            if not runs or runs[-1][:2] != [r[3], r[4]]:
+                runs.append([r[3], r[4], r[2], 0])
+            runs[-1][3] += 1
+        for n, (title, location, at, count) in enumerate(runs):
+            added = n > 0 and "incentives" in title and "incentives" not in runs[n - 1][0]
+            want.append((url, n + 1, title, location, at, runs[n + 1][2] if n + 1 < len(runs) else None, count, added))
+    assert sorted(map(tuple, versions.collect()), key=lambda r: r[:2]) == want
+    steps = plan(versions).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in steps
