@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from jobtrail.operators.alerts import subscriber_digests
+from jobtrail.operators.sightings import clean_sightings
 from jobtrail.operators.versions import posting_versions
 
 SIGHTINGS = "url string, sighting_id bigint, seen_at timestamp, title string, location string, fed boolean"
@@ -36,6 +37,15 @@ def test_readers_look_up_their_digests(spark, scratch):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_copies_are_dropped_after_the_shuffle(spark):
+    raw = spark.createDataFrame([(1, 1, None, 1, 1, "a", "/a", "Nurse", "Dubbo")] * 3, "sighting_id bigint, run_id bigint, "
+                                "seen_at timestamp, page_no int, pos int, listing_id string, url string, title string, location string")
+    clean = clean_sightings(raw)
+    steps = plan(clean)
+    assert clean.count() == 1
+    assert steps.rindex("Aggregate") < steps.index("Exchange")  # the plan's top comes first
+
+
 def test_versions_shuffle_their_sightings_once(spark):
     seen, copies = made_up_sightings()
     versions = posting_versions(spark.createDataFrame(seen + copies, SIGHTINGS))
