@@ -116,6 +116,15 @@ def _earliest_once(key, chunks, state):
         yield best[[f.name for f in NEW_SCHEMA.fields]]
 
 
+def _earliest_of_each(chunks):
+    """The earliest sighting of each URL in every chunk of rows.
+
+    Only a batch's earliest one can matter, so the pinned posting reaches the join as one row for a chunk.
+    """
+    for chunk in chunks:
+        yield chunk.sort_values(["seen_at", "sighting_id"], kind="stable").drop_duplicates("url")
+
+
 def new_posting_stream(spark: SparkSession, tables: str, origin: str = DEFAULT_ORIGIN,
                        max_files: int | None = None) -> DataFrame:
     """Streaming rows of posting URLs first sighted now and not stored, each URL once.
@@ -129,7 +138,8 @@ def new_posting_stream(spark: SparkSession, tables: str, origin: str = DEFAULT_O
     stored = load_posting_history(read_table(spark, tables, "posting_history")).select("url") \
         .where(F.col("url").isNotNull())
     clean = clean_sightings(sighting_stream(spark, tables, max_files), origin, dedup=False)
-    fresh = clean.select(*NEW_POSTING_COLUMNS).join(stored, "url", "left_anti")
+    earliest = clean.select(*NEW_POSTING_COLUMNS).mapInPandas(_earliest_of_each, NEW_SCHEMA)
+    fresh = earliest.join(stored, "url", "left_anti")
     return fresh.groupBy("url").applyInPandasWithState(
         _earliest_once, NEW_SCHEMA, EMITTED_STATE, "append", "NoTimeout"
     )
@@ -185,11 +195,12 @@ def stream_alerts(spark: SparkSession, tables: str, state: str | None = None,
         batch.persist()  # the matching reads it several times
         posts = batch.select("url", F.lit(None).cast("bigint").alias("seq"), "title", "location",
                            F.lit(None).cast("string").alias("incentives"))
-        matches = A.match_subscriptions(posts, subs)
-        digests = matches.groupBy("subscriber_id").agg(
-            F.count(F.lit(1)).alias("n_items"), F.array_sort(F.collect_list("url")).alias("urls")
-        ).select("subscriber_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "n_items", "urls")
-        snapshots.write_snapshot(digests, root, "outbox", "batch", tag=_tag(batch_id))
+        wanted = A.with_criteria(subs)
+        lists = A.match_criteria(posts, wanted).groupBy("criteria").agg(
+            F.count(F.lit(1)).alias("n_items"), F.array_sort(F.collect_list("url")).alias("urls"))
+        digests = A.hand_out(lists, wanted.select("subscriber_id", "criteria").distinct()).select(
+            "subscriber_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "n_items", "urls")
+        snapshots.write_snapshot(digests, root, "outbox", "batch", tag=_tag(batch_id), long_rows=True)
         batch.unpersist()
 
     run_batches(new_posting_stream(spark, tables, origin), root, deliver)
