@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from jobtrail.operators.alerts import subscriber_digests
-from jobtrail.operators.sightings import clean_sightings
+from jobtrail.operators.sightings import clean_sightings, first_sighting, sighted_wordings
 from jobtrail.operators.versions import posting_versions
 
 SIGHTINGS = "url string, sighting_id bigint, seen_at timestamp, title string, location string, fed boolean"
@@ -46,6 +46,18 @@ def test_copies_are_dropped_after_the_shuffle(spark):
     assert steps.rindex("Aggregate") < steps.index("Exchange")  # the plan's top comes first
 
 
+def test_first_sightings_without_sorting_the_input(spark):
+    seen, copies = made_up_sightings()
+    seen = [r for r in seen if not r[5]] + [("d", 7, None, "Nurse", None, False), ("d", 1, dt.datetime(1, 1, 2), "Aide", "Moree", False)]
+    wordings = sighted_wordings(spark.createDataFrame(seen + copies[:0], SIGHTINGS).drop("fed"))
+    assert "SortAggregate" not in plan(wordings)
+    first = {}
+    for r in sorted(seen, key=lambda r: (r[2] or dt.datetime.min, r[1])):
+        first.setdefault(r[0], (r[1], r[2], r[3], r[4]))
+    got = first_sighting(wordings).select("url", "sighting_id", "seen_at", "title", "location").collect()
+    assert {r.url: tuple(r)[1:] for r in got} == first
+
+
 def test_versions_shuffle_their_sightings_once(spark):
     seen, copies = made_up_sightings()
     versions = posting_versions(spark.createDataFrame(seen + copies, SIGHTINGS))
