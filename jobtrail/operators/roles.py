@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.places import clean_place
 from jobtrail.functions.text import same_words
+from jobtrail.operators.sightings import sighted_wordings
 from jobtrail.sources.snapshots import checkpointed
 
 
 def advertised_roles(sightings: DataFrame) -> DataFrame:
     """``url, title, place, opened, closed`` of each posting, worded as in its earliest sighting."""
-    per_url = sightings.where(F.col("url").isNotNull()).groupBy("url").agg(
-        F.min(F.struct("seen_at", "sighting_id", "title", "location")).alias("_f"), F.max("seen_at").alias("_last"))
+    seen = sightings.where(F.col("url").isNotNull()).select("url", "seen_at", "sighting_id", "title", "location")
+    per_url = sighted_wordings(seen).groupBy("url").agg(
+        F.min(F.struct("seen_at", "sighting_id", "title", "location")).alias("_f"), F.max("last_at").alias("_last"))
     return per_url.select(
         "url", same_words(F.col("_f.title")).alias("title"), same_words(clean_place(F.col("_f.location"))).alias("place"),
         F.to_date("_f.seen_at").alias("opened"), F.to_date("_last").alias("closed"))
