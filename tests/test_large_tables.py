@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from jobtrail.operators.alerts import subscriber_digests
-from jobtrail.operators.sightings import clean_sightings, first_sighting, sighted_wordings
+from jobtrail.operators.sightings import clean_sightings, daily_active_postings, first_sighting, sighted_wordings
 from jobtrail.operators.versions import posting_versions
 
 SIGHTINGS = "url string, sighting_id bigint, seen_at timestamp, title string, location string, fed boolean"
@@ -58,6 +58,17 @@ def test_first_sightings_without_sorting_the_input(spark):
     assert {r.url: tuple(r)[1:] for r in got} == first
 
 
+def test_days_are_counted_without_a_table_of_ids(spark):
+    seen, copies = made_up_sightings()
+    seen, copies = [r for r in seen if not r[5]], [r for r in copies if not r[5]]
+    days = daily_active_postings(spark.createDataFrame(seen + copies, SIGHTINGS))
+    assert not [line for line in plan(days).splitlines() if "Aggregate(keys=[" in line and "sighting_id" in line.split("functions")[0]]
+    opened = {u: min(r[2].date() for r in seen if r[0] == u) for u in "abc"}
+    assert sorted(map(tuple, days.collect())) == [
+        (day, len({r[0] for r in seen if r[2].date() == day}), sum(d == day for d in opened.values()),
+         len({r[1] for r in seen if r[2].date() == day})) for day in sorted({r[2].date() for r in seen})]
+
+
 def test_versions_shuffle_their_sightings_once(spark):
     seen, copies = made_up_sightings()
     versions = posting_versions(spark.createDataFrame(seen + copies, SIGHTINGS))
