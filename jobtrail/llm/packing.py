@@ -11,15 +11,13 @@ text is shuffled; each ends with one sequence that may be short.
 from __future__ import annotations
 
 import json
-import re
-import struct
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -32,8 +30,10 @@ from jobtrail.llm.vocabularies import vocabulary_bytes
 
 #: Costs of a cut, in padding tokens.
 SENTENCE_CUT, HARD_CUT = 4, 64
-#: Text bytes that are tokenized at a time, and bytes of words and ids that a worker process remembers.
-BLOCK_BYTES, MEMORY_BYTES = 4 << 20, 128 << 20
+#: Text bytes that are tokenized at a time, and bytes of other words than plain ones that a worker process remembers.
+BLOCK_BYTES, MEMORY_BYTES = 8 << 20, 64 << 20
+#: Words of printable ASCII and Latin-1 characters.
+PLAIN = "^[!-~\u00a1-\u00ff]+$"
 #: How the vocabulary writes the end of a part.
 END = "</w>"
 #: Tokens that are packed at a time.
@@ -43,21 +43,19 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
           "sequence_id bigint, offset bigint")
 
 
-class WordIds(dict):
-    """Token ids (little-endian 32-bit) of white-space separated words, found once each.
+class WordIds:
+    """Token ids (little-endian 32-bit) of texts, found once for each white-space separated word of a block.
 
     For vocabularies that lower-case, drop white space and join nothing across it, so that the
-    ids of a text are those of its words, one after the other.  New words of plain Latin letters,
+    ids of a text are those of its words, one after the other.  Words of plain Latin letters,
     digits and signs are cut by the vocabulary's own pattern and merged together, as one long
-    stream of parts; all others go through the whole tokenizer.
+    stream of parts; all others go through the whole tokenizer, and are remembered.
     """
 
     def __init__(self, vocabulary: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         model = json.loads(vocabulary)
         self.parts = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.plain = re.compile("[!-~\u00a1-\u00ff]+")
         # byte-level vocabularies write each byte as a visible character: itself, or the next one from 256 on
         visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         letters = {chr(b): b for b in visible}
@@ -69,50 +67,55 @@ class WordIds(dict):
         self.merge = tiktoken.Encoding("parts", pat_str="[^\0]*\0", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.ends = np.zeros(max(ranks.values()) + 1, bool)
         self.ends[[i for part, i in ranks.items() if len(part) > 1 and part.endswith(b"\0")]] = True
+        self.other: dict[str, bytes] = {}
         self.size = 0
 
-    def learn(self, words: set[bytes]) -> None:
-        """Remember ``words``; when the memory is full, all words that are not among them are forgotten."""
-        if self.size > MEMORY_BYTES:
-            kept = {word: self[word] for word in words if word in self}
-            self.clear()
-            self.update(kept)
-            self.size = sum(map(self._bytes, kept.items()))
-        plain = []
-        for word in words:
-            if word not in self:
-                text = word.decode()
-                if self.plain.fullmatch(text) and "<|" not in text:
-                    plain.append(text)
-                else:
-                    ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                    self[word] = struct.pack(f"<{len(ids)}I", *ids)
-                    self.size += self._bytes((word, self[word]))
-        if plain:
-            marked = self.parts.sub("\\g<0>\0", "\n".join(plain).lower())
-            ids = np.array(self.merge(marked.replace("\n", "")), "<u4")
-            part_ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
-            stops = part_ends[np.cumsum([word.count("\0") for word in marked.split("\n")])]
-            raw, start = ids.tobytes(), 0
-            for text, stop in zip(plain, (4 * stops).tolist()):
-                word = text.encode()
-                self[word], start = raw[start:stop], stop
-                self.size += self._bytes((word, self[word]))
-
-    @staticmethod
-    def _bytes(entry: tuple[bytes, bytes]) -> int:
-        return len(entry[0]) + len(entry[1]) + 170  # two objects and their place in the table
+    def _plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words in a row, and where those of each word end."""
+        if not len(words):
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("\n", words.type))[0].as_py()
+        marked = self.parts.sub("\\g<0>\0", lines.lower()) + "\n"
+        ids = np.array(self.merge(marked.replace("\n", "")), "<u4")
+        part_ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+        marks = np.frombuffer(marked.encode(), np.uint8)
+        return ids, part_ends[np.cumsum(marks == 0)[marks == ord("\n")]]
+
+    def _other(self, word: str) -> bytes:
+        """The ids of any word; when the memory is full, it begins anew."""
+        ids = self.other.get(word)
+        if ids is None:
+            if self.size > MEMORY_BYTES:
+                self.other.clear()
+                self.size = 0
+            ids = self.other[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            self.size += 4 * len(word) + len(ids) + 200  # two objects and their place in the table
+        return ids
 
     def texts(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [text.encode().split() for text in texts]
-        self.learn(set(chain.from_iterable(split)))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        plain = pc.and_(pc.match_substring_regex(words, PLAIN), pc.invert(pc.match_substring(words, "<|")))
+        ids, ends = self._plain(words.filter(plain))
+        others = list(map(self._other, words.filter(pc.invert(plain)).to_pylist()))
+        # the ids of plain words first, then those of the others
+        stops = np.concatenate([[0], 4 * ends, 4 * len(ids) + np.cumsum([len(o) for o in others], dtype=np.int64)])
+        known = pa.Array.from_buffers(pa.large_binary(), len(words), [
+            None, pa.py_buffer(stops.astype(np.int64)), pa.py_buffer(ids.tobytes() + b"".join(others))])
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(is_plain, np.cumsum(is_plain) - 1, len(ends) + np.cumsum(~is_plain) - 1)
+        found = known.take(pa.array(place[coded.indices.to_numpy()]))
+        _, offsets, raw = found.buffers()
+        at = np.frombuffer(offsets, np.int64, len(found) + 1)[split.offsets.to_numpy()].tolist()
+        raw = memoryview(raw or b"")
+        return [bytes(raw[start:stop]) for start, stop in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=1)
 def word_ids(vocabulary: bytes) -> WordIds:
-    """The words that this worker process knows, kept from task to task."""
+    """The vocabulary as this worker process reads it, kept from task to task."""
     return WordIds(vocabulary.decode())
 
 

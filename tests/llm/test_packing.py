@@ -40,6 +40,14 @@ def test_merging_parts_together_changes_no_id(vocabulary):
         e.ids for e in tokenizer.encode_batch(made, add_special_tokens=False)]
 
 
+def test_plain_words_take_no_lasting_memory(vocabulary):
+    words = packing.WordIds(vocabulary.decode())
+    words.texts(["It's plain, every word of it"])
+    assert words.size == 0
+    words.texts(["Σίσυφος"])
+    assert words.size > 0
+
+
 def test_cuts_cost_as_little_as_any_others():
     random.seed(1)
     for _ in range(60):
