@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from jobtrail.operators.alerts import subscriber_digests
+from jobtrail.operators.alerts import match_subscriptions, subscriber_digests
 from jobtrail.operators.sightings import clean_sightings, daily_active_postings, first_sighting, sighted_wordings
 from jobtrail.operators.versions import posting_versions
 
@@ -85,3 +85,20 @@ def test_versions_shuffle_their_sightings_once(spark):
     assert sorted(map(tuple, versions.collect()), key=lambda r: r[:2]) == want
     steps = plan(versions).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in steps
+
+
+def test_matches_of_subscribers_are_not_shuffled(spark):
+    places = ["North Sydney", "sydney", "Sydney and Dubbo", "Moree", None]
+    posts = [(f"u{n}", n, "Nurse", places[n % 5], "bonus and incentives" if n % 2 else None) for n in range(20)]
+    asked = [None, " , ", "Sydney", "dubbo, SYDNEY, north syd", "moree,moree", "nowhere"]
+    subs = [(n, asked[n % 6], [None, False, True][n % 3 if n < 6 else 2]) for n in range(12)]  # made up for the test
+    found = match_subscriptions(
+        spark.createDataFrame(posts, "url string, seq bigint, title string, location string, incentives string"),
+        spark.createDataFrame(subs, "subscriber_id bigint, locations string, incentives_only boolean"))
+    want = []
+    for number, locations, only in subs:
+        terms = [t.strip().lower() for t in (locations or "").split(",") if t.strip()]
+        want += [(number, url) for url, _, _, place, offer in posts
+                 if (offer or not only) and (not terms or place and any(t in place.lower() for t in terms))]
+    assert sorted((r.subscriber_id, r.url) for r in found.collect()) == sorted(want)
+    assert "Exchange" not in plan(found).split("== Initial Plan ==")[-1].split("Join [term")[0]
