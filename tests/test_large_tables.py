@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from jobtrail.operators.alerts import match_subscriptions, subscriber_digests
+from jobtrail.operators.history import upsert_postings
 from jobtrail.operators.sightings import clean_sightings, daily_active_postings, first_sighting, sighted_wordings
 from jobtrail.operators.versions import posting_versions
 
@@ -102,3 +103,18 @@ def test_matches_of_subscribers_are_not_shuffled(spark):
                  if (offer or not only) and (not terms or place and any(t in place.lower() for t in terms))]
     assert sorted((r.subscriber_id, r.url) for r in found.collect()) == sorted(want)
     assert "Exchange" not in plan(found).split("== Initial Plan ==")[-1].split("Join [term")[0]
+
+
+def test_a_merge_shuffles_no_single_sighting(spark):
+    seen, _ = made_up_sightings()
+    stored = spark.createDataFrame([(4, "Nurse", "Dubbo", None, None, "a", None, None)], "seq bigint, title string, "
+                                   "location string, incentives string, due_text string, url string, scraped_date date, last_seen date")
+    merged = upsert_postings(stored, spark.createDataFrame(seen, SIGHTINGS), "2025-06-15")
+    firsts = sorted((min((r[2], r[1]) for r in seen if r[0] == url), url) for url in "bc")
+    assert sorted((r.seq, r.url) for r in merged.collect()) == [(4, "a"), *((5 + n, url) for n, (_, url) in enumerate(firsts))]
+    steps = plan(merged).split("== Initial Plan ==")[-1].splitlines()
+    scans = [n for n, step in enumerate(steps) if "Scan ExistingRDD" in step and "sighting_id" in step]
+    assert scans
+    for n in scans:
+        above = [step for step in steps[:n] if "Exchange" in step or "Aggregate" in step]
+        assert "Aggregate" in above[-1]
